@@ -123,11 +123,29 @@ class FeedSpec:
         )
 
 
-def conform(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Map a raw trip feed onto the silver schema and drop invalid trips."""
-    projected = df.select(F.lit(spec.service).alias("service_type"), *[t.column(df) for t in spec.targets])
+def conform(df: DataFrame, spec: FeedSpec, extras: Sequence[Target] = ()) -> DataFrame:
+    """Map a raw trip feed onto the silver schema and drop invalid trips.
+
+    ``extras`` carries further raw columns (for example a rate code) after ``trip_date``,
+    for reports that need fields the silver schema does not publish.
+    """
+    projected = df.select(
+        F.lit(spec.service).alias("service_type"),
+        *[t.column(df) for t in spec.targets],
+        *[t.column(df) for t in extras],
+    )
     kept = projected.where(is_valid_trip(F.col("pickup_ts"), F.col("dropoff_ts"), F.col("trip_distance")))
-    return derive_date(kept, "pickup_ts", "trip_date")
+    out = derive_date(kept, "pickup_ts", "trip_date")
+    if extras:
+        names = ["service_type", *[t.name for t in spec.targets], "trip_date", *[t.name for t in extras]]
+        out = out.select(*names)
+    return out
+
+
+def map_unfiltered(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Map a raw trip feed onto the silver schema without dropping any row."""
+    projected = df.select(F.lit(spec.service).alias("service_type"), *[t.column(df) for t in spec.targets])
+    return derive_date(projected, "pickup_ts", "trip_date")
 
 
 def project(df: DataFrame, targets: Sequence[Target]) -> DataFrame:
