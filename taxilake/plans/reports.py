@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxilake.operators.conform import Target, conform, union_by_name
 from taxilake.operators.summary import preview
-from taxilake.plans import estimates, gold, quality, silver
+from taxilake.plans import estimates, flows, gold, models, quality, silver
 from taxilake.sources.files import RawTables
 
 LANDING_MONTH = "2024-01"
@@ -339,3 +339,18 @@ def heavy_hitter_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stratified_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.stratified_trip_sample(_trips(_raw(spark, tables_dir)))
+
+
+# Graph and fitted models -----------------------------------------------------------------
+
+
+def zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.zone_flow_pagerank(_zone_trips(_raw(spark, tables_dir)))
+
+
+def zone_flow_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.zone_flow_components(_zone_trips(_raw(spark, tables_dir)))
+
+
+def fare_distance_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.fare_distance_fit(_trips(_raw(spark, tables_dir)))
