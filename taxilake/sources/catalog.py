@@ -90,3 +90,6 @@ def overwrite_table(
         "ALTER TABLE IDENTIFIER(:s) RENAME TO IDENTIFIER(:t)",
         args={"s": staging, "t": f"{schema}.{table}"},
     )
+    if partition_by:
+        # The rename moves the folders; re-register the partitions at their new locations.
+        spark.sql("ALTER TABLE IDENTIFIER(:t) RECOVER PARTITIONS", args={"t": name})
