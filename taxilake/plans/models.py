@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxilake.functions.columns import minutes_between
+from taxilake.plans.silver import TRIP_COLUMNS
+
 
 def fare_distance_fit(trips: DataFrame, max_distance: float = 100.0) -> DataFrame:
     """Ordinary least-squares line ``fare = intercept + slope * distance`` per service.
@@ -23,3 +32,187 @@ def fare_distance_fit(trips: DataFrame, max_distance: float = 100.0) -> DataFram
         F.regr_slope(y, x).alias("slope"),
         F.regr_r2(y, x).alias("r2"),
     )
+
+
+# Learned models ------------------------------------------------------------------------------
+#
+# Training uses Spark ML estimators, which fit from per-partition statistics (gradients,
+# moments, cluster sums) merged across tasks; no trip rows are collected. Zone ids and time
+# slots are one-hot encoded, so a zone's effect is learned from all of its trips. Held-out
+# trips are drawn with a seeded random split and returned whole with their predictions.
+
+HELD_OUT = 0.2
+SEED = 7
+# Zone ids are small non-negative integers (ids outside the lookup, such as 999, included).
+MAX_ZONE_ID = 1023
+
+
+def _time_and_zone_features(trips: DataFrame) -> DataFrame:
+    """Pickup hour and weekday, and zone ids clipped into the encoder's range."""
+    return trips.withColumns(
+        {
+            "pickup_hour": F.hour("pickup_ts").cast("double"),
+            "pickup_weekday": F.weekday("pickup_ts").cast("double"),
+            "pu_zone": F.least(F.greatest(F.col("pickup_location_id"), F.lit(0)), F.lit(MAX_ZONE_ID)).cast("double"),
+            "do_zone": F.least(F.greatest(F.col("dropoff_location_id"), F.lit(0)), F.lit(MAX_ZONE_ID)).cast("double"),
+        }
+    )
+
+
+def _encoder() -> OneHotEncoder:
+    return OneHotEncoder(
+        inputCols=["pickup_hour", "pickup_weekday", "pu_zone", "do_zone"],
+        outputCols=["hour_vec", "weekday_vec", "pu_vec", "do_vec"],
+        handleInvalid="keep",
+        dropLast=False,
+    )
+
+
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    train, held_out = rows.randomSplit([1.0 - HELD_OUT, HELD_OUT], seed=SEED)
+    return train, held_out
+
+
+def fare_prediction_model(zone_trips: DataFrame) -> DataFrame:
+    """Linear model of the fare from distance, pickup hour and weekday, and both zones.
+
+    Trained on trips with a positive fare, known zones and ``0 < distance <= 100``; returns
+    the held-out trips with ``predicted_fare``.
+    """
+    rows = _time_and_zone_features(
+        zone_trips.where(
+            (F.col("fare_amount") > 0)
+            & (F.col("trip_distance") > 0)
+            & (F.col("trip_distance") <= 100)
+            & F.col("pickup_location_id").isNotNull()
+            & F.col("dropoff_location_id").isNotNull()
+        )
+    )
+    train, held_out = _split(rows)
+    pipeline = Pipeline(
+        stages=[
+            _encoder(),
+            VectorAssembler(inputCols=["trip_distance", "hour_vec", "weekday_vec", "pu_vec", "do_vec"], outputCol="features"),
+            LinearRegression(featuresCol="features", labelCol="fare_amount", predictionCol="predicted_fare", regParam=0.01),
+        ]
+    )
+    model = pipeline.fit(train)
+    return model.transform(held_out).select(*TRIP_COLUMNS, "predicted_fare")
+
+
+def trip_duration_model(zone_trips: DataFrame) -> DataFrame:
+    """Linear model of trip minutes from distance, pickup hour and weekday, and both zones.
+
+    Trained on trips lasting more than 0 and at most 180 minutes with ``0 < distance <= 100``;
+    returns the held-out trips with ``minutes`` and ``predicted_minutes``.
+    """
+    rows = _time_and_zone_features(
+        zone_trips.withColumn("minutes", minutes_between(F.col("pickup_ts"), F.col("dropoff_ts"))).where(
+            (F.col("minutes") > 0)
+            & (F.col("minutes") <= 180)
+            & (F.col("trip_distance") > 0)
+            & (F.col("trip_distance") <= 100)
+            & F.col("pickup_location_id").isNotNull()
+            & F.col("dropoff_location_id").isNotNull()
+        )
+    )
+    train, held_out = _split(rows)
+    pipeline = Pipeline(
+        stages=[
+            _encoder(),
+            VectorAssembler(inputCols=["trip_distance", "hour_vec", "weekday_vec", "pu_vec", "do_vec"], outputCol="features"),
+            LinearRegression(featuresCol="features", labelCol="minutes", predictionCol="predicted_minutes", regParam=0.01),
+        ]
+    )
+    model = pipeline.fit(train)
+    return model.transform(held_out).select(*TRIP_COLUMNS, "minutes", "predicted_minutes")
+
+
+def tip_prediction_classifier(zone_trips: DataFrame) -> DataFrame:
+    """Logistic model of whether a card-paid trip is tipped, from time, zones, distance and fare.
+
+    Card payments are payment type 1 (green writes it as '1.0'). Trained on trips with a
+    positive fare and known zones; returns the held-out trips with ``tipped`` (the label),
+    ``tip_probability`` and ``predicted_tipped``.
+    """
+    card = F.col("payment_type").isin("1", "1.0")
+    rows = _time_and_zone_features(
+        zone_trips.where(
+            card
+            & (F.col("fare_amount") > 0)
+            & F.col("tip_amount").isNotNull()
+            & F.col("pickup_location_id").isNotNull()
+            & F.col("dropoff_location_id").isNotNull()
+        ).withColumn("tipped", (F.col("tip_amount") > 0).cast("double"))
+    )
+    train, held_out = _split(rows)
+    pipeline = Pipeline(
+        stages=[
+            _encoder(),
+            VectorAssembler(
+                inputCols=["trip_distance", "fare_amount", "hour_vec", "weekday_vec", "pu_vec", "do_vec"], outputCol="features"
+            ),
+            LogisticRegression(featuresCol="features", labelCol="tipped", predictionCol="predicted_tipped", regParam=0.01),
+        ]
+    )
+    model = pipeline.fit(train)
+    scored = model.transform(held_out)
+    return scored.select(
+        *TRIP_COLUMNS,
+        F.col("tipped").cast("int").alias("tipped"),
+        vector_to_array(F.col("probability"))[1].alias("tip_probability"),
+        F.col("predicted_tipped").cast("int").alias("predicted_tipped"),
+    )
+
+
+def pickup_hotspot_clusters(legacy_with_coords: DataFrame, k: int = 20) -> DataFrame:
+    """Cluster legacy pickup positions into ``k`` hotspots (k-means, seeded).
+
+    Trips whose meter recorded no pickup position (both coordinates 0 or either NULL) are
+    left out. Returns one row per hotspot: ``hotspot_id``, the centre's longitude and
+    latitude and the number of trips assigned to it.
+    """
+    fixed = legacy_with_coords.where(
+        F.col("start_lon").isNotNull()
+        & F.col("start_lat").isNotNull()
+        & ~((F.col("start_lon") == 0) & (F.col("start_lat") == 0))
+    )
+    points = VectorAssembler(inputCols=["start_lon", "start_lat"], outputCol="features").transform(fixed)
+    model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="hotspot_id").fit(points)
+    assigned = model.transform(points).groupBy("hotspot_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("start_lon").alias("center_lon"),
+        F.avg("start_lat").alias("center_lat"),
+    )
+    return assigned.select(F.col("hotspot_id").cast("int"), "center_lon", "center_lat", "trips")
+
+
+def zone_demand_forecast(zone_trips: DataFrame, month: str) -> DataFrame:
+    """Forecast hourly pickups per zone for the day after the landing month.
+
+    The forecast for a zone and hour is the mean count of that zone's pickups in the same
+    hour on the same weekday over the landing month, hours without pickups counting 0. The
+    mean divides by the number of such weekdays in the month (a calendar constant), so no
+    zone-by-hour grid is built; zones and hours without history forecast 0 and are omitted.
+    """
+    start = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00"))
+    end = start + F.expr("INTERVAL 1 MONTH")
+    target_day = F.to_date(end)
+    in_month = zone_trips.where(
+        (F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end) & F.col("pickup_location_id").isNotNull()
+    )
+    counts = in_month.groupBy(
+        F.col("pickup_location_id").alias("location_id"),
+        F.weekday("pickup_ts").alias("weekday"),
+        F.hour("pickup_ts").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    target = counts.where(F.col("weekday") == F.weekday(target_day))
+    # Number of days in the month that fall on the target weekday (4 or 5).
+    days_in_month = F.datediff(F.to_date(end), F.to_date(start))
+    offset = F.pmod(F.weekday(target_day) - F.weekday(F.to_date(start)), F.lit(7))
+    same_weekdays = F.floor((days_in_month - offset - 1) / 7) + 1
+    return target.select(
+        "location_id",
+        (F.to_timestamp_ntz(F.date_format(target_day, "yyyy-MM-dd")) + F.make_interval(hours=F.col("hour"))).alias("hour_start"),
+        (F.col("trips") / same_weekdays).alias("forecast_trips"),
+    )

@@ -354,3 +354,25 @@ def zone_flow_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fare_distance_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.fare_distance_fit(_trips(_raw(spark, tables_dir)))
+
+
+def fare_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.fare_prediction_model(_zone_trips(_raw(spark, tables_dir)))
+
+
+def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.trip_duration_model(_zone_trips(_raw(spark, tables_dir)))
+
+
+def tip_prediction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.tip_prediction_classifier(_zone_trips(_raw(spark, tables_dir)))
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.zone_demand_forecast(_zone_trips(_raw(spark, tables_dir)), LANDING_MONTH)
+
+
+def pickup_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    coords = (Target("start_lon", "Start_Lon", "double"), Target("start_lat", "Start_Lat", "double"))
+    return models.pickup_hotspot_clusters(conform(raw.yellow_legacy(), silver.YELLOW_LEGACY, coords))
