@@ -8,7 +8,7 @@ from taxilake.plans import steps
 from taxilake.plans.sql import available, load_sql
 from tests.compare import assert_same_bag
 
-STEPS = [n for n in available() if hasattr(steps, n)]
+STEPS = [n for n in available() if getattr(getattr(steps, n, None), "__module__", None) == steps.__name__]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
