@@ -191,6 +191,7 @@ def trip_duration_histogram(trips: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trips"))
     )
     grid = _grid(trips, "service_type", list(SERVICES), "bucket", [b[0] for b in DURATION_BUCKETS])
+    # The counts have one row per service and bucket, so the broadcast side is bounded.
     return (
         grid.join(F.broadcast(counted), ["service_type", "bucket"], "left")
         .select("service_type", "bucket", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"))
@@ -241,15 +242,23 @@ def service_daily_pivot(trips: DataFrame) -> DataFrame:
 
 
 def weekday_weekend_comparison(trips: DataFrame) -> DataFrame:
-    """Average daily demand and ticket size on weekdays and weekends, per service."""
+    """Average daily demand and ticket size on weekdays and weekends, per service.
+
+    Two grouped aggregates: trips per day first, then per day kind, so counting the days
+    needs no distinct aggregate over trips.
+    """
     kind = F.when(F.dayofweek("trip_date").isin(1, 7), "weekend").otherwise("weekday")
+    daily = trips.groupBy("service_type", kind.alias("day_kind"), "trip_date").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("total_sum"),
+        F.count("total_amount").alias("total_n"),
+    )
     return (
-        trips.select("service_type", kind.alias("day_kind"), "trip_date", "total_amount")
-        .groupBy("service_type", "day_kind")
+        daily.groupBy("service_type", "day_kind")
         .agg(
-            F.countDistinct("trip_date").alias("days"),
-            F.count(F.lit(1)).alias("trips"),
-            F.avg("total_amount").alias("mean_total"),
+            F.count(F.lit(1)).alias("days"),
+            F.sum("trips").cast("bigint").alias("trips"),
+            (F.sum("total_sum") / F.sum("total_n")).alias("mean_total"),
         )
         .select("service_type", "day_kind", "days", "trips", (F.col("trips") / F.col("days")).alias("trips_per_day"), "mean_total")
     )
@@ -488,6 +497,7 @@ def legacy_vs_modern_yellow(legacy_trips: DataFrame, modern_yellow: DataFrame, o
             .agg(F.count(F.lit(1)).alias(f"trips_{suffix}"), F.avg("fare_amount").alias(f"mean_fare_{suffix}"))
         )
 
+    # Both sides have at most 31 rows (one per day of January), so broadcasting them is bounded.
     days = legacy_trips.sparkSession.range(1, 32).select(F.col("id").cast("int").alias("day_of_month"))
     out = days.join(F.broadcast(january(legacy_trips, old_year, "old")), "day_of_month", "left")
     out = out.join(F.broadcast(january(modern_yellow, new_year, "new")), "day_of_month", "left")

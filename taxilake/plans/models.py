@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -69,8 +70,13 @@ def _encoder() -> OneHotEncoder:
 
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    train, held_out = rows.randomSplit([1.0 - HELD_OUT, HELD_OUT], seed=SEED)
-    return train, held_out
+    """Seeded train / held-out split.
+
+    A seeded ``rand`` flag is the same every time a scan partition is recomputed, so both
+    sides stay disjoint without ``randomSplit``'s sort of every partition.
+    """
+    flagged = rows.withColumn("_u", F.rand(SEED))
+    return flagged.where(F.col("_u") >= HELD_OUT).drop("_u"), flagged.where(F.col("_u") < HELD_OUT).drop("_u")
 
 
 def fare_prediction_model(zone_trips: DataFrame) -> DataFrame:
@@ -177,14 +183,24 @@ def pickup_hotspot_clusters(legacy_with_coords: DataFrame, k: int = 20) -> DataF
         & F.col("start_lat").isNotNull()
         & ~((F.col("start_lon") == 0) & (F.col("start_lat") == 0))
     )
-    points = VectorAssembler(inputCols=["start_lon", "start_lat"], outputCol="features").transform(fixed)
-    model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="hotspot_id").fit(points)
-    assigned = model.transform(points).groupBy("hotspot_id").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg("start_lon").alias("center_lon"),
-        F.avg("start_lat").alias("center_lat"),
+    points = (
+        VectorAssembler(inputCols=["start_lon", "start_lat"], outputCol="features")
+        .transform(fixed)
+        .select("features")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="hotspot_id").fit(points)
+    finally:
+        points.unpersist()
+    # The model holds k centres and the training summary k cluster sizes.
+    centres = [
+        (i, float(c[0]), float(c[1]), int(n))
+        for i, (c, n) in enumerate(zip(model.clusterCenters(), model.summary.clusterSizes))
+    ]
+    return legacy_with_coords.sparkSession.createDataFrame(
+        centres, "hotspot_id int, center_lon double, center_lat double, trips bigint"
     )
-    return assigned.select(F.col("hotspot_id").cast("int"), "center_lon", "center_lat", "trips")
 
 
 def zone_demand_forecast(zone_trips: DataFrame, month: str) -> DataFrame:
