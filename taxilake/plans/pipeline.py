@@ -7,6 +7,9 @@ leaves the previous table readable). The gold schema is created and left to the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,19 @@ BRONZE_TABLES = ("green_tripdata", "yellow_tripdata", "taxi_zone_lookup")
 SILVER_TABLES = ("trips_green", "trips_yellow", "dim_taxi_zone", "trips_all")
 
 
+def run_together(steps: list[Callable[[], object]]) -> None:
+    """Run independent table writes as concurrent Spark jobs and wait for all of them.
+
+    Independent tables (the three bronze copies; the two silver trip tables and the zone
+    dimension) share the cluster instead of waiting for each other. The first failure is
+    raised after every step has finished, so no write is left running.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for f in futures:
+        f.result()
+
+
 def open_landing(spark: SparkSession, layout: Layout, month: str) -> dict[str, DataFrame]:
     """Open the month's two trip files and the zone CSV; a missing file fails here."""
     return {
@@ -40,8 +56,10 @@ def ingest_bronze(spark: SparkSession, layout: Layout, month: str) -> DataFrame:
     their Parquet footers; the zone CSV is read with its header and every column as text.
     """
     ensure_schemas(spark, layout)
-    for name, df in open_landing(spark, layout, month).items():
-        overwrite_table(spark, df, layout.bronze_table(name))
+    files = open_landing(spark, layout, month)
+    run_together(
+        [lambda name=name, df=df: overwrite_table(spark, df, layout.bronze_table(name)) for name, df in files.items()]
+    )
     return summarize(spark, layout, "bronze", BRONZE_TABLES)
 
 
@@ -80,13 +98,18 @@ def build_trips_all(spark: SparkSession, layout: Layout) -> DataFrame:
 def rebuild_silver(spark: SparkSession, layout: Layout) -> DataFrame:
     """Rebuild the four silver tables from stored bronze, without reading landing files.
 
-    ``trips_all`` is written only after both trip tables. Any silver table left partial or
-    stale by an earlier stopped run is fully replaced.
+    The two trip tables and the zone dimension are written concurrently; ``trips_all`` is
+    written only after both trip tables. Any silver table left partial or stale by an
+    earlier stopped run is fully replaced.
     """
     ensure_schemas(spark, layout, ("silver",))
-    build_trips_green(spark, layout)
-    build_trips_yellow(spark, layout)
-    build_dim_taxi_zone(spark, layout)
+    run_together(
+        [
+            lambda: build_trips_green(spark, layout),
+            lambda: build_trips_yellow(spark, layout),
+            lambda: build_dim_taxi_zone(spark, layout),
+        ]
+    )
     build_trips_all(spark, layout)
     return summarize(spark, layout, "silver", SILVER_TABLES)
 
