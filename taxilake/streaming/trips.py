@@ -97,13 +97,34 @@ def conform_trips(spark: SparkSession, sources: dict[str, tuple[str, StructType]
 def dedupe_trips(spark: SparkSession, sources: dict[str, tuple[str, StructType]], target: str, checkpoint: str) -> DataFrame:
     """Conformed trips with resent copies dropped, keeping the first of each distinct row.
 
-    The state store remembers every distinct row seen, however far apart copies arrive; it
-    is partitioned by row hash over the shuffle partitions and saved with the checkpoint
-    (a RocksDB state store provider keeps large state off the JVM heap).
+    A streaming aggregate over all 13 columns records, per distinct row, the timestamps of
+    the first and the latest micro-batch that carried it (``current_timestamp()`` is the
+    batch's own timestamp, kept in the offset log, so a replayed batch sees the same value).
+    In update mode a batch emits the rows it touched; those whose first and latest batch
+    are this one are new and are written. The aggregate combines copies inside each task
+    before the shuffle, so even one row resent many times reaches the state store as one
+    row per task. The state holds every distinct row, however far apart copies arrive (a
+    RocksDB state store provider keeps large state off the JVM heap).
     """
-    stream = conformed_stream(spark, sources).dropDuplicates(list(silver.TRIP_COLUMNS))
-    run(stream.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(target)
+    seen = (
+        conformed_stream(spark, sources)
+        .withColumn("_batch_ts", F.current_timestamp())
+        .groupBy(*silver.TRIP_COLUMNS)
+        .agg(F.min("_batch_ts").alias("_first"), F.max("_batch_ts").alias("_last"))
+    )
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first") == F.col("_last")).select(*silver.TRIP_COLUMNS)
+        (
+            new.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(target)
+        )
+
+    run(seen.writeStream.outputMode("update").foreachBatch(write_new).option("checkpointLocation", checkpoint))
+    return spark.read.parquet(target).select(*silver.TRIP_COLUMNS)
 
 
 def _replace_partitions(target: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
@@ -122,21 +143,20 @@ def hourly_pickups(spark: SparkSession, sources: dict[str, tuple[str, StructType
     """Trips and revenue per service and one-hour pickup window, late rows included.
 
     A streaming aggregate keeps one state row per service and hour window (bounded by the
-    hours covered, not by trips) and emits the windows each batch changed; ``foreachBatch``
-    replaces exactly those windows' rows in ``target``. Rows arriving after later pickups
-    still update their own window, so the final table does not depend on arrival order.
+    hours covered, not by trips). No watermark drops anything: a row arriving after later
+    pickups still updates its own window. In complete mode each batch emits the whole,
+    small result, which replaces ``target``; a replayed batch writes the same table.
     """
     agg = (
         conformed_stream(spark, sources)
         .groupBy("service_type", F.window("pickup_ts", "1 hour").start.alias("window_start"))
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
     )
-    keyed = agg.withColumn("hour_key", F.date_format("window_start", "yyyy-MM-dd'T'HH"))
-    run(
-        keyed.writeStream.outputMode("update")
-        .foreachBatch(_replace_partitions(target, ["service_type", "hour_key"]))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(target)
+
+    run(agg.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint))
     return spark.read.parquet(target).select("service_type", "window_start", "trips", "revenue")
 
 
