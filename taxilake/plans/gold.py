@@ -30,10 +30,6 @@ DURATION_BUCKETS = (
 SERVICES = ("green", "yellow")
 
 
-def _mean(col: str) -> F.Column:
-    return F.avg(F.col(col))
-
-
 def daily_trip_summary(trips: DataFrame) -> DataFrame:
     """Per service and pickup date: trips, passengers and the sums of distance and amounts."""
     return trips.groupBy("service_type", "trip_date").agg(
@@ -453,6 +449,25 @@ def borough_pair_flows(zone_trips: DataFrame, zones: DataFrame, zone_rows: int)
     )
 
 
+def daily_borough_revenue(zone_trips: DataFrame, zones: DataFrame, zone_rows: int) -> DataFrame:
+    """Gold trips, revenue and tips per service, pickup date and pickup borough (trimmed, lower case).
+
+    Trips are reduced to one row per service, day and pickup zone before the zone names are
+    joined, then regrouped by borough; NULL (unknown or NULL zone) is its own borough.
+    """
+    per_zone = zone_trips.groupBy("service_type", "trip_date", "pickup_location_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("tip_amount").alias("tips"),
+    )
+    named = size_checked_join(per_zone, _zone_names(zones, "pickup"), "pickup_location_id", "left", dim_rows=zone_rows)
+    return named.groupBy("service_type", "trip_date", _norm_borough(F.col("pickup_borough")).alias("borough")).agg(
+        F.sum("trips").cast("bigint").alias("trips"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("tips").alias("tips"),
+    )
+
+
 def legacy_payment_summary(legacy_trips: DataFrame) -> DataFrame:
     """Trips, tips and revenue per payment kind of the older layout (trimmed, upper case)."""
     return (

@@ -225,6 +225,12 @@ def airport_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.airport_trip_summary(_zone_trips(raw), zones, bound)
 
 
+def daily_borough_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    zones, bound = _zones(raw)
+    return gold.daily_borough_revenue(_zone_trips(raw), zones, bound)
+
+
 # Older yellow layout -----------------------------------------------------------------------
 
 
@@ -309,6 +315,10 @@ def total_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def implausible_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.implausible_trips(_trips(_raw(spark, tables_dir)))
+
+
 def zone_lookup_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.zone_lookup_issues(_raw(spark, tables_dir).zones())
 
