@@ -69,6 +69,15 @@ def _encoder() -> OneHotEncoder:
     )
 
 
+def _fit(pipeline: Pipeline, train: DataFrame):
+    """Fit a pipeline on a training set cached (memory, then disk) for the iterations of the fit."""
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(cached)
+    finally:
+        cached.unpersist()
+
+
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Seeded train / held-out split.
 
@@ -102,7 +111,7 @@ def fare_prediction_model(zone_trips: DataFrame) -> DataFrame:
             LinearRegression(featuresCol="features", labelCol="fare_amount", predictionCol="predicted_fare", regParam=0.01),
         ]
     )
-    model = pipeline.fit(train)
+    model = _fit(pipeline, train)
     return model.transform(held_out).select(*TRIP_COLUMNS, "predicted_fare")
 
 
@@ -130,7 +139,7 @@ def trip_duration_model(zone_trips: DataFrame) -> DataFrame:
             LinearRegression(featuresCol="features", labelCol="minutes", predictionCol="predicted_minutes", regParam=0.01),
         ]
     )
-    model = pipeline.fit(train)
+    model = _fit(pipeline, train)
     return model.transform(held_out).select(*TRIP_COLUMNS, "minutes", "predicted_minutes")
 
 
@@ -161,7 +170,7 @@ def tip_prediction_classifier(zone_trips: DataFrame) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="tipped", predictionCol="predicted_tipped", regParam=0.01),
         ]
     )
-    model = pipeline.fit(train)
+    model = _fit(pipeline, train)
     scored = model.transform(held_out)
     return scored.select(
         *TRIP_COLUMNS,
