@@ -218,7 +218,8 @@ def late_trip_audit(
         cached = batch.persist()
         try:
             if latest is not None:
-                watermark = F.lit(latest).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
+                # Pass the wall-clock value as text so no time zone is applied on the way back.
+                watermark = F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
                 replace_batch(cached.where(F.col("pickup_ts") < watermark).withColumn("watermark", watermark), batch_id, late_path)
             replace_batch(cached.agg(F.max("pickup_ts").alias("max_pickup")), batch_id, marks)
         finally:
