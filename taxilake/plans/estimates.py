@@ -7,6 +7,8 @@ so memory per group does not grow with the data, even for a hot zone.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +72,18 @@ def heavy_hitter_pickup_zones(zone_trips: DataFrame, share: float = 0.01) -> Dat
     )
 
 
-def stratified_trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample of each service's trips at ``fraction``; a fixed seed repeats the sample."""
-    services = ("green", "yellow")
-    return trips.sampleBy("service_type", {s: fraction for s in services}, seed)
+def stratified_trip_sample(
+    trips: DataFrame,
+    fraction: float = 0.01,
+    seed: int = 17,
+    fractions: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Bernoulli sample of each service's trips; a fixed seed repeats the sample on the same input.
+
+    Every row is kept independently with probability ``fraction`` (or ``fractions[service]``
+    when per-service rates are given), so each service is sampled at its own rate and
+    copies of a repeated row are drawn independently. No shuffle is involved.
+    """
+    if fractions is not None:
+        return trips.sampleBy("service_type", dict(fractions), seed)
+    return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
