@@ -566,3 +566,56 @@ def hourly_demand_anomalies(trips: DataFrame, month: str, threshold: float = 3.0
     return scored.where(F.col("sd") > 0).select(
         "service_type", "hour_start", "trips", "mean_trips", ((F.col("trips") - F.col("mean_trips")) / F.col("sd")).alias("z")
     ).where(F.abs("z") > threshold)
+
+
+def hourly_demand_outliers(trips: DataFrame, month: str, threshold: float = 3.0) -> DataFrame:
+    """Pickup hours of the landing month far from the other hours of the same weekday and hour.
+
+    Like :func:`hourly_demand_anomalies`, but each hour is compared with the mean and sample
+    standard deviation of the *other* hours in its weekday-hour slot (leave one out), so a
+    single spike does not inflate its own baseline; with only 4 or 5 hours per slot in a
+    month, a z-score against a baseline that includes the hour itself can never pass 3.
+    Slots need at least three hours; hours whose baseline has no spread are not flagged.
+    The slot sums are window aggregates over the month's hourly counts (744 rows per service).
+    """
+    start, end = month_range(month)
+    in_month = trips.where((F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end))
+    counts = in_month.groupBy("service_type", F.date_trunc("hour", "pickup_ts").cast("timestamp_ntz").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    spark = trips.sparkSession
+    hours = (
+        spark.range(1)
+        .select(F.explode(F.array(*[F.lit(s) for s in SERVICES])).alias("service_type"))
+        .select(
+            "service_type",
+            F.explode(F.sequence(start, end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
+        )
+    )
+    filled = hours.join(counts, ["service_type", "hour_start"], "left").select(
+        "service_type", "hour_start", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips")
+    )
+    slot = Window.partitionBy("service_type", F.weekday("hour_start"), F.hour("hour_start"))
+    x = F.col("trips").cast("double")
+    n = F.count(F.lit(1)).over(slot) - 1
+    total = F.sum(x).over(slot) - x
+    squares = F.sum(x * x).over(slot) - x * x
+    scored = filled.select(
+        "service_type",
+        "hour_start",
+        "trips",
+        n.alias("n"),
+        (total / n).alias("baseline_trips"),
+        ((squares - total * total / n) / (n - 1)).alias("var"),
+    )
+    return (
+        scored.where((F.col("n") >= 2) & (F.col("var") > 1e-9))
+        .select(
+            "service_type",
+            "hour_start",
+            "trips",
+            "baseline_trips",
+            ((F.col("trips") - F.col("baseline_trips")) / F.sqrt("var")).alias("z"),
+        )
+        .where(F.abs("z") > threshold)
+    )

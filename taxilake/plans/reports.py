@@ -111,6 +111,10 @@ def hourly_demand_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.hourly_demand_anomalies(_trips(_raw(spark, tables_dir)), LANDING_MONTH)
 
 
+def hourly_demand_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.hourly_demand_outliers(_trips(_raw(spark, tables_dir)), LANDING_MONTH)
+
+
 def average_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.average_speed_by_hour(_trips(_raw(spark, tables_dir)))
 
