@@ -2,26 +2,49 @@
 
 Both algorithms keep one row per node and one row per distinct edge; trips are reduced to
 weighted edges before the first iteration. Each iteration is a join of the edges with the
-current node values followed by a grouped aggregate. Lineage is cut with reliable
-``checkpoint()`` calls (written under the session's checkpoint folder), so a lost executor
-recomputes at most the iterations since the last checkpoint.
+current node values followed by a grouped aggregate. Lineage is cut every step by writing
+the step's small state as Parquet under the session's ``spark.checkpoint.dir`` (a shared
+folder on a cluster) and reading it back, so a lost executor recomputes at most one step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.joins import MAX_BROADCAST_ROWS
 
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
+# Node state written per step is split into files of at most this many rows.
+ROWS_PER_FILE = 1_000_000
+
+
+class _Stash:
+    """Writes iteration state as Parquet under the session's checkpoint folder and reads it back.
+
+    This cuts lineage like ``checkpoint()``, and the re-read DataFrame's size estimate comes
+    from the files. (A checkpointed DataFrame keeps the estimate of the plan it came from;
+    joins multiply estimates, so across iterations the estimate grows without bound.)
+    """
+
+    def __init__(self, spark: SparkSession):
+        base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        if not base:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running graph iterations")
-        sc.setCheckpointDir(configured)
+        self.spark = spark
+        self.root = f"{base.rstrip('/')}/taxilake-graph-{uuid.uuid4().hex}"
+        self.count = 0
+
+    def __call__(self, df: DataFrame, rows: int | None = None) -> DataFrame:
+        """Write ``df`` and read it back; ``rows`` (an upper bound, if known) sizes the files."""
+        self.count += 1
+        path = f"{self.root}/{self.count:05d}"
+        if rows is not None:
+            df = df.coalesce(max(1, -(-rows // ROWS_PER_FILE)))
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 def pagerank(
@@ -36,82 +59,101 @@ def pagerank(
     rank evenly over all nodes, every node receives ``(1 - damping) / N``, and ranks add up
     to 1. Iterates until the L1 change of the ranks is below ``tol``.
 
-    Each step joins the edges with the current ranks (broadcast when the node count is
-    under the size bound) and sums per destination. Ranks are checkpointed every step, so
-    plans stay one step deep. The rank held by dangling nodes and the change since the
-    previous step come back to the driver as two numbers per step.
+    Each step joins the edges with the current ranks (broadcast when the node count is under
+    the size bound), stacks the products with one row per node carrying its previous rank,
+    and sums per node. The step is checkpointed, so plans stay one step deep; because it is
+    a union rather than a second join, Spark's size estimate for it grows by a constant
+    factor per step instead of squaring. The rank held by dangling nodes and the change since
+    the previous step come back to the driver as two numbers per step.
     """
-    _ensure_checkpoint_dir(edges)
+    stash = _Stash(edges.sparkSession)
     w = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
     out = w.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    trans = w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")).checkpoint()
-    nodes = (
+    trans = stash(w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
+    nodes = stash(
         w.select(F.col("src").alias("id"))
         .union(w.select(F.col("dst").alias("id")))
         .distinct()
         .join(out.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
         .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .checkpoint()
     )
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
     small = n <= MAX_BROADCAST_ROWS
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    ranks = nodes.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = stash(nodes.select("id", "dangling", F.lit(1.0 / n).alias("rank")), n)
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first()[0]
     for _ in range(max_iter):
-        contrib = (
-            trans.join(side(ranks.select(F.col("id").alias("src"), "rank")), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+        sources = ranks.select(F.col("id").alias("src"), "rank")
+        pushed = trans.join(F.broadcast(sources) if small else sources, "src").select(
+            F.col("dst").alias("id"),
+            (F.col("rank") * F.col("p")).alias("c"),
+            F.lit(None).cast("double").alias("prev"),
+            F.lit(None).cast("boolean").alias("dangling"),
         )
+        own = ranks.select("id", F.lit(0.0).alias("c"), F.col("rank").alias("prev"), "dangling")
         spread = (1.0 - damping) / n + damping * dangling_mass / n
         step = (
-            ranks.select("id", "dangling")
-            .join(contrib, "id", "left")
-            .select("id", "dangling", (F.lit(spread) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
+            pushed.union(own)
+            .groupBy("id")
+            .agg(F.sum("c").alias("c"), F.max("prev").alias("prev"), F.max("dangling").alias("dangling"))
+            .select("id", "dangling", (F.lit(spread) + F.lit(damping) * F.col("c")).alias("rank"), "prev")
             .checkpoint()
         )
-        stats = (
-            step.join(side(ranks.select("id", F.col("rank").alias("prev"))), "id")
-            .agg(
-                F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
-                F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"),
-            )
-            .first()
-        )
-        ranks = step
+        stats = step.agg(
+            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"),
+        ).first()
+        ranks = step.select("id", "dangling", "rank")
         dangling_mass = stats["dangling_mass"]
         if stats["delta"] < tol:
             break
     return ranks.select("id", "rank")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200) -> DataFrame:
     """Label every node with the smallest id reachable from it through undirected ``links``.
 
-    ``nodes`` has an ``id`` column; ``links`` has ``(a, b)`` pairs. Each round, every node
-    takes the smallest label among itself and its neighbours; rounds stop when no label
-    changes (at most the graph's diameter plus one). Returns ``(id, component)``.
+    ``nodes`` has an ``id`` column; ``links`` has ``(a, b)`` pairs. Uses the alternating
+    large-star / small-star rounds of Kiveris et al. ("Connected Components in MapReduce and
+    Beyond", 2014): each round links every node's larger neighbours to the smallest node of
+    its neighbourhood, then links every node and its smaller neighbours to the smallest of
+    them. Each round moves a number of edges linear in the graph, needs O(log^2 n) rounds in
+    the worst case (not the diameter), and ends with one star per component rooted at its
+    smallest id. Nodes without links are their own component. Returns ``(id, component)``.
     """
-    _ensure_checkpoint_dir(nodes)
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_iter):
-        offered = both.join(labels.select(F.col("id").alias("a"), "label"), "a").groupBy(F.col("b").alias("id")).agg(
-            F.min("label").alias("offer")
+    stash = _Stash(nodes.sparkSession)
+
+    def canonical(df: DataFrame, a: str, b: str) -> DataFrame:
+        return (
+            df.where(F.col(a) != F.col(b))
+            .select(F.least(a, b).alias("u"), F.greatest(a, b).alias("v"))
+            .distinct()
         )
-        nxt = (
-            labels.join(offered, "id", "left")
-            .select("id", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"), F.col("label").alias("old"))
-            .checkpoint()
+
+    edges = stash(canonical(links, "a", "b"))
+    size = edges.count()
+    for _ in range(max_iter):
+        # Large star: each node's larger neighbours attach to the minimum of its closed neighbourhood.
+        both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = canonical(both.where(F.col("v") > F.col("u")).join(low, "u").select("v", "m"), "v", "m")
+        # Small star: each node and its smaller neighbours attach to the minimum of them.
+        lowest = large.groupBy(F.col("v").alias("hi")).agg(F.min("u").alias("m"))
+        members = large.select(F.col("v").alias("hi"), F.col("u").alias("x")).union(
+            large.select(F.col("v").alias("hi"), F.col("v").alias("x"))
         )
-        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt.select("id", "label")
-        if changed == 0:
+        nxt = stash(canonical(members.join(lowest, "hi").select("x", "m"), "x", "m"))
+        nxt_size = nxt.count()
+        unchanged = nxt_size == size and nxt.join(edges, ["u", "v"], "left_anti").limit(1).count() == 0
+        edges, size = nxt, nxt_size
+        if unchanged:
             break
-    return labels.select("id", F.col("label").alias("component"))
+    # At the fixed point every edge joins a component's root (u) to one of its members (v).
+    roots = edges.groupBy(F.col("v").alias("id")).agg(F.min("u").alias("component"))
+    return (
+        nodes.select("id")
+        .distinct()
+        .join(roots, "id", "left")
+        .select("id", F.coalesce("component", F.col("id")).alias("component"))
+    )

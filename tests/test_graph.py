@@ -105,3 +105,20 @@ def test_zone_flow_components_match_union_find(spark, data_dir, folder):
     links = [k for k, w in both.items() if w >= 5]
     got = {r["location_id"]: r["component_id"] for r in reports.zone_flow_components(spark, tables).collect()}
     assert got == brute_components(nodes, links)
+
+
+def test_components_on_a_long_path_and_a_random_graph(spark):
+    import random
+
+    rng = random.Random(5)
+    path_nodes = list(range(1, 301))
+    order = path_nodes[:]
+    rng.shuffle(order)
+    path_links = list(zip(order, order[1:]))
+    other_nodes = list(range(1000, 1400))
+    other_links = [(rng.choice(other_nodes), rng.choice(other_nodes)) for _ in range(300)]
+    nodes, links = path_nodes + other_nodes, path_links + other_links
+    got = connected_components(
+        spark.createDataFrame([(v,) for v in nodes], "id int"), spark.createDataFrame(links, "a int, b int")
+    )
+    assert {r["id"]: r["component"] for r in got.collect()} == brute_components(nodes, links)
