@@ -531,30 +531,38 @@ def month_range(month: str) -> tuple[F.Column, F.Column]:
     return start, start + F.expr("INTERVAL 1 MONTH")
 
 
-def hourly_demand_anomalies(trips: DataFrame, month: str, threshold: float = 3.0) -> DataFrame:
-    """Pickup hours of the landing month whose trip count is far from the usual for that weekday and hour.
+def hourly_counts(trips: DataFrame, month: str) -> DataFrame:
+    """Trips per service and pickup hour of the landing month, every hour present (0 when empty).
 
-    Every hour of the month appears for each service (0 when empty). The baseline for a
-    weekday and hour is the mean and population standard deviation of that month's hours
-    with the same weekday and hour; hours with ``|z| > threshold`` are returned.
+    Trips are counted per hour first; the hour grid (one row per service and hour of the
+    month, 744 for January) is built from the month alone and joined to those counts.
     """
     start, end = month_range(month)
     in_month = trips.where((F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end))
-    counts = in_month.groupBy("service_type", F.date_trunc("hour", "pickup_ts").cast("timestamp_ntz").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("trips")
-    )
-    spark = trips.sparkSession
+    counts = in_month.groupBy(
+        "service_type", F.date_trunc("hour", "pickup_ts").cast("timestamp_ntz").alias("hour_start")
+    ).agg(F.count(F.lit(1)).alias("trips"))
     hours = (
-        spark.range(1)
+        trips.sparkSession.range(1)
         .select(F.explode(F.array(*[F.lit(s) for s in SERVICES])).alias("service_type"))
         .select(
             "service_type",
             F.explode(F.sequence(start, end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
         )
     )
-    filled = hours.join(counts, ["service_type", "hour_start"], "left").select(
+    return hours.join(counts, ["service_type", "hour_start"], "left").select(
         "service_type", "hour_start", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips")
     )
+
+
+def hourly_demand_anomalies(trips: DataFrame, month: str, threshold: float = 3.0) -> DataFrame:
+    """Pickup hours of the landing month whose trip count is far from the usual for that weekday and hour.
+
+    Every hour of the month appears for each service (0 when empty). The baseline for a
+    weekday and hour is the mean and population standard deviation of that month's hours
+    with the same weekday and hour; hours with ``|z| > threshold`` are returned.
+    """
+    filled = hourly_counts(trips, month)
     slot = Window.partitionBy("service_type", F.weekday("hour_start"), F.hour("hour_start"))
     scored = filled.select(
         "service_type",
@@ -578,23 +586,7 @@ def hourly_demand_outliers(trips: DataFrame, month: str, threshold: float = 3.0)
     Slots need at least three hours; hours whose baseline has no spread are not flagged.
     The slot sums are window aggregates over the month's hourly counts (744 rows per service).
     """
-    start, end = month_range(month)
-    in_month = trips.where((F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end))
-    counts = in_month.groupBy("service_type", F.date_trunc("hour", "pickup_ts").cast("timestamp_ntz").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("trips")
-    )
-    spark = trips.sparkSession
-    hours = (
-        spark.range(1)
-        .select(F.explode(F.array(*[F.lit(s) for s in SERVICES])).alias("service_type"))
-        .select(
-            "service_type",
-            F.explode(F.sequence(start, end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
-        )
-    )
-    filled = hours.join(counts, ["service_type", "hour_start"], "left").select(
-        "service_type", "hour_start", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips")
-    )
+    filled = hourly_counts(trips, month)
     slot = Window.partitionBy("service_type", F.weekday("hour_start"), F.hour("hour_start"))
     x = F.col("trips").cast("double")
     n = F.count(F.lit(1)).over(slot) - 1
