@@ -157,3 +157,11 @@ def test_legacy_times_parse_both_forms_and_drop_bad_ones(spark):
         ("CMT", dt.datetime(2009, 1, 4, 3, 31), "Credit"),
     ]
     assert all(r["pickup_location_id"] is None for r in got)
+
+
+@pytest.mark.parametrize("passengers", [math.nan, 3e10])
+def test_passenger_counts_that_are_not_32_bit_integers_fail_under_ansi(spark, passengers):
+    if spark.conf.get("spark.sql.ansi.enabled") != "true":
+        pytest.skip("the session does not use ANSI casts")
+    with pytest.raises(Exception, match="CAST_OVERFLOW|CAST_INVALID_INPUT"):
+        conform_green(spark, [green_row(passenger_count=passengers)])
