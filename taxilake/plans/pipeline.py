@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +27,12 @@ def run_together(steps: list[Callable[[], object]]) -> None:
     """Run independent table writes as concurrent Spark jobs and wait for all of them.
 
     Independent tables (the three bronze copies; the two silver trip tables and the zone
-    dimension) share the cluster instead of waiting for each other. The first failure is
-    raised after every step has finished, so no write is left running.
+    dimension) share the cluster instead of waiting for each other. Each thread inherits the
+    caller's Spark local properties (scheduler pool, job group). The first failure is raised
+    after every step has finished, so no write is left running.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
+        futures = [pool.submit(inheritable_thread_target(step)) for step in steps]
     for f in futures:
         f.result()
 
