@@ -23,7 +23,7 @@ BRONZE_TABLES = ("green_tripdata", "yellow_tripdata", "taxi_zone_lookup")
 SILVER_TABLES = ("trips_green", "trips_yellow", "dim_taxi_zone", "trips_all")
 
 
-def run_together(steps: list[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, steps: list[Callable[[], object]]) -> None:
     """Run independent table writes as concurrent Spark jobs and wait for all of them.
 
     Independent tables (the three bronze copies; the two silver trip tables and the zone
@@ -32,7 +32,8 @@ def run_together(steps: list[Callable[[], object]]) -> None:
     after every step has finished, so no write is left running.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(step)) for step in steps]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(inherit(step)) for step in steps]
     for f in futures:
         f.result()
 
@@ -60,6 +61,7 @@ def ingest_bronze(spark: SparkSession, layout: Layout, month: str) -> DataFrame:
     ensure_schemas(spark, layout)
     files = open_landing(spark, layout, month)
     run_together(
+        spark,
         [lambda name=name, df=df: overwrite_table(spark, df, layout.bronze_table(name)) for name, df in files.items()]
     )
     return summarize(spark, layout, "bronze", BRONZE_TABLES)
@@ -106,6 +108,7 @@ def rebuild_silver(spark: SparkSession, layout: Layout) -> DataFrame:
     """
     ensure_schemas(spark, layout, ("silver",))
     run_together(
+        spark,
         [
             lambda: build_trips_green(spark, layout),
             lambda: build_trips_yellow(spark, layout),
