@@ -50,7 +50,8 @@ def brute_components(nodes, links):
 
 
 def test_pagerank_small_graph_with_dangling_node_and_self_loop(spark):
-    # Node 4 only receives trips (dangling); node 1 has a self-loop; repeated edges add up.
+    # Edges made up for the test. Node 4 only receives trips (dangling); node 1 has a
+    # self-loop; repeated edges add up.
     edges = [(1, 1, 2), (1, 2, 3), (2, 3, 1), (3, 1, 5), (3, 4, 1), (2, 4, 2), (1, 2, 1)]
     df = spark.createDataFrame(edges, "src int, dst int, weight long")
     got = {r["id"]: r["rank"] for r in pagerank(df).collect()}

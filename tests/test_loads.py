@@ -7,6 +7,7 @@ DIM = "location_id int, borough string, zone string, service_zone string"
 
 
 def test_merge_updates_inserts_and_keeps(spark):
+    # Zone rows made up for the test.
     current = spark.createDataFrame(
         [(1, "Old", "Old Zone", "Boro Zone"), (2, "Kept", "Kept Zone", "Core Zone")], DIM
     )
