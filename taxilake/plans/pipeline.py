@@ -12,7 +12,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taxilake.operators.summary import preview, table_summary
 from taxilake.plans import silver
@@ -47,95 +46,114 @@ def open_landing(spark: SparkSession, layout: Layout, month: str) -> dict[str, D
     }
 
 
+SUMMARY_COLUMNS = "table_name string, row_count bigint, column_names string"
+
+
+def written_summary(spark: SparkSession, written: dict[str, tuple[int, list[str]]]) -> DataFrame:
+    """Summary rows ``table_name, row_count, column_names`` from counts observed while writing."""
+    rows = [(name, count, ",".join(columns)) for name, (count, columns) in written.items()]
+    return spark.createDataFrame(rows, SUMMARY_COLUMNS)
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str, written: dict[str, tuple[int, list[str]]], key: str) -> DataFrame:
+    """Replace table ``name`` with ``df``, record its row count and columns under ``key``, return the stored table."""
+    count = overwrite_table(spark, df, name)
+    stored = scan_table(spark, name)
+    written[key] = (count, stored.columns)
+    return stored
+
+
 def summarize(spark: SparkSession, layout: Layout, layer: str, names: tuple[str, ...]) -> DataFrame:
     """Row count and column list of stored tables of one layer, read back from the catalog."""
     return table_summary({n: scan_table(spark, layout.table(layer, n)) for n in names})
 
 
-def ingest_bronze(spark: SparkSession, layout: Layout, month: str) -> DataFrame:
+Written = dict[str, tuple[int, list[str]]]
+
+
+def ingest_bronze(spark: SparkSession, layout: Layout, month: str, written: Written | None = None) -> DataFrame:
     """Copy the month's landing files unchanged into bronze and summarise what was stored.
 
     Creates the bronze, silver and gold schemas if missing. Trip files keep the schema of
     their Parquet footers; the zone CSV is read with its header and every column as text.
+    The three copies run concurrently; row counts are observed while writing.
     """
+    written = {} if written is None else written
     ensure_schemas(spark, layout)
     files = open_landing(spark, layout, month)
     run_together(
         spark,
-        [lambda name=name, df=df: overwrite_table(spark, df, layout.bronze_table(name)) for name, df in files.items()]
+        [
+            lambda name=name, df=df: write_table(spark, df, layout.bronze_table(name), written, name)
+            for name, df in files.items()
+        ],
     )
-    return summarize(spark, layout, "bronze", BRONZE_TABLES)
+    return written_summary(spark, {n: written[n] for n in BRONZE_TABLES})
 
 
-def build_trips_green(spark: SparkSession, layout: Layout) -> DataFrame:
+def build_trips_green(spark: SparkSession, layout: Layout, written: Written | None = None) -> DataFrame:
     """Silver ``trips_green`` from stored bronze ``green_tripdata``."""
-    name = layout.silver_table("trips_green")
-    overwrite_table(spark, silver.conform_green(scan_table(spark, layout.bronze_table("green_tripdata"))), name)
-    return scan_table(spark, name)
+    raw = scan_table(spark, layout.bronze_table("green_tripdata"))
+    return write_table(spark, silver.conform_green(raw), layout.silver_table("trips_green"), {} if written is None else written, "trips_green")
 
 
-def build_trips_yellow(spark: SparkSession, layout: Layout) -> DataFrame:
+def build_trips_yellow(spark: SparkSession, layout: Layout, written: Written | None = None) -> DataFrame:
     """Silver ``trips_yellow`` from stored bronze ``yellow_tripdata``."""
-    name = layout.silver_table("trips_yellow")
-    overwrite_table(spark, silver.conform_yellow(scan_table(spark, layout.bronze_table("yellow_tripdata"))), name)
-    return scan_table(spark, name)
+    raw = scan_table(spark, layout.bronze_table("yellow_tripdata"))
+    return write_table(spark, silver.conform_yellow(raw), layout.silver_table("trips_yellow"), {} if written is None else written, "trips_yellow")
 
 
-def build_dim_taxi_zone(spark: SparkSession, layout: Layout) -> DataFrame:
+def build_dim_taxi_zone(spark: SparkSession, layout: Layout, written: Written | None = None) -> DataFrame:
     """Silver ``dim_taxi_zone`` from stored bronze ``taxi_zone_lookup``."""
-    name = layout.silver_table("dim_taxi_zone")
-    overwrite_table(spark, silver.conform_zones(scan_table(spark, layout.bronze_table("taxi_zone_lookup"))), name)
-    return scan_table(spark, name)
+    raw = scan_table(spark, layout.bronze_table("taxi_zone_lookup"))
+    return write_table(spark, silver.conform_zones(raw), layout.silver_table("dim_taxi_zone"), {} if written is None else written, "dim_taxi_zone")
 
 
-def build_trips_all(spark: SparkSession, layout: Layout) -> DataFrame:
+def build_trips_all(spark: SparkSession, layout: Layout, written: Written | None = None) -> DataFrame:
     """Silver ``trips_all`` from the two stored silver trip tables."""
-    name = layout.silver_table("trips_all")
     stacked = silver.all_trips(
         scan_table(spark, layout.silver_table("trips_green")),
         scan_table(spark, layout.silver_table("trips_yellow")),
     )
-    overwrite_table(spark, stacked, name)
-    return scan_table(spark, name)
+    return write_table(spark, stacked, layout.silver_table("trips_all"), {} if written is None else written, "trips_all")
 
 
-def rebuild_silver(spark: SparkSession, layout: Layout) -> DataFrame:
+def rebuild_silver(spark: SparkSession, layout: Layout, written: Written | None = None) -> DataFrame:
     """Rebuild the four silver tables from stored bronze, without reading landing files.
 
     The two trip tables and the zone dimension are written concurrently; ``trips_all`` is
     written only after both trip tables. Any silver table left partial or stale by an
-    earlier stopped run is fully replaced.
+    earlier stopped run is fully replaced. Row counts are observed while writing.
     """
+    written = {} if written is None else written
     ensure_schemas(spark, layout, ("silver",))
     run_together(
         spark,
         [
-            lambda: build_trips_green(spark, layout),
-            lambda: build_trips_yellow(spark, layout),
-            lambda: build_dim_taxi_zone(spark, layout),
-        ]
+            lambda: build_trips_green(spark, layout, written),
+            lambda: build_trips_yellow(spark, layout, written),
+            lambda: build_dim_taxi_zone(spark, layout, written),
+        ],
     )
-    build_trips_all(spark, layout)
-    return summarize(spark, layout, "silver", SILVER_TABLES)
+    build_trips_all(spark, layout, written)
+    return written_summary(spark, {n: written[n] for n in SILVER_TABLES})
 
 
 def refresh_tables(spark: SparkSession, layout: Layout, month: str) -> DataFrame:
     """Rebuild all bronze and silver tables of one landing month and summarise the seven.
 
-    Returns ``layer, table_name, row_count, column_names``. A second run gives identical
+    Returns ``layer, table_name, row_count, column_names``, with the counts observed while
+    the tables were written (no second scan of the new tables). A second run gives identical
     tables, and a run restarted after a stop at any point ends with the same tables.
     """
-    ingest_bronze(spark, layout, month)
-    rebuild_silver(spark, layout)
-    tables = {}
-    layers = {}
-    for layer, names in (("bronze", BRONZE_TABLES), ("silver", SILVER_TABLES)):
-        for n in names:
-            tables[f"{layer}.{n}"] = scan_table(spark, layout.table(layer, n))
-            layers[f"{layer}.{n}"] = {"layer": layer}
-    summary = table_summary(tables, layers)
-    return summary.withColumn("table_name", F.substring_index("table_name", ".", -1)).select(
-        "layer", "table_name", "row_count", "column_names"
+    bronze: Written = {}
+    silver_written: Written = {}
+    ingest_bronze(spark, layout, month, bronze)
+    rebuild_silver(spark, layout, silver_written)
+    rows = [("bronze", n, *bronze[n]) for n in BRONZE_TABLES] + [("silver", n, *silver_written[n]) for n in SILVER_TABLES]
+    return spark.createDataFrame(
+        [(layer, n, count, ",".join(columns)) for layer, n, count, columns in rows],
+        "layer string, table_name string, row_count bigint, column_names string",
     )
 
 

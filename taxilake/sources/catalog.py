@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -71,17 +72,21 @@ def overwrite_table(
     df: DataFrame,
     name: str,
     partition_by: Sequence[str] = (),
-) -> None:
-    """Create or fully replace an unpartitioned (or ``partition_by``) managed table.
+) -> int:
+    """Create or fully replace an unpartitioned (or ``partition_by``) managed table; return its rows.
 
     The rows are first written to a staging table with a name unique to this call; only
     when that write has succeeded is the old table dropped and the staging table renamed.
     A failed write therefore leaves the previous table readable, and a plan that reads the
     target itself can be written back to it. Rerunning gives the same table.
+
+    The number of rows written is counted while writing (an observed metric of the write
+    job), so callers can report it without scanning the new table again.
     """
     catalog, schema, table = _split(name)
     staging = f"{catalog}.{schema}.{table}__staging_{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
+    written = Observation(f"rows_{table}")
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(staging)
@@ -93,3 +98,4 @@ def overwrite_table(
     if partition_by:
         # The rename moves the folders; re-register the partitions at their new locations.
         spark.sql("ALTER TABLE IDENTIFIER(:t) RECOVER PARTITIONS", args={"t": name})
+    return int(written.get["rows"])
