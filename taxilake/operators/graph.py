@@ -33,6 +33,9 @@ class _Stash:
         base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         if not base:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running graph iterations")
+        if spark.sparkContext.getCheckpointDir() is None:
+            # The setting was made after start-up; give checkpoint() the same folder.
+            spark.sparkContext.setCheckpointDir(base)
         self.spark = spark
         self.root = f"{base.rstrip('/')}/taxilake-graph-{uuid.uuid4().hex}"
         self.count = 0
