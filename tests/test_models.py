@@ -77,3 +77,22 @@ def test_zone_demand_forecast_matches_brute_force(spark, data_dir):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k])
+
+
+def test_hotspot_sizes_match_nearest_centre_assignment(spark, tables):
+    import numpy as np
+
+    centres = sorted(reports.pickup_hotspot_clusters(spark, tables).collect(), key=lambda r: r["hotspot_id"])
+    points = np.array(
+        duckdb.sql(
+            f"""SELECT Start_Lon, Start_Lat FROM read_parquet('{tables}/yellow_tripdata_legacy.parquet')
+                WHERE try_strptime(Trip_Pickup_DateTime, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S']) IS NOT NULL
+                  AND try_strptime(Trip_Dropoff_DateTime, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S']) IS NOT NULL
+                  AND Trip_Distance >= 0 AND Start_Lon IS NOT NULL AND Start_Lat IS NOT NULL
+                  AND NOT (Start_Lon = 0 AND Start_Lat = 0)"""
+        ).fetchall()
+    )
+    c = np.array([(r["center_lon"], r["center_lat"]) for r in centres])
+    nearest = ((points[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    counts = np.bincount(nearest, minlength=len(c))
+    assert [int(x) for x in counts] == [r["trips"] for r in centres]
