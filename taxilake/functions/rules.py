@@ -22,10 +22,14 @@ def rule_checks(pickup: Column, dropoff: Column, distance: Column) -> dict[str,
 def is_valid_trip(pickup: Column, dropoff: Column, distance: Column) -> Column:
     """A trip is kept when both times are present and the distance is at least 0.
 
-    Written as ``>= 0`` so that NULL distances are dropped, zero and NaN are kept, and
-    Spark can push the three predicates down to the Parquet scan.
+    NULL distances are dropped; zero, infinity and NaN are kept (Spark orders NaN above every
+    number). The NaN case is spelled out on purpose: Parquet writers leave NaN out of
+    row-group statistics, so a pushed-down ``distance >= 0`` can skip a row group whose only
+    qualifying value is NaN. With ``OR isnan`` the distance test runs on the rows instead;
+    it would skip almost nothing anyway, since nearly every row group holds non-negative
+    distances. The NULL checks are still pushed down to the scan.
     """
-    return pickup.isNotNull() & dropoff.isNotNull() & (distance >= 0)
+    return pickup.isNotNull() & dropoff.isNotNull() & distance.isNotNull() & ((distance >= 0) | F.isnan(distance))
 
 
 def broken_rules(pickup: Column, dropoff: Column, distance: Column) -> Column:

@@ -165,3 +165,17 @@ def test_passenger_counts_that_are_not_32_bit_integers_fail_under_ansi(spark, pa
         pytest.skip("the session does not use ANSI casts")
     with pytest.raises(Exception, match="CAST_OVERFLOW|CAST_INVALID_INPUT"):
         conform_green(spark, [green_row(passenger_count=passengers)])
+
+
+def test_nan_distance_survives_a_parquet_file_whose_statistics_omit_it(spark, scratch_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made up for the test: one row group whose distances are NaN, -1 and -2. Its statistics
+    # (max -1) would let a pushed-down "distance >= 0" skip the whole group.
+    rows = [green_row(trip_distance=d) for d in (math.nan, -1.0, -2.0)]
+    table = spark.createDataFrame(rows, GREEN).toArrow()
+    path = f"{scratch_dir}/green_nan.parquet"
+    pq.write_table(table, path)
+    got = silver.conform_green(spark.read.parquet(path)).collect()
+    assert len(got) == 1 and math.isnan(got[0]["trip_distance"])

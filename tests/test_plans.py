@@ -30,10 +30,14 @@ def test_silver_plans_have_no_shuffle_and_no_python(spark, tables, name):
 
 
 @pytest.mark.parametrize("name", ["conform_green", "conform_yellow", "all_trips"])
-def test_silver_rule_reaches_the_scan(spark, tables, name):
+def test_silver_rule_null_checks_reach_the_scan(spark, tables, name):
     plan = formatted_plan(getattr(reports, name)(spark, tables))
-    assert "GreaterThanOrEqual(trip_distance,0.0)" in plan
-    assert "IsNotNull(trip_distance)" in plan
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert pushed and all("IsNotNull(trip_distance)" in line for line in pushed)
+    # The distance comparison is evaluated on rows, never used to skip row groups by their
+    # statistics (which leave NaN out).
+    assert not any("GreaterThanOrEqual" in line for line in pushed)
+    assert "isnan(trip_distance" in plan
 
 
 def test_scan_reads_only_mapped_columns(spark, tables):
