@@ -14,12 +14,16 @@ from taxilake.functions.columns import (
 )
 from taxilake.functions.rules import (
     SILVER_RULES,
+    above,
+    at_least,
     broken_rules,
     is_valid_trip,
 )
 
 __all__ = [
     "SILVER_RULES",
+    "above",
+    "at_least",
     "broken_rules",
     "cast_double",
     "cast_int",

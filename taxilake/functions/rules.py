@@ -19,6 +19,20 @@ def rule_checks(pickup: Column, dropoff: Column, distance: Column) -> dict[str,
     }
 
 
+def above(column: Column, value: float) -> Column:
+    """``column > value`` with Spark's NaN ordering (NaN counts as above every number).
+
+    Spelled with ``OR isnan`` so the comparison is evaluated on rows and never used to skip
+    Parquet row groups by statistics that leave NaN out.
+    """
+    return (column > value) | F.isnan(column)
+
+
+def at_least(column: Column, value: float) -> Column:
+    """``column >= value`` with Spark's NaN ordering, evaluated on rows (see :func:`above`)."""
+    return (column >= value) | F.isnan(column)
+
+
 def is_valid_trip(pickup: Column, dropoff: Column, distance: Column) -> Column:
     """A trip is kept when both times are present and the distance is at least 0.
 
@@ -29,7 +43,7 @@ def is_valid_trip(pickup: Column, dropoff: Column, distance: Column) -> Column:
     it would skip almost nothing anyway, since nearly every row group holds non-negative
     distances. The NULL checks are still pushed down to the scan.
     """
-    return pickup.isNotNull() & dropoff.isNotNull() & distance.isNotNull() & ((distance >= 0) | F.isnan(distance))
+    return pickup.isNotNull() & dropoff.isNotNull() & distance.isNotNull() & at_least(distance, 0)
 
 
 def broken_rules(pickup: Column, dropoff: Column, distance: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.functions.columns import hours_between, minutes_between
+from taxilake.functions.rules import above
 from taxilake.operators.joins import size_checked_join
 
 # Trip duration buckets in minutes: (label, lower bound inclusive, upper bound exclusive).
@@ -120,7 +121,7 @@ def payment_type_mix(trips: DataFrame) -> DataFrame:
 def tip_rate_by_payment_type(trips: DataFrame) -> DataFrame:
     """How often and how much riders tip relative to the fare, per service and payment type."""
     return (
-        trips.where((F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull())
+        trips.where(above(F.col("fare_amount"), 0) & F.col("tip_amount").isNotNull())
         .groupBy("service_type", "payment_type")
         .agg(
             F.count(F.lit(1)).alias("trips"),
@@ -150,7 +151,7 @@ def vendor_daily_share(trips: DataFrame) -> DataFrame:
 
 def average_speed_by_hour(trips: DataFrame) -> DataFrame:
     """Miles per hour (total distance over total hours) by service and pickup hour."""
-    moving = trips.where((F.col("dropoff_ts") > F.col("pickup_ts")) & (F.col("trip_distance") > 0))
+    moving = trips.where((F.col("dropoff_ts") > F.col("pickup_ts")) & above(F.col("trip_distance"), 0))
     return (
         moving.select(
             "service_type",
@@ -404,7 +405,7 @@ def borough_trip_summary(zone_trips: DataFrame, zones: DataFrame, zone_rows: int
 def fare_per_mile_by_borough(zone_trips: DataFrame, zones: DataFrame, zone_rows: int) -> DataFrame:
     """Fare per mile (sum of fares over sum of miles) per service and pickup borough."""
     per_zone = (
-        zone_trips.where((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
+        zone_trips.where(above(F.col("trip_distance"), 0) & above(F.col("fare_amount"), 0))
         .groupBy("service_type", "pickup_location_id")
         .agg(
             F.count(F.lit(1)).alias("trips"),

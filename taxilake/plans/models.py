@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.functions.columns import minutes_between
+from taxilake.functions.rules import above
 from taxilake.plans.silver import TRIP_COLUMNS
 
 
@@ -24,7 +25,7 @@ def fare_distance_fit(trips: DataFrame, max_distance: float = 100.0) -> DataFram
     the trips with no shuffle of trip rows. ``r2`` is 1 - residual / total sum of squares.
     """
     used = trips.where(
-        (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= max_distance)
+        above(F.col("fare_amount"), 0) & above(F.col("trip_distance"), 0) & (F.col("trip_distance") <= max_distance)
     )
     y, x = F.col("fare_amount"), F.col("trip_distance")
     return used.groupBy("service_type").agg(
@@ -37,10 +38,12 @@ def fare_distance_fit(trips: DataFrame, max_distance: float = 100.0) -> DataFram
 
 # Learned models ------------------------------------------------------------------------------
 #
-# Training uses Spark ML estimators, which fit from per-partition statistics (gradients,
-# moments, cluster sums) merged across tasks; no trip rows are collected. Zone ids and time
-# slots are one-hot encoded, so a zone's effect is learned from all of its trips. Held-out
-# trips are drawn with a seeded random split and returned whole with their predictions.
+# Training rows exclude NaN values (a NaN feature or label would poison the fit); distances
+# above 100 miles are excluded as absurd. Training uses Spark ML estimators, which fit from
+# per-partition statistics (gradients, moments, cluster sums) merged across tasks; no trip
+# rows are collected. Zone ids and time slots are one-hot encoded, so a zone's effect is
+# learned from all of its trips. Held-out trips are drawn with a seeded random split and
+# returned whole with their predictions.
 
 HELD_OUT = 0.2
 SEED = 7
@@ -97,6 +100,7 @@ def fare_prediction_model(zone_trips: DataFrame) -> DataFrame:
     rows = _time_and_zone_features(
         zone_trips.where(
             (F.col("fare_amount") > 0)
+            & ~F.isnan("fare_amount")
             & (F.col("trip_distance") > 0)
             & (F.col("trip_distance") <= 100)
             & F.col("pickup_location_id").isNotNull()
@@ -155,7 +159,9 @@ def tip_prediction_classifier(zone_trips: DataFrame) -> DataFrame:
         zone_trips.where(
             card
             & (F.col("fare_amount") > 0)
+            & ~F.isnan("fare_amount")
             & F.col("tip_amount").isNotNull()
+            & ~F.isnan("tip_amount")
             & F.col("pickup_location_id").isNotNull()
             & F.col("dropoff_location_id").isNotNull()
         ).withColumn("tipped", (F.col("tip_amount") > 0).cast("double"))
