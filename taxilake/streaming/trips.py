@@ -142,21 +142,46 @@ def _replace_partitions(target: str, keys: list[str]) -> Callable[[DataFrame, in
 def hourly_pickups(spark: SparkSession, sources: dict[str, tuple[str, StructType]], target: str, checkpoint: str) -> DataFrame:
     """Trips and revenue per service and one-hour pickup window, late rows included.
 
-    A streaming aggregate keeps one state row per service and hour window (bounded by the
-    hours covered, not by trips). No watermark drops anything: a row arriving after later
-    pickups still updates its own window. In complete mode each batch emits the whole,
-    small result, which replaces ``target``; a replayed batch writes the same table.
+    The streaming aggregate is keyed by service and pickup day and holds that day's 24
+    hourly trip counts and revenue sums, so state is one row per service and day, never per
+    trip. No watermark drops anything: a row arriving after later pickups still updates its
+    own day. In update mode a batch emits the whole of each day it touched, and
+    ``foreachBatch`` replaces exactly those (service, day) partitions of ``target`` with the
+    day's non-empty hours; a replayed batch writes the same rows.
     """
-    agg = (
+    hour = F.hour("pickup_ts")
+    daily = (
         conformed_stream(spark, sources)
-        .groupBy("service_type", F.window("pickup_ts", "1 hour").start.alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+        .groupBy("service_type", F.to_date("pickup_ts").alias("pickup_date"))
+        .agg(
+            *[F.count(F.when(hour == h, True)).alias(f"trips_{h}") for h in range(24)],
+            *[F.sum(F.when(hour == h, F.col("total_amount"))).alias(f"revenue_{h}") for h in range(24)],
+        )
+    )
+    hours = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(h).alias("h"), F.col(f"trips_{h}").alias("trips"), F.col(f"revenue_{h}").alias("revenue"))
+                for h in range(24)
+            ]
+        )
     )
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def write_days(batch: DataFrame, batch_id: int) -> None:
+        windows = (
+            batch.select("service_type", "pickup_date", hours.alias("w"))
+            .where(F.col("w.trips") > 0)
+            .select(
+                "service_type",
+                "pickup_date",
+                (F.col("pickup_date").cast("timestamp_ntz") + F.make_interval(hours=F.col("w.h"))).alias("window_start"),
+                F.col("w.trips").cast("bigint").alias("trips"),
+                F.col("w.revenue").alias("revenue"),
+            )
+        )
+        _replace_partitions(target, ["service_type", "pickup_date"])(windows, batch_id)
 
-    run(agg.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint))
+    run(daily.writeStream.outputMode("update").foreachBatch(write_days).option("checkpointLocation", checkpoint))
     return spark.read.parquet(target).select("service_type", "window_start", "trips", "revenue")
 
 
