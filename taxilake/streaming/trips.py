@@ -23,6 +23,10 @@ from taxilake.operators.summary import table_summary
 from taxilake.plans import gold, silver
 
 FEED_SPECS = {"green": silver.GREEN, "yellow": silver.YELLOW}
+# Files may land long after newer ones (a month re-sent, an archive copied in with its old
+# modification time). Spark's file source skips files older than the newest seen by more
+# than ``maxFileAge`` (7 days by default), so the limit is raised to keep every file.
+MAX_FILE_AGE = "3650d"
 
 
 def run(writer: DataStreamWriter) -> None:
@@ -35,7 +39,7 @@ def run(writer: DataStreamWriter) -> None:
 
 def read_files(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path`` (a folder or glob) with a declared schema, oldest files first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    reader = spark.readStream.schema(schema).option("latestFirst", False).option("maxFileAge", MAX_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)

@@ -76,3 +76,21 @@ def test_late_audit_uses_the_previous_batches_watermark(spark, feed):
     assert [(r["pickup_ts"], r["watermark"]) for r in late] == [
         (dt.datetime(2024, 1, 9, 8, 10), dt.datetime(2024, 1, 10, 11, 10))
     ]
+
+
+def test_a_file_with_an_old_modification_time_is_still_ingested(spark, scratch_dir):
+    import os
+
+    schema = spark.createDataFrame([], GREEN).schema
+    landing = f"{scratch_dir}/landing"
+    spark.createDataFrame([trip(3, 8, 20.0)], GREEN).write.parquet(f"{landing}/green_tripdata_2024-01-a.parquet")
+    trips.ingest_feed(spark, landing, "green", schema, f"{scratch_dir}/bronze", f"{scratch_dir}/ck")
+    late = f"{landing}/green_tripdata_2023-06-b.parquet"
+    spark.createDataFrame([trip(4, 9, 30.0)], GREEN).write.parquet(late)
+    # Give the late file a modification time a year in the past.
+    old = dt.datetime(2023, 1, 1).timestamp()
+    for dirpath, _, names in os.walk(late):
+        for name in names:
+            os.utime(os.path.join(dirpath, name), (old, old))
+    trips.ingest_feed(spark, landing, "green", schema, f"{scratch_dir}/bronze", f"{scratch_dir}/ck")
+    assert spark.read.parquet(f"{scratch_dir}/bronze").count() == 2
