@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from taxilake.operators.conform import FeedSpec, union_by_name
+from taxilake.operators.conform import FeedSpec, union_all_by_name, union_by_name
 from taxilake.operators.summary import table_summary
-from taxilake.plans import gold, silver
+from taxilake.plans import gold, quality, silver
 
 FEED_SPECS = {"green": silver.GREEN, "yellow": silver.YELLOW}
 # Files may land long after newer ones (a month re-sent, an archive copied in with its old
@@ -87,14 +87,34 @@ def conformed_stream(
     return out.select(*silver.TRIP_COLUMNS)
 
 
-def conform_trips(spark: SparkSession, sources: dict[str, tuple[str, StructType]], target: str, checkpoint: str) -> DataFrame:
-    """Conform streamed bronze trips into the combined silver trip folder, each valid row once."""
+def conform_trips(
+    spark: SparkSession,
+    sources: dict[str, tuple[str, StructType]],
+    target: str,
+    checkpoint: str,
+    quarantine: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Conform streamed bronze trips into the combined silver trip folder, each valid row once.
+
+    With ``quarantine = (folder, checkpoint)``, the rows the silver rule drops are written
+    there too, mapped like silver rows and tagged with the rules they break, by a second
+    stream with its own checkpoint (so either can be restarted on its own).
+    """
     run(
         conformed_stream(spark, sources)
         .writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
     )
+    if quarantine is not None:
+        folder, quarantine_checkpoint = quarantine
+        dropped = union_all_by_name(
+            [
+                quality.quarantine_trips([(read_files(spark, path, schema), FEED_SPECS[service])])
+                for service, (path, schema) in sources.items()
+            ]
+        )
+        run(dropped.writeStream.format("parquet").option("path", folder).option("checkpointLocation", quarantine_checkpoint))
     return spark.read.parquet(target)
 
 

@@ -94,3 +94,17 @@ def test_a_file_with_an_old_modification_time_is_still_ingested(spark, scratch_d
             os.utime(os.path.join(dirpath, name), (old, old))
     trips.ingest_feed(spark, landing, "green", schema, f"{scratch_dir}/bronze", f"{scratch_dir}/ck")
     assert spark.read.parquet(f"{scratch_dir}/bronze").count() == 2
+
+
+def test_dropped_rows_go_to_the_optional_quarantine(spark, feed):
+    arrive, sources, root = feed
+    good = trip(3, 8, 20.0)
+    no_pickup = (2, None, dt.datetime(2024, 1, 3, 9), 10, 20, 1.0, 2.0, 9.0, 1.0, 10.0, 1.0)
+    negative = (2, dt.datetime(2024, 1, 3, 9), dt.datetime(2024, 1, 3, 9, 9), 10, 20, 1.0, -3.0, 9.0, 1.0, 10.0, 1.0)
+    arrive([good, no_pickup])
+    trips.conform_trips(spark, sources, f"{root}/out", f"{root}/ck", quarantine=(f"{root}/q", f"{root}/qck"))
+    arrive([negative])
+    kept = trips.conform_trips(spark, sources, f"{root}/out", f"{root}/ck", quarantine=(f"{root}/q", f"{root}/qck"))
+    dropped = spark.read.parquet(f"{root}/q").collect()
+    assert kept.count() == 1
+    assert sorted(tuple(r["reasons"]) for r in dropped) == [("distance_negative",), ("pickup_null",)]
