@@ -108,3 +108,28 @@ def test_dropped_rows_go_to_the_optional_quarantine(spark, feed):
     dropped = spark.read.parquet(f"{root}/q").collect()
     assert kept.count() == 1
     assert sorted(tuple(r["reasons"]) for r in dropped) == [("distance_negative",), ("pickup_null",)]
+
+
+def test_a_crash_after_writing_a_batch_does_not_double_count(spark, feed, monkeypatch):
+    arrive, sources, root = feed
+    real = trips._replace_partitions
+    crashed = []
+
+    def crash_once_after_writing(target, keys):
+        write = real(target, keys)
+
+        def wrapped(batch, batch_id):
+            write(batch, batch_id)
+            if not crashed:
+                crashed.append(batch_id)
+                raise RuntimeError("simulated crash after the write, before the batch commits")
+
+        return wrapped
+
+    monkeypatch.setattr(trips, "_replace_partitions", crash_once_after_writing)
+    arrive([trip(3, 8, 20.0), trip(3, 9, 5.0)])
+    with pytest.raises(Exception, match="simulated crash"):
+        trips.daily_revenue_upsert(spark, sources, f"{root}/out", f"{root}/ck")
+    out = trips.daily_revenue_upsert(spark, sources, f"{root}/out", f"{root}/ck")
+    assert crashed
+    assert [(r["trips"], r["total_sum"]) for r in out.collect()] == [(2, 25.0)]
