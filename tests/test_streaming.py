@@ -133,3 +133,28 @@ def test_a_crash_after_writing_a_batch_does_not_double_count(spark, feed, monkey
     out = trips.daily_revenue_upsert(spark, sources, f"{root}/out", f"{root}/ck")
     assert crashed
     assert [(r["trips"], r["total_sum"]) for r in out.collect()] == [(2, 25.0)]
+
+
+def test_dedupe_replayed_after_a_crash_keeps_each_row_once(spark, feed, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    arrive, sources, root = feed
+    target = f"{root}/out"
+    real_parquet = DataFrameWriter.parquet
+    crashed = []
+
+    def parquet_then_crash(self, path, *args, **kwargs):
+        real_parquet(self, path, *args, **kwargs)
+        if path == target and not crashed:
+            crashed.append(path)
+            raise RuntimeError("simulated crash after the write, before the batch commits")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet_then_crash)
+    a, b = trip(3, 8, 20.0), trip(3, 9, 30.0)
+    arrive([a, a, b])
+    with pytest.raises(Exception, match="simulated crash"):
+        trips.dedupe_trips(spark, sources, target, f"{root}/ck")
+    arrive([b, a])
+    out = trips.dedupe_trips(spark, sources, target, f"{root}/ck")
+    assert crashed
+    assert sorted(r["total_amount"] for r in out.collect()) == [20.0, 30.0]
