@@ -96,50 +96,66 @@ def trips_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and pickup date: trips, passengers and the sums of distance and amounts."""
     return gold.daily_trip_summary(_trips(_raw(spark, tables_dir)))
 
 
 def daily_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service, pickup date and pickup zone (NULL is a group): trips, revenue and tips."""
     return gold.daily_zone_revenue(_zone_trips(_raw(spark, tables_dir)))
 
 
 def hourly_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean duration (minutes) per service, weekday (1 Monday..7 Sunday) and pickup hour.
+    """
     return gold.hourly_demand_profile(_trips(_raw(spark, tables_dir)))
 
 
 def hourly_demand_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup hours of the landing month whose trip count is far from the usual for that weekday
+    and hour.
+    """
     return gold.hourly_demand_anomalies(_trips(_raw(spark, tables_dir)), LANDING_MONTH)
 
 
 def hourly_demand_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup hours of the landing month far from the other hours of the same weekday and hour."""
     return gold.hourly_demand_outliers(_trips(_raw(spark, tables_dir)), LANDING_MONTH)
 
 
 def average_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Miles per hour (total distance over total hours) by service and pickup hour."""
     return gold.average_speed_by_hour(_trips(_raw(spark, tables_dir)))
 
 
 def trip_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per service and duration bucket; every bucket of both services appears (0 when empty).
+    """
     return gold.trip_duration_histogram(_trips(_raw(spark, tables_dir)))
 
 
 def rolling_7day_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trips per service and the total over that day and the six calendar days before."""
     return gold.rolling_7day_trips(_trips(_raw(spark, tables_dir)))
 
 
 def cumulative_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue per service and its running total from the earliest pickup date."""
     return gold.cumulative_daily_revenue(_trips(_raw(spark, tables_dir)))
 
 
 def service_daily_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per day: green and yellow trips (0 when none) and revenue (NULL when no trips)."""
     return gold.service_daily_pivot(_trips(_raw(spark, tables_dir)))
 
 
 def weekday_weekend_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average daily demand and ticket size on weekdays and weekends, per service."""
     return gold.weekday_weekend_comparison(_trips(_raw(spark, tables_dir)))
 
 
 def vendor_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's daily trips and share of its service's trips that day."""
     return gold.vendor_daily_share(_trips(_raw(spark, tables_dir)))
 
 
@@ -147,37 +163,47 @@ def vendor_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, share of the service's trips and total charged per service and payment type."""
     return gold.payment_type_mix(_trips(_raw(spark, tables_dir)))
 
 
 def tip_rate_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how much riders tip relative to the fare, per service and payment type."""
     return gold.tip_rate_by_payment_type(_trips(_raw(spark, tables_dir)))
 
 
 def negative_amount_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept trips with a negative fare or total (voids, refunds) per service and payment type."""
     return gold.negative_amount_trips(_trips(_raw(spark, tables_dir)))
 
 
 def passenger_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per service and conformed passenger count (NULL and 0 are separate groups)."""
     return gold.passenger_count_distribution(_trips(_raw(spark, tables_dir)))
 
 
 def rate_code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean fare per service and integer rate code (NULL and 99 kept as groups)."""
     raw = _raw(spark, tables_dir)
     return gold.rate_code_summary(_valid_with(raw, Target("rate_code", "RatecodeID", "int")))
 
 
 def green_trip_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily street-hail versus dispatched green trips with mean total."""
     raw = _raw(spark, tables_dir)
     return gold.green_trip_type_summary(conform(raw.green(), silver.GREEN, (Target("trip_type", "trip_type"),)))
 
 
 def store_and_forward_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and day: trips, trips held in the vehicle before sending, and unknown flags."""
     raw = _raw(spark, tables_dir)
     return gold.store_and_forward_share(_valid_with(raw, Target("store_and_fwd_flag", "store_and_fwd_flag")))
 
 
 def missing_dispatch_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service, day and vendor: trips and trips sent without passenger count, rate code and
+    flag.
+    """
     raw = _raw(spark, tables_dir)
     return gold.missing_dispatch_details(
         _valid_with(raw, Target("rate_code_raw", "RatecodeID"), Target("store_and_fwd_flag", "store_and_fwd_flag"))
@@ -188,48 +214,61 @@ def missing_dispatch_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_pickup_zones_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest pickup zones of each day, both feeds together, ranked 1-10."""
     return gold.top_pickup_zones_daily(_zone_trips(_raw(spark, tables_dir)))
 
 
 def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most travelled (pickup, dropoff) zone pairs of the month with mean total, ranked
+    1-20.
+    """
     return gold.top_routes(_zone_trips(_raw(spark, tables_dir)))
 
 
 def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin-destination matrix: trips, mean distance and mean total per zone pair."""
     return gold.zone_pair_flows(_zone_trips(_raw(spark, tables_dir)))
 
 
 def pickup_zone_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, passengers, revenue and mean distance per service and pickup zone, with zone names."""
     raw = _raw(spark, tables_dir)
     zones, bound = _zones(raw)
     return gold.pickup_zone_trips(_zone_trips(raw), zones, bound)
 
 
 def borough_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and mean distance per service and pickup borough (trimmed, lower case)."""
     raw = _raw(spark, tables_dir)
     zones, bound = _zones(raw)
     return gold.borough_trip_summary(_zone_trips(raw), zones, bound)
 
 
 def borough_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean distance between pickup and dropoff boroughs (trimmed, lower case)."""
     raw = _raw(spark, tables_dir)
     zones, bound = _zones(raw)
     return gold.borough_pair_flows(_zone_trips(raw), zones, bound)
 
 
 def fare_per_mile_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare per mile (sum of fares over sum of miles) per service and pickup borough."""
     raw = _raw(spark, tables_dir)
     zones, bound = _zones(raw)
     return gold.fare_per_mile_by_borough(_zone_trips(raw), zones, bound)
 
 
 def airport_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trips from and to airport zones per service, with mean total and distance."""
     raw = _raw(spark, tables_dir)
     zones, bound = _zones(raw)
     return gold.airport_trip_summary(_zone_trips(raw), zones, bound)
 
 
 def daily_borough_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold trips, revenue and tips per service, pickup date and pickup borough (trimmed, lower
+    case).
+    """
     raw = _raw(spark, tables_dir)
     zones, bound = _zones(raw)
     return gold.daily_borough_revenue(_zone_trips(raw), zones, bound)
@@ -239,10 +278,12 @@ def daily_borough_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legacy_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, tips and revenue per payment kind of the older layout (trimmed, upper case)."""
     return gold.legacy_payment_summary(silver.conform_yellow_legacy(_raw(spark, tables_dir).yellow_legacy()))
 
 
 def legacy_coordinate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily legacy trips whose meter recorded no position at pickup, dropoff or both."""
     raw = _raw(spark, tables_dir)
     coords = (
         Target("start_lon", "Start_Lon", "double"),
@@ -254,6 +295,7 @@ def legacy_coordinate_quality(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def legacy_vs_modern_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """January demand and mean fare day by day, older layout's year against the modern year."""
     raw = _raw(spark, tables_dir)
     return gold.legacy_vs_modern_yellow(
         silver.conform_yellow_legacy(raw.yellow_legacy()), silver.conform_yellow(raw.yellow())
@@ -264,12 +306,16 @@ def legacy_vs_modern_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count of every column of every table, with the table's row count."""
     raw = _raw(spark, tables_dir)
     names = ("green_tripdata", "yellow_tripdata", "yellow_tripdata_legacy", "taxi_zone_lookup")
     return quality.column_null_profile({n: raw.table(n) for n in names})
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip file's columns checked against the columns the conform mappings read (found name
+    and type, or NULL).
+    """
     raw = _raw(spark, tables_dir)
     green = quality.expected_columns(silver.GREEN)
     yellow = quality.expected_columns(silver.YELLOW)
@@ -279,6 +325,7 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each silver rule, plus dropped and kept rows, per service."""
     raw = _raw(spark, tables_dir)
     return quality.trip_rule_violations(
         [
@@ -289,27 +336,39 @@ def trip_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the raw trips the silver rule drops, mapped like silver rows, with the list of rules
+    each breaks.
+    """
     raw = _raw(spark, tables_dir)
     return quality.quarantine_trips([(raw.green(), silver.GREEN), (raw.yellow(), silver.YELLOW)])
 
 
 def duplicate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed rows occurring more than once (all 13 columns equal, NULL equal to NULL), with
+    copies.
+    """
     return quality.duplicate_trips(_trips(_raw(spark, tables_dir)))
 
 
 def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed trips with exact repeated rows collapsed to one (NULL equal to NULL)."""
     return quality.dedupe_trips(_trips(_raw(spark, tables_dir)))
 
 
 def out_of_month_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose wall-clock pickup lies outside the landing month, per claimed pickup month."""
     return quality.out_of_month_trips(_trips(_raw(spark, tables_dir)), LANDING_MONTH)
 
 
 def dropoff_before_pickup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose dropoff is earlier than their pickup, with the (negative) gap in seconds."""
     return quality.dropoff_before_pickup_trips(_trips(_raw(spark, tables_dir)))
 
 
 def total_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service: rows with a total, rows whose total differs by more than half a cent from the
+    sum of its charge parts (a NULL part counts as 0), and the summed difference.
+    """
     raw = _raw(spark, tables_dir)
     return quality.total_amount_mismatch(
         [
@@ -320,14 +379,19 @@ def total_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def implausible_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept trips breaking each plausibility limit, per service; every rule of every service
+    appears.
+    """
     return quality.implausible_trips(_trips(_raw(spark, tables_dir)))
 
 
 def zone_lookup_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problem rows of the hand-kept zone lookup, each with the list of its issues."""
     return quality.zone_lookup_issues(_raw(spark, tables_dir).zones())
 
 
 def unknown_zone_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone ids used by valid trips that the lookup does not know, per service and role."""
     raw = _raw(spark, tables_dir)
     return quality.unknown_zone_trips(_zone_trips(raw), raw.zones())
 
@@ -336,22 +400,30 @@ def unknown_zone_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of trip distance per service (values from the
+    data).
+    """
     return estimates.approx_distance_quantiles(_trips(_raw(spark, tables_dir)))
 
 
 def approx_fare_quantiles_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup zone: exact trips and approximate median and 95th percentile of the total."""
     return estimates.approx_fare_quantiles_by_zone(_zone_trips(_raw(spark, tables_dir)))
 
 
 def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct (pickup, dropoff) zone pairs used each day."""
     return estimates.approx_distinct_routes(_zone_trips(_raw(spark, tables_dir)))
 
 
 def heavy_hitter_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup zones holding at least 1% of all zone trips, with their trip counts."""
     return estimates.heavy_hitter_pickup_zones(_zone_trips(_raw(spark, tables_dir)))
 
 
 def stratified_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bernoulli sample of each service's trips; a fixed seed repeats the sample on the same input.
+    """
     return estimates.stratified_trip_sample(_trips(_raw(spark, tables_dir)))
 
 
@@ -359,34 +431,46 @@ def stratified_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of zones in the trip-flow graph (self-loops included), ranks adding up to 1."""
     return flows.zone_flow_pagerank(_zone_trips(_raw(spark, tables_dir)))
 
 
 def zone_flow_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of zones joined by regular traffic (at least 5 trips between two zones), labelled
+    by their smallest zone id.
+    """
     return flows.zone_flow_components(_zone_trips(_raw(spark, tables_dir)))
 
 
 def fare_distance_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordinary least-squares line `fare = intercept + slope * distance` per service."""
     return models.fare_distance_fit(_trips(_raw(spark, tables_dir)))
 
 
 def fare_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear model of the fare from distance, pickup hour and weekday, and both zones."""
     return models.fare_prediction_model(_zone_trips(_raw(spark, tables_dir)))
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear model of trip minutes from distance, pickup hour and weekday, and both zones."""
     return models.trip_duration_model(_zone_trips(_raw(spark, tables_dir)))
 
 
 def tip_prediction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic model of whether a card-paid trip is tipped, from time, zones, distance and fare."""
     return models.tip_prediction_classifier(_zone_trips(_raw(spark, tables_dir)))
 
 
 def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast hourly pickups per zone for the day after the landing month."""
     return models.zone_demand_forecast(_zone_trips(_raw(spark, tables_dir)), LANDING_MONTH)
 
 
 def pickup_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy pickup positions clustered into 20 hotspots (seeded k-means): centre and trips per
+    hotspot.
+    """
     raw = _raw(spark, tables_dir)
     coords = (Target("start_lon", "Start_Lon", "double"), Target("start_lat", "Start_Lat", "double"))
     return models.pickup_hotspot_clusters(conform(raw.yellow_legacy(), silver.YELLOW_LEGACY, coords))
