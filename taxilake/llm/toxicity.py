@@ -144,7 +144,9 @@ def fit_distance(texts: list[str], toxic: np.ndarray) -> CompressionDistance:
     if not min(counts):
         model.scores = (float(counts[0] > 0),)
         return model
-    gains, first = model.gains(pa.array(texts))
+    parts = [model.gains(pa.array(texts[i : i + 200])) for i in range(0, len(texts), 200)]
+    gains = np.concatenate([g for g, _ in parts])
+    first = np.cumsum([0, *(n for _, f in parts for n in np.diff(f))])
     best = (-1.0, 1.0)
     for threshold in np.arange(0.2, 0.9, 0.02):
         over = np.concatenate([[0], np.cumsum(gains >= threshold)])
@@ -152,7 +154,8 @@ def fit_distance(texts: list[str], toxic: np.ndarray) -> CompressionDistance:
         right = np.mean([((np.diff(over[first]) >= k) == toxic).mean() for k in (1, 2)])
         best = max(best, (right, float(threshold)))
     model.threshold = best[1]
-    hits, rate = model.hits(pa.array(texts)), toxic.mean()
+    over = np.concatenate([[0], np.cumsum(gains >= model.threshold)])
+    hits, rate = np.minimum(np.diff(over[first]), MOST_HITS), toxic.mean()
     scores = [(toxic[hits == k].sum() + rate) / ((hits == k).sum() + 1) for k in range(MOST_HITS + 1)]
     model.scores = tuple(float(s) for s in np.maximum.accumulate(scores))
     return model
