@@ -32,6 +32,7 @@ from taxilake.llm.arrays import LOWER, flat, gram_hashes, mix, ranges, slices, s
 from taxilake.llm.scratch import Scratch
 from taxilake.llm.streams import sorted_groups
 from taxilake.operators.graph import connected_components
+from taxilake.operators.joins import size_checked_join
 
 #: Highest chance that two linked sets share no key.
 MISS = 1e-12
@@ -287,7 +288,8 @@ def ngram_components(
     heavy = groups.groupBy("grp").agg(F.sum("size").alias("total")).where(F.col("total") > group_shingles)
     heavy = scratch.keep(heavy)
 
-    members = texts.join(groups.drop("size"), "doc_id")
+    # Few groups are sent to the documents; with many, both are shuffled once by id.
+    members = size_checked_join(texts, groups.drop("size"), "doc_id", how="inner", salts=1)
     light = members.join(F.broadcast(heavy), "grp", "left_anti")
     links = scratch.keep(
         light.repartition("grp").sortWithinPartitions("grp").mapInArrow(_link_groups(n, percent, "grp"), "a long, b long")
