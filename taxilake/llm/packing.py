@@ -10,15 +10,18 @@ shard is packed on its own, which costs at most a few unfilled sequences a shard
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +31,14 @@ from taxilake.llm.streams import sorted_groups
 
 #: Pieces that one task packs together.
 SHARD_PIECES = 20_000
-#: Words whose ids a worker remembers.
-REMEMBERED = 300_000
+#: Text bytes that are tokenised at once.
+SLICE = 4_000_000
 #: The id that ends a document.
 END = 0
 #: White space beyond ASCII; a text that holds any is tokenised as one run.
 _WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: How the vocabulary splits text before it merges bytes.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -49,19 +54,28 @@ class Capacity:
 
 
 class WordTokenizer:
-    """Byte-level BPE ids of whole texts; each distinct word is encoded once and remembered.
+    """Byte-level BPE ids of whole texts; each distinct word of a batch is encoded once.
 
-    The vocabulary's split pattern never joins text across a white space that follows another
-    character, so the ids of the runs between such places, end to end, are the text's ids.
+    The split pattern never joins text across a white space that follows another character,
+    so the ids of the runs between such places, end to end, are the text's ids. The vocabulary
+    is read from a ``tokenizers`` file and applied by ``tiktoken``, which gives the same ids
+    several times faster where merges are ranked by id; other files are refused.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, np.ndarray] = {}
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)
+        vocabulary, added = model["model"]["vocab"], {token["content"] for token in model["added_tokens"]}
+        merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["model"]["merges"]]
+        if model["pre_tokenizer"]["type"] != "ByteLevel" or model["pre_tokenizer"]["add_prefix_space"] or merged != sorted(merged):
+            raise ValueError(f"{path} is not a byte-level vocabulary with merges in the order of their ids")
+        # The file writes bytes that do not print as characters from 256 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks = {bytes(byte[c] for c in token): id_ for token, id_ in vocabulary.items() if token not in added}
+        self.encoding = tiktoken.Encoding("file", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.feed = ranks[b"\n"]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's begin."""
@@ -77,20 +91,28 @@ class WordTokenizer:
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
-        keys, where, back = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        keys = keys.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
+        _, where, back = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        first, last = starts[where], ends[where]
+        spaces = np.concatenate([[0], np.cumsum(space)])
+        lone = (spaces[last] - spaces[first]) == (data[first] == 32)
+        plain = lone & (last - first > 1) & ~wide[np.searchsorted(offsets, first, "right") - 1]
+        # Plain words are encoded as lines of one text; the ids between line feeds are theirs.
+        size = last[plain] - first[plain] + 1
+        lines = np.append(data, np.uint8(10))[ranges(first[plain], size)]
+        lines[np.cumsum(size) - 1] = 10
+        ids = self.encoding.encode_to_numpy(lines.tobytes().decode(), disallowed_special=())
+        feeds = np.flatnonzero(ids == self.feed)
         raw = data.tobytes()
-        words = [raw[a:b].decode() for a, b in zip(starts[where[new]].tolist(), ends[where[new]].tolist())]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[keys[i]] = np.array(found.ids, np.uint32)
-        ids = [self.known[key] for key in keys]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        others = [self.encoding.encode_ordinary(raw[a:b].decode()) for a, b in zip(first[~plain].tolist(), last[~plain].tolist())]
+        begins, sizes = np.empty(len(where), np.int64), np.empty(len(where), np.int64)
+        begins[plain] = np.concatenate([[0], feeds + 1])[:-1]
+        sizes[plain] = feeds - begins[plain]
+        sizes[~plain] = np.fromiter(map(len, others), np.int64, len(others))
+        begins[~plain] = len(ids) + np.cumsum(sizes[~plain]) - sizes[~plain]
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(others), np.uint32)])
         counts = sizes[back]
-        flat_ids = np.concatenate(ids)[ranges((np.cumsum(sizes) - sizes)[back], counts)]
-        return flat_ids, np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
+        bounds = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
+        return ids[ranges(begins[back], counts)], bounds
 
 
 @cache
@@ -102,7 +124,7 @@ def _cut(path: str, size: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 flat_ids, bounds = tokenizer.encode(part.column("text"))
                 rows = []
                 for doc, a, b in zip(part.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
