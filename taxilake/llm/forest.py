@@ -105,33 +105,36 @@ def _compare(forest: Forest, cosine: float):
             ((_, points),) = by_length(rows.column("embedding"))
             points, leaf = _unit(points), rows.column("leaf")[0].as_py()
             ids, copies, block = (rows.column(c).to_numpy() for c in ("vec_id", "copies", "block"))
+            # Which vectors share which leaf that comes before this one.
             row, met = forest.leaves(points)
-            order = np.lexsort((met, row))
-            counts = np.bincount(row, minlength=len(points))
-            table = np.full((len(points), counts.max()), -1, np.int64)
-            table[row[order], np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)] = met[order]
-            links, low = np.zeros(len(points), np.int64), np.arange(len(points))
-            left = np.flatnonzero(block == block.min())
-            right = np.flatnonzero(block == block.max())
+            row, met = row[met < leaf], met[met < leaf]
+            names, met = np.unique(met, return_inverse=True)
+            before = np.zeros((len(points), len(names)), np.float32)
+            before[row, met] = 1
+            before = before[:, before.sum(axis=0) > 1]
+            left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+            linked = np.empty((len(left), len(right)), bool)
             for at in range(0, len(left), 256):
                 part = left[at : at + 256]
-                a, b = np.nonzero(points[part] @ points[right].T >= cosine)
-                a, b = part[a], right[b]
-                new = a < b if block.min() == block.max() else np.ones(len(a), bool)
-                a, b = a[new], b[new]
-                for k in range(0, len(a), 100_000):
-                    x, y = a[k : k + 100_000], b[k : k + 100_000]
-                    first = np.full(len(x), np.iinfo(np.int64).max)
-                    for column in table[x].T:
-                        shared = ((table[y] == column[:, None]) & (column >= 0)[:, None]).any(axis=1)
-                        first = np.where(shared, np.minimum(first, column), first)
-                    x, y = x[first == leaf], y[first == leaf]
-                    links += np.bincount(x, copies[y], len(points)).astype(np.int64)
-                    links += np.bincount(y, copies[x], len(points)).astype(np.int64)
-                    np.minimum.at(low, np.maximum(x, y), np.minimum(x, y))
+                linked[at : at + 256] = points[part] @ points[right].T >= cosine
+                linked[at : at + 256] &= before[part] @ before[right].T == 0
+            if block.min() == block.max():
+                linked &= left[:, None] != right
+                links = linked @ copies
+            else:
+                links = np.zeros(len(points), np.int64)
+                links[left], links[right] = linked @ copies[right], copies[left] @ linked
+            # The smallest label among linked vectors spreads until nothing changes.
+            x, y = linked.any(axis=1), linked.any(axis=0)
+            linked, left, right = linked[np.ix_(x, y)], left[x], right[y]
+            low, last = np.arange(len(points)), None
+            while linked.size and (last is None or (low != last).any()):
+                last = low.copy()
+                low[right] = np.minimum(low[right], np.where(linked, low[left][:, None], len(points)).min(axis=0))
+                low[left] = np.minimum(low[left], np.where(linked, low[right], len(points)).min(axis=1))
             kept = links > 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[kept]), pa.array(links[kept]), pa.array(ids[low[kept]])], ["vec_id", "links", "tied"]
+                [pa.array(ids[kept]), pa.array(links[kept].astype(np.int64)), pa.array(ids[low[kept]])], ["vec_id", "links", "tied"]
             )
 
     return run
