@@ -105,25 +105,26 @@ def _compare(forest: Forest, cosine: float):
             ((_, points),) = by_length(rows.column("embedding"))
             points, leaf = _unit(points), rows.column("leaf")[0].as_py()
             ids, copies, block = (rows.column(c).to_numpy() for c in ("vec_id", "copies", "block"))
-            # Which vectors share which leaf that comes before this one.
-            row, met = forest.leaves(points)
-            row, met = row[met < leaf], met[met < leaf]
-            names, met = np.unique(met, return_inverse=True)
-            before = np.zeros((len(points), len(names)), np.float32)
-            before[row, met] = 1
-            before = before[:, before.sum(axis=0) > 1]
             left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
             linked = np.empty((len(left), len(right)), bool)
             for at in range(0, len(left), 256):
-                part = left[at : at + 256]
-                linked[at : at + 256] = points[part] @ points[right].T >= cosine
-                linked[at : at + 256] &= before[part] @ before[right].T == 0
+                linked[at : at + 256] = points[left[at : at + 256]] @ points[right].T >= cosine
             if block.min() == block.max():
-                linked &= left[:, None] != right
-                links = linked @ copies
-            else:
-                links = np.zeros(len(points), np.int64)
-                links[left], links[right] = linked @ copies[right], copies[left] @ linked
+                np.fill_diagonal(linked, False)
+            x, y = linked.any(axis=1), linked.any(axis=0)
+            linked, left, right = linked[np.ix_(x, y)], left[x], right[y]
+            # Pairs that also share a leaf before this one have been counted there.
+            ends = np.union1d(left, right)
+            row, met = forest.leaves(points[ends])
+            row, met = row[met < leaf], met[met < leaf]
+            names, met = np.unique(met, return_inverse=True)
+            before = np.zeros((len(points), len(names)), np.float32)
+            before[ends[row], met] = 1
+            for at in range(0, len(left), 256):
+                linked[at : at + 256] &= before[left[at : at + 256]] @ before[right].T == 0
+            links = np.zeros(len(points), np.int64)
+            links[left] = linked @ copies[right]
+            links[right] = copies[left] @ linked
             # The smallest label among linked vectors spreads until nothing changes.
             x, y = linked.any(axis=1), linked.any(axis=0)
             linked, left, right = linked[np.ix_(x, y)], left[x], right[y]
