@@ -75,3 +75,13 @@ def minutes_between(start: Column, end: Column) -> Column:
 def hours_between(start: Column, end: Column) -> Column:
     """``end - start`` in hours, with fractions."""
     return seconds_between(start, end) / F.lit(3600.0)
+
+
+def strip(col: Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.btrim(col, F.lit(" \t\n\r\f\v"))
+
+
+def row_draw(df: DataFrame, seed: int) -> Column:
+    """A number from 0 up to 1 for each row, from the seed and the row's values alone."""
+    return F.xxhash64(F.lit(seed), *df.columns).bitwiseAND(2**53 - 1) / float(2**53)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.functions.columns import derive_date
-from taxilake.functions.rules import is_valid_trip
+from taxilake.functions.rules import at_least, is_valid_trip
 
 # A column's source: a raw column name (matched ignoring case), None for a typed NULL,
 # or a function building the value from the raw DataFrame.
@@ -65,8 +65,8 @@ def filter_not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def filter_non_negative(df: DataFrame, column: str) -> DataFrame:
-    """Keep rows whose value is at least 0; zero stays and NULL goes."""
-    return df.where(F.col(column) >= 0)
+    """Keep rows whose value is at least 0; zero and NaN stay and NULL goes."""
+    return df.where(at_least(F.col(column), 0))
 
 
 def union_by_name(left: DataFrame, right: DataFrame) -> DataFrame:

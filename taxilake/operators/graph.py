@@ -21,7 +21,7 @@ from taxilake.operators.joins import MAX_BROADCAST_ROWS
 ROWS_PER_FILE = 1_000_000
 
 
-class _Stash:
+class Stash:
     """Writes iteration state as Parquet under the session's checkpoint folder and reads it back.
 
     This cuts lineage like ``checkpoint()``, and the re-read DataFrame's size estimate comes
@@ -69,8 +69,8 @@ def pagerank(
     factor per step instead of squaring. The rank held by dangling nodes and the change since
     the previous step come back to the driver as two numbers per step.
     """
-    stash = _Stash(edges.sparkSession)
-    w = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
+    stash = Stash(edges.sparkSession)
+    w = stash(edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight")))
     out = w.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     trans = stash(w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
     nodes = stash(
@@ -111,6 +111,8 @@ def pagerank(
         dangling_mass = stats["dangling_mass"]
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} steps")
     return ranks.select("id", "rank")
 
 
@@ -125,7 +127,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200
     the worst case (not the diameter), and ends with one star per component rooted at its
     smallest id. Nodes without links are their own component. Returns ``(id, component)``.
     """
-    stash = _Stash(nodes.sparkSession)
+    stash = Stash(nodes.sparkSession)
 
     def canonical(df: DataFrame, a: str, b: str) -> DataFrame:
         return (
@@ -152,6 +154,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200
         edges, size = nxt, nxt_size
         if unchanged:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iter} rounds")
     # At the fixed point every edge joins a component's root (u) to one of its members (v).
     roots = edges.groupBy(F.col("v").alias("id")).agg(F.min("u").alias("component"))
     return (

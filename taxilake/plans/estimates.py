@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilake.functions.columns import row_draw
+
 # Accuracy of percentile_approx: relative rank error is about 1/accuracy (0.1% here).
 QUANTILE_ACCURACY = 1000
 # Relative standard deviation of the distinct-count sketch.
@@ -78,12 +80,16 @@ def stratified_trip_sample(
     seed: int = 17,
     fractions: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """Bernoulli sample of each service's trips; a fixed seed repeats the sample on the same input.
+    """Sample of each service's trips; a fixed seed repeats the sample on the same rows.
 
-    Every row is kept independently with probability ``fraction`` (or ``fractions[service]``
-    when per-service rates are given), so each service is sampled at its own rate and
-    copies of a repeated row are drawn independently. No shuffle is involved.
+    A row is kept with probability ``fraction`` (or ``fractions[service]`` when per-service
+    rates are given; services left out are dropped). The choice is a hash of the seed and the
+    row's values, so it does not depend on how files are split, and copies of a repeated row
+    are kept or dropped together. No shuffle is involved.
     """
+    rate = F.lit(fraction)
     if fractions is not None:
-        return trips.sampleBy("service_type", dict(fractions), seed)
-    return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+        rate = F.lit(0.0)
+        for service, share in fractions.items():
+            rate = F.when(F.col("service_type") == service, share).otherwise(rate)
+    return trips.where(row_draw(trips, seed) < rate)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.operators.graph import connected_components, pagerank
+from taxilake.operators.graph import Stash, connected_components, pagerank
 
 
 def zone_edges(zone_trips: DataFrame) -> DataFrame:
@@ -30,12 +30,13 @@ def zone_flow_components(zone_trips: DataFrame, min_trips: int = 5) -> DataFrame
     number at least ``min_trips``. Every zone seen in a trip is a node; its component id is
     the smallest zone id reachable from it (a zone without links is its own component).
     """
-    edges = zone_edges(zone_trips).where(F.col("src") != F.col("dst"))
+    # Trips are read once; links and nodes both come from the stored edges.
+    all_edges = Stash(zone_trips.sparkSession)(zone_edges(zone_trips))
+    edges = all_edges.where(F.col("src") != F.col("dst"))
     undirected = edges.select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight"
     ).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
     links = undirected.where(F.col("weight") >= min_trips).select("a", "b")
-    all_edges = zone_edges(zone_trips)
     nodes = all_edges.select(F.col("src").alias("id")).union(all_edges.select(F.col("dst").alias("id"))).distinct()
     comps = connected_components(nodes, links)
     return comps.select(F.col("id").cast("int").alias("location_id"), F.col("component").cast("int").alias("component_id"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilake.functions.columns import hours_between, minutes_between
+from taxilake.functions.columns import hours_between, minutes_between, strip
 from taxilake.functions.rules import above
 from taxilake.operators.joins import size_checked_join
 
@@ -304,7 +304,7 @@ def store_and_forward_share(valid_with_flag: DataFrame) -> DataFrame:
 
     The flag is read with surrounding white space removed and case ignored.
     """
-    flag = F.upper(F.trim(F.col("store_and_fwd_flag")))
+    flag = F.upper(strip(F.col("store_and_fwd_flag")))
     return valid_with_flag.groupBy("service_type", "trip_date").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count(F.when(flag == "Y", True)).alias("held_trips"),
@@ -328,7 +328,7 @@ def airport_trip_summary(zone_trips: DataFrame, zones: DataFrame, zone_rows: int
     A zone is an airport when its service_zone, trimmed and ignoring case, is ``airports``.
     A trip from an airport counts as ``from_airport`` even when it also ends at one.
     """
-    airports = zones.where(F.lower(F.trim("service_zone")) == "airports").select("location_id")
+    airports = zones.where(F.lower(strip(F.col("service_zone"))) == "airports").select("location_id")
     pu = airports.select(F.col("location_id").alias("pickup_location_id"), F.lit(True).alias("pu_airport"))
     do = airports.select(F.col("location_id").alias("dropoff_location_id"), F.lit(True).alias("do_airport"))
     flagged = size_checked_join(zone_trips, pu, "pickup_location_id", "left", dim_rows=zone_rows)
@@ -347,7 +347,7 @@ def airport_trip_summary(zone_trips: DataFrame, zones: DataFrame, zone_rows: int
 
 
 def _norm_borough(col: F.Column) -> F.Column:
-    return F.lower(F.trim(col))
+    return F.lower(strip(col))
 
 
 def _zone_names(zones: DataFrame, prefix: str) -> DataFrame:
@@ -472,7 +472,7 @@ def daily_borough_revenue(zone_trips: DataFrame, zones: DataFrame, zone_rows: in
 def legacy_payment_summary(legacy_trips: DataFrame) -> DataFrame:
     """Trips, tips and revenue per payment kind of the older layout (trimmed, upper case)."""
     return (
-        legacy_trips.groupBy(F.upper(F.trim("payment_type")).alias("payment_kind"))
+        legacy_trips.groupBy(F.upper(strip(F.col("payment_type"))).alias("payment_kind"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.sum("tip_amount").alias("tip_sum"),
@@ -541,7 +541,7 @@ def hourly_counts(trips: DataFrame, month: str) -> DataFrame:
     start, end = month_range(month)
     in_month = trips.where((F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end))
     counts = in_month.groupBy(
-        "service_type", F.date_trunc("hour", "pickup_ts").cast("timestamp_ntz").alias("hour_start")
+        "service_type", (F.to_date("pickup_ts").cast("timestamp_ntz") + F.make_interval(hours=F.hour("pickup_ts"))).alias("hour_start")
     ).agg(F.count(F.lit(1)).alias("trips"))
     hours = (
         trips.sparkSession.range(1)

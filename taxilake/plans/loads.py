@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from taxilake.operators.conform import union_by_name
 from taxilake.plans import gold, quality, silver
-from taxilake.sources.catalog import Layout, ensure_schemas, overwrite_table, scan_table
+from taxilake.sources.catalog import Layout, ensure_schemas, overwrite_table, recover_table, scan_table
 from taxilake.sources.files import scan_csv, scan_trip_month
 
 _MONTH = re.compile(r"^\d{4}-\d{2}$")
@@ -58,19 +58,20 @@ def append_trip_month(spark: SparkSession, layout: Layout, month: str, table: st
         raise ValueError(f"month must be YYYY-MM, got {month!r}")
     ensure_schemas(spark, layout, ("silver",))
     name = layout.silver_table(table)
+    recover_table(spark, name)
     rows = month_slice(spark, layout, month)
     if not _table_exists(spark, name):
         overwrite_table(spark, rows, name, partition_by=("source_month",))
     else:
-        view = f"trip_month_{uuid.uuid4().hex}"
-        rows.drop("source_month").createOrReplaceTempView(view)
-        try:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE IDENTIFIER(:t) PARTITION (source_month = :m) SELECT * FROM {view}",
-                args={"t": name, "m": month},
-            )
-        finally:
-            spark.catalog.dropTempView(view)
+        # An overwrite clears the slice before it writes, so the new rows are stored first: a
+        # file that cannot be read fails here and leaves the old slice as it was.
+        stored = f"{name}__staging_{uuid.uuid4().hex[:12]}"
+        rows.drop("source_month").write.saveAsTable(stored)
+        spark.sql(
+            "INSERT OVERWRITE TABLE IDENTIFIER(:t) PARTITION (source_month = :m) SELECT * FROM IDENTIFIER(:s)",
+            args={"t": name, "m": month, "s": stored},
+        )
+        spark.sql("DROP TABLE IDENTIFIER(:s)", args={"s": stored})
     return scan_table(spark, name).select(*silver.TRIP_COLUMNS, "source_month")
 
 
@@ -95,6 +96,7 @@ def upsert_zone_dimension(spark: SparkSession, layout: Layout, lookup_path: str,
     """
     ensure_schemas(spark, layout, ("silver",))
     name = layout.silver_table(table)
+    recover_table(spark, name)
     current = scan_table(spark, name) if _table_exists(spark, name) else None
     overwrite_table(spark, merge_zone_dimension(current, scan_csv(spark, lookup_path)), name)
     return scan_table(spark, name)

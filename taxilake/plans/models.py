@@ -6,13 +6,13 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.functions.columns import minutes_between
+from taxilake.functions.columns import minutes_between, row_draw
 from taxilake.functions.rules import above
 from taxilake.plans.silver import TRIP_COLUMNS
 
@@ -47,22 +47,34 @@ def fare_distance_fit(trips: DataFrame, max_distance: float = 100.0) -> DataFram
 
 HELD_OUT = 0.2
 SEED = 7
-# Zone ids are small non-negative integers (ids outside the lookup, such as 999, included).
-MAX_ZONE_ID = 1023
+# Longer distances are meter faults; they count as this many miles.
+MAX_MILES = 100.0
+# What the models read of a trip.
+INPUTS = ("miles", "pickup_hour", "pickup_weekday", "pu_id", "do_id")
 
 
 def _time_and_zone_features(trips: DataFrame) -> DataFrame:
-    """Pickup hour and weekday, and zone ids clipped into the encoder's range."""
+    """Distance within bounds, pickup hour and weekday, and zone ids as text for the indexer."""
     return trips.withColumns(
         {
+            "miles": F.least(F.greatest(F.col("trip_distance"), F.lit(0.0)), F.lit(MAX_MILES)),
             "pickup_hour": F.hour("pickup_ts").cast("double"),
             "pickup_weekday": F.weekday("pickup_ts").cast("double"),
-            "pu_zone": F.least(F.greatest(F.col("pickup_location_id"), F.lit(0)), F.lit(MAX_ZONE_ID)).cast("double"),
-            "do_zone": F.least(F.greatest(F.col("dropoff_location_id"), F.lit(0)), F.lit(MAX_ZONE_ID)).cast("double"),
+            "pu_id": F.col("pickup_location_id").cast("string"),
+            "do_id": F.col("dropoff_location_id").cast("string"),
         }
     )
 
 
+def _zone_indexer(known: DataFrame) -> StringIndexerModel:
+    """Numbers the ids of ``known`` (``location_id``); all other ids share one more number."""
+    ids = known.select(*[F.col("location_id").cast("string").alias(c) for c in ("pu_id", "do_id")])
+    indexer = StringIndexer(
+        inputCols=["pu_id", "do_id"], outputCols=["pu_zone", "do_zone"], handleInvalid="keep", stringOrderType="alphabetAsc"
+    )
+    return indexer.fit(ids)
+
+
 def _encoder() -> OneHotEncoder:
     return OneHotEncoder(
         inputCols=["pickup_hour", "pickup_weekday", "pu_zone", "do_zone"],
@@ -84,70 +96,71 @@ def _fit(pipeline: Pipeline, train: DataFrame):
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Seeded train / held-out split.
 
-    A seeded ``rand`` flag is the same every time a scan partition is recomputed, so both
-    sides stay disjoint without ``randomSplit``'s sort of every partition.
+    The side is a hash of the row's values, so it is the same under any file split and a
+    repeated row never stands on both sides.
     """
-    flagged = rows.withColumn("_u", F.rand(SEED))
-    return flagged.where(F.col("_u") >= HELD_OUT).drop("_u"), flagged.where(F.col("_u") < HELD_OUT).drop("_u")
+    drawn = row_draw(rows, SEED)
+    return rows.where(drawn >= HELD_OUT), rows.where(drawn < HELD_OUT)
+
+
+def _number(*names: str) -> Column:
+    """True where every named column holds a number that a model can use."""
+    ok = F.lit(True)
+    for name in names:
+        ok = ok & F.col(name).isNotNull() & ~F.isnan(name) & (F.abs(name) < float("inf"))
+    return ok
+
 
+def _located() -> Column:
+    return F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull() & F.col("pickup_ts").isNotNull()
 
-def fare_prediction_model(zone_trips: DataFrame) -> DataFrame:
+
+def fare_prediction_model(zone_trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Linear model of the fare from distance, pickup hour and weekday, and both zones.
 
-    Trained on trips with a positive fare, known zones and ``0 < distance <= 100``; returns
-    the held-out trips with ``predicted_fare``.
+    ``zones`` is the zone dimension; trips from zones outside it share one effect. Trained on
+    trips with a positive fare and ``0 < distance <= 100``; returns every held-out trip that
+    has a distance, a pickup time and both zones, with ``predicted_fare``.
     """
-    rows = _time_and_zone_features(
-        zone_trips.where(
-            (F.col("fare_amount") > 0)
-            & ~F.isnan("fare_amount")
-            & (F.col("trip_distance") > 0)
-            & (F.col("trip_distance") <= 100)
-            & F.col("pickup_location_id").isNotNull()
-            & F.col("dropoff_location_id").isNotNull()
-        )
-    )
+    rows = _time_and_zone_features(zone_trips.where(_located() & _number("trip_distance")))
     train, held_out = _split(rows)
+    train = train.where(_number("fare_amount") & (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= MAX_MILES))
     pipeline = Pipeline(
         stages=[
+            _zone_indexer(zones),
             _encoder(),
-            VectorAssembler(inputCols=["trip_distance", "hour_vec", "weekday_vec", "pu_vec", "do_vec"], outputCol="features"),
+            VectorAssembler(inputCols=["miles", "hour_vec", "weekday_vec", "pu_vec", "do_vec"], outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="fare_amount", predictionCol="predicted_fare", regParam=0.01),
         ]
     )
-    model = _fit(pipeline, train)
+    model = _fit(pipeline, train.select("fare_amount", *INPUTS))
     return model.transform(held_out).select(*TRIP_COLUMNS, "predicted_fare")
 
 
-def trip_duration_model(zone_trips: DataFrame) -> DataFrame:
+def trip_duration_model(zone_trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Linear model of trip minutes from distance, pickup hour and weekday, and both zones.
 
     Trained on trips lasting more than 0 and at most 180 minutes with ``0 < distance <= 100``;
-    returns the held-out trips with ``minutes`` and ``predicted_minutes``.
+    returns every held-out trip that has a distance, a pickup time and both zones, however
+    long it took, with ``minutes`` and ``predicted_minutes``.
     """
-    rows = _time_and_zone_features(
-        zone_trips.withColumn("minutes", minutes_between(F.col("pickup_ts"), F.col("dropoff_ts"))).where(
-            (F.col("minutes") > 0)
-            & (F.col("minutes") <= 180)
-            & (F.col("trip_distance") > 0)
-            & (F.col("trip_distance") <= 100)
-            & F.col("pickup_location_id").isNotNull()
-            & F.col("dropoff_location_id").isNotNull()
-        )
-    )
+    timed = zone_trips.withColumn("minutes", minutes_between(F.col("pickup_ts"), F.col("dropoff_ts")))
+    rows = _time_and_zone_features(timed.where(_located() & _number("trip_distance")))
     train, held_out = _split(rows)
+    train = train.where((F.col("minutes") > 0) & (F.col("minutes") <= 180) & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= MAX_MILES))
     pipeline = Pipeline(
         stages=[
+            _zone_indexer(zones),
             _encoder(),
-            VectorAssembler(inputCols=["trip_distance", "hour_vec", "weekday_vec", "pu_vec", "do_vec"], outputCol="features"),
+            VectorAssembler(inputCols=["miles", "hour_vec", "weekday_vec", "pu_vec", "do_vec"], outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="minutes", predictionCol="predicted_minutes", regParam=0.01),
         ]
     )
-    model = _fit(pipeline, train)
+    model = _fit(pipeline, train.select("minutes", *INPUTS))
     return model.transform(held_out).select(*TRIP_COLUMNS, "minutes", "predicted_minutes")
 
 
-def tip_prediction_classifier(zone_trips: DataFrame) -> DataFrame:
+def tip_prediction_classifier(zone_trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Logistic model of whether a card-paid trip is tipped, from time, zones, distance and fare.
 
     Card payments are payment type 1 (green writes it as '1.0'). Trained on trips with a
@@ -157,26 +170,21 @@ def tip_prediction_classifier(zone_trips: DataFrame) -> DataFrame:
     card = F.col("payment_type").isin("1", "1.0")
     rows = _time_and_zone_features(
         zone_trips.where(
-            card
-            & (F.col("fare_amount") > 0)
-            & ~F.isnan("fare_amount")
-            & F.col("tip_amount").isNotNull()
-            & ~F.isnan("tip_amount")
-            & F.col("pickup_location_id").isNotNull()
-            & F.col("dropoff_location_id").isNotNull()
+            card & _located() & (F.col("fare_amount") > 0) & _number("fare_amount", "tip_amount", "trip_distance")
         ).withColumn("tipped", (F.col("tip_amount") > 0).cast("double"))
     )
     train, held_out = _split(rows)
     pipeline = Pipeline(
         stages=[
+            _zone_indexer(zones),
             _encoder(),
             VectorAssembler(
-                inputCols=["trip_distance", "fare_amount", "hour_vec", "weekday_vec", "pu_vec", "do_vec"], outputCol="features"
+                inputCols=["miles", "fare_amount", "hour_vec", "weekday_vec", "pu_vec", "do_vec"], outputCol="features"
             ),
             LogisticRegression(featuresCol="features", labelCol="tipped", predictionCol="predicted_tipped", regParam=0.01),
         ]
     )
-    model = _fit(pipeline, train)
+    model = _fit(pipeline, train.select("tipped", "fare_amount", *INPUTS))
     scored = model.transform(held_out)
     return scored.select(
         *TRIP_COLUMNS,

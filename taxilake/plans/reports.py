@@ -449,17 +449,20 @@ def fare_distance_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fare_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear model of the fare from distance, pickup hour and weekday, and both zones."""
-    return models.fare_prediction_model(_zone_trips(_raw(spark, tables_dir)))
+    raw = _raw(spark, tables_dir)
+    return models.fare_prediction_model(_zone_trips(raw), silver.zone_attributes(raw.zones()))
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear model of trip minutes from distance, pickup hour and weekday, and both zones."""
-    return models.trip_duration_model(_zone_trips(_raw(spark, tables_dir)))
+    raw = _raw(spark, tables_dir)
+    return models.trip_duration_model(_zone_trips(raw), silver.zone_attributes(raw.zones()))
 
 
 def tip_prediction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic model of whether a card-paid trip is tipped, from time, zones, distance and fare."""
-    return models.tip_prediction_classifier(_zone_trips(_raw(spark, tables_dir)))
+    raw = _raw(spark, tables_dir)
+    return models.tip_prediction_classifier(_zone_trips(raw), silver.zone_attributes(raw.zones()))
 
 
 def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

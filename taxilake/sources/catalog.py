@@ -66,6 +66,35 @@ def _split(name: str) -> tuple[str, str, str]:
     return parts[0], parts[1], parts[2]
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a table to another name in its schema, with its partitions if it has any."""
+    _, schema, table = _split(target)
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(source))
+    spark.sql("ALTER TABLE IDENTIFIER(:s) RENAME TO IDENTIFIER(:t)", args={"s": source, "t": f"{schema}.{table}"})
+    if partitioned:
+        # The rename moves the folders; re-register the partitions at their new locations.
+        spark.sql("ALTER TABLE IDENTIFIER(:t) RECOVER PARTITIONS", args={"t": target})
+
+
+def recover_table(spark: SparkSession, name: str) -> None:
+    """Undo what a replacement of ``name`` left behind when it was stopped.
+
+    If it stopped between taking the old table away and putting the new one in place, the
+    old table comes back. Staging tables of stopped replacements are dropped, so a table must
+    have one writer at a time. Call this before reading a table that is about to be replaced.
+    """
+    catalog, schema, table = _split(name)
+    previous = f"{name}__previous"
+    if spark.catalog.tableExists(previous):
+        if spark.catalog.tableExists(name):
+            spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": previous})
+        else:
+            _rename(spark, previous, name)
+    for row in spark.sql("SHOW TABLES IN IDENTIFIER(:s)", args={"s": f"{catalog}.{schema}"}).collect():
+        if row["tableName"].startswith(f"{table}__staging_".lower()):
+            spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": f"{catalog}.{schema}.{row['tableName']}"})
+
+
 def overwrite_table(
     spark: SparkSession,
     df: DataFrame,
@@ -74,22 +103,20 @@ def overwrite_table(
 ) -> None:
     """Create or fully replace an unpartitioned (or ``partition_by``) managed table.
 
-    The rows are first written to a staging table with a name unique to this call; only
-    when that write has succeeded is the old table dropped and the staging table renamed.
-    A failed write therefore leaves the previous table readable, and a plan that reads the
-    target itself can be written back to it. Rerunning gives the same table.
+    The rows are first written to a staging table with a name unique to this call. Only when
+    that write has succeeded is the old table set aside, the staging table renamed and the old
+    one dropped. A failed write leaves the previous table readable, a plan that reads the
+    target itself can be written back to it, and a stop at any point is made good by the next
+    call (see :func:`recover_table`). Rerunning gives the same table.
     """
+    recover_table(spark, name)
     catalog, schema, table = _split(name)
     staging = f"{catalog}.{schema}.{table}__staging_{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(staging)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
-    spark.sql(
-        "ALTER TABLE IDENTIFIER(:s) RENAME TO IDENTIFIER(:t)",
-        args={"s": staging, "t": f"{schema}.{table}"},
-    )
-    if partition_by:
-        # The rename moves the folders; re-register the partitions at their new locations.
-        spark.sql("ALTER TABLE IDENTIFIER(:t) RECOVER PARTITIONS", args={"t": name})
+    if spark.catalog.tableExists(name):
+        _rename(spark, name, f"{name}__previous")
+    _rename(spark, staging, name)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": f"{name}__previous"})

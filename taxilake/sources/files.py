@@ -19,9 +19,10 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header row. No type inference: every column is a string.
 
     Surrounding white space is kept (Spark's reader default), empty fields become NULL and
-    texts such as ``N/A`` stay text.
+    texts such as ``N/A`` stay text. Quoted fields may hold doubled quotes, commas and line breaks.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    return reader.option("escape", '"').option("multiLine", True).csv(path)
 
 
 def trip_file_name(service: str, month: str) -> str:

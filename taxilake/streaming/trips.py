@@ -26,7 +26,7 @@ FEED_SPECS = {"green": silver.GREEN, "yellow": silver.YELLOW}
 # Files may land long after newer ones (a month re-sent, an archive copied in with its old
 # modification time). Spark's file source skips files older than the newest seen by more
 # than ``maxFileAge`` (7 days by default), so the limit is raised to keep every file.
-MAX_FILE_AGE = "3650d"
+MAX_FILE_AGE = "365000d"
 
 
 def run(writer: DataStreamWriter) -> None:
@@ -148,7 +148,12 @@ def dedupe_trips(spark: SparkSession, sources: dict[str, tuple[str, StructType]]
         )
 
     run(seen.writeStream.outputMode("update").foreachBatch(write_new).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(target).select(*silver.TRIP_COLUMNS)
+    return _stored(spark, target, StructType(seen.select(*silver.TRIP_COLUMNS).schema.fields).add("batch_id", "long")).drop("batch_id")
+
+
+def _stored(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
+    """Read a target by its declared schema, so that one without rows yet reads as empty."""
+    return spark.read.schema(schema).parquet(target)
 
 
 def _replace_partitions(target: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
@@ -206,7 +211,8 @@ def hourly_pickups(spark: SparkSession, sources: dict[str, tuple[str, StructType
         _replace_partitions(target, ["service_type", "pickup_date"])(windows, batch_id)
 
     run(daily.writeStream.outputMode("update").foreachBatch(write_days).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(target).select("service_type", "window_start", "trips", "revenue")
+    columns = "window_start timestamp_ntz, trips bigint, revenue double, service_type string, pickup_date date"
+    return _stored(spark, target, columns).select("service_type", "window_start", "trips", "revenue")
 
 
 def daily_revenue_upsert(spark: SparkSession, sources: dict[str, tuple[str, StructType]], target: str, checkpoint: str) -> DataFrame:
@@ -222,7 +228,7 @@ def daily_revenue_upsert(spark: SparkSession, sources: dict[str, tuple[str, Stru
         .foreachBatch(_replace_partitions(target, ["service_type", "trip_date"]))
         .option("checkpointLocation", checkpoint)
     )
-    return spark.read.parquet(target).select(
+    return _stored(spark, target, agg.schema).select(
         "service_type", "trip_date", "trips", "passengers", "distance_sum", "fare_sum", "tip_sum", "total_sum"
     )
 
