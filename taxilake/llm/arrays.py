@@ -1,6 +1,6 @@
 """Whole columns of text as numpy arrays: word bounds, word hashes and n-gram hashes.
 
-The functions work on slices of an Arrow batch that hold a few MB of text, so the memory of
+The functions work on slices of an Arrow batch that hold about half a MB of text, so the memory of
 a task does not depend on how long its documents are (beyond the longest single one).
 """
 
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MUL = np.uint64(0xD6E8FEB86659FD93)
 _BYTES = np.random.default_rng(20240131).integers(1, 2**63, 256, dtype=np.uint64)

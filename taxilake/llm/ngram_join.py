@@ -141,8 +141,9 @@ class SetIndex:
 
     def __init__(self, grams: np.ndarray, bounds: np.ndarray, percent: int):
         self.sizes, self.percent, self.bounds = np.diff(bounds), percent, bounds
-        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        owner = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         _, token, count = np.unique(grams, return_inverse=True, return_counts=True)
+        token = token.astype(np.int32)
         # Rare shingles come first within each set, so lookups meet short lists.
         order = np.lexsort((token, count[token], owner))
         self.tokens = token[order]
@@ -152,7 +153,7 @@ class SetIndex:
         listed = np.lexsort((owner, late, self.tokens))
         self.holders = owner[listed]
         # List of token t: from at[2t] the sets that hold it early, from at[2t + 1] the others.
-        self.at = np.searchsorted((self.tokens * 2 + late)[listed], np.arange(2 * len(count) + 1))
+        self.at = np.searchsorted((self.tokens * np.int32(2) + late)[listed], np.arange(2 * len(count) + 1))
 
     def _holders(self, parts: np.ndarray, span: int) -> np.ndarray:
         starts = self.at[parts]
@@ -320,7 +321,14 @@ def ngram_components(
 
 
 def keep_first(documents: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents whose id is their component's smallest (or null); repeated rows stay one row."""
-    kept = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = documents.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id"]).unionByName(documents.where(F.col("doc_id").isNull()))
+    """The documents whose id is their component's smallest (or null); repeated ids stay one row."""
+    ids = components.where("doc_id is not null").groupBy("doc_id")
+    ids = ids.agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
+    # Only ids that lose rows are looked up; the texts of all others stay where they are.
+    losing = ids.where("doc_id != first or rows > 1").select("doc_id", (F.col("doc_id") == F.col("first")).alias("_repeated"))
+    losing = Scratch(documents.sparkSession, "ngram-join").keep(losing)
+    marked = size_checked_join(documents, losing, "doc_id", salts=1)
+    kept = marked.where("_repeated is null")
+    if not losing.where("_repeated").isEmpty():
+        kept = kept.union(marked.where("_repeated").dropDuplicates(["doc_id"]))
+    return kept.select(documents.columns)

@@ -32,7 +32,7 @@ from taxilake.llm.streams import sorted_groups
 #: Pieces that one task packs together.
 SHARD_PIECES = 20_000
 #: Text bytes that are tokenised at once.
-SLICE = 4_000_000
+SLICE = 2_000_000
 #: The id that ends a document.
 END = 0
 #: White space beyond ASCII; a text that holds any is tokenised as one run.
