@@ -14,7 +14,7 @@ Two steps find the links between documents without comparing all pairs:
    a group of thousands of near copies needs a few lookups, not all pairs.
 
 Exact copies are reduced to one row before either step. Groups above ``GROUP_SHINGLES`` are
-split into blocks that are linked by rounds of lookups (see ``_link_blocks``).
+split into blocks that are linked by lookups across them (see ``_link_blocks``).
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ SMALL = 64
 BAND = 1.5
 #: Shingles of one group that a task holds; larger groups are split.
 GROUP_SHINGLES = 4_000_000
-#: Sets of a split group that the first round looks up; each later round takes twice as many.
+#: Sets of a split group that are looked up in all its blocks to tie their components together.
 LOOKUPS = 64
 
 
@@ -223,40 +223,59 @@ def _link_groups(n: int, percent: int, column: str):
     return run
 
 
-def _link_blocks(rows: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
+def _links(rows: DataFrame, n: int, percent: int, column: str) -> DataFrame:
+    """Each set's id with the smallest id of its component, where they differ; ``column`` names the groups."""
+    rows = rows.repartition(column).sortWithinPartitions(column)
+    return rows.mapInArrow(_link_groups(n, percent, column), "a long, b long")
+
+
+def _look_up(rows: DataFrame, asked: DataFrame, n: int, percent: int, group_shingles: int) -> DataFrame:
+    """Links of the sets ``asked`` with all sets of their groups.
+
+    They meet every block of their group in parts of a quarter of ``group_shingles``, so a
+    task holds little more than one block however many sets are asked.
+    """
+    probes = size_checked_join(rows.drop("block"), asked, "doc_id", how="inner")
+    parts = probes.groupBy("grp").agg(F.ceil(4 * F.sum("size") / group_shingles).alias("parts"))
+    parts = parts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts"))
+    met = rows.select("grp", "block").distinct().join(parts, "grp")
+    probes = probes.join(met, "grp").where(F.col("part") == dealt)
+    held = rows.join(parts, "grp").withColumn("asked", F.lit(False))
+    both = held.unionByName(probes.withColumn("asked", F.lit(True)))
+    both = both.select("doc_id", "text", "asked", F.xxhash64("block", "part").alias("meeting"))
+    return _links(both, n, percent, "meeting")
+
+
+def _link_blocks(
+    rows: DataFrame, keys: DataFrame, n: int, percent: int, group_shingles: int, scratch: Scratch
+) -> DataFrame:
     """Links within groups that no single task should hold, as ``(a, b)``.
 
-    Each block is linked on its own. Then, in rounds, sets outside their group's largest
-    component are looked up in every block, until none is left that was not looked up. All
-    links between components are found, since one end of each was looked up.
+    Each block is linked on its own. Then ``LOOKUPS`` sets of each group are looked up in all
+    its blocks, which ties the blocks' large components together. A link that is still
+    missing joins two components that share a key, and one of them is not the group's
+    largest: the sets outside the largest that hold such a key are looked up as well.
     """
     rows = scratch.keep(rows)
-    links = scratch.keep(
-        rows.repartition("block").sortWithinPartitions("block").mapInArrow(_link_groups(n, percent, "block"), "a long, b long")
+    sets = rows.select("grp", "doc_id").distinct()
+    nth = F.row_number().over(Window.partitionBy("grp").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    asked = sets.withColumn("nth", nth).where(F.col("nth") <= LOOKUPS).select("doc_id")
+    within = _links(rows.select("doc_id", "text", "block"), n, percent, "block")
+    links = scratch.keep(within.union(_look_up(rows, asked, n, percent, group_shingles)))
+
+    parts = connected_components(sets.select(F.col("doc_id").alias("id")), links)
+    parts = scratch.keep(sets.join(parts.withColumnRenamed("id", "doc_id"), "doc_id"))
+    sizes = parts.groupBy("grp", "component").count()
+    main = sizes.groupBy("grp").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    held = size_checked_join(keys, parts, "doc_id", how="inner").select(
+        "doc_id", "grp", "component", F.explode("keys").alias("key")
     )
-    done = rows.select("doc_id").limit(0)
-    take = LOOKUPS
-    while True:
-        parts = connected_components(rows.select(F.col("doc_id").alias("id")), links)
-        parts = rows.select("grp", "doc_id").join(parts.withColumnRenamed("id", "doc_id"), "doc_id")
-        parts = scratch.keep(parts.distinct())
-        sizes = parts.groupBy("grp", "component").count()
-        main = sizes.groupBy("grp").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-        rest = parts.join(F.broadcast(main), "grp").where("component != main").join(done, "doc_id", "left_anti")
-        nth = F.row_number().over(Window.partitionBy("grp", "component").orderBy(F.xxhash64("doc_id")))
-        order = F.row_number().over(Window.partitionBy("grp").orderBy("nth", "doc_id"))
-        asked = scratch.keep(
-            rest.withColumn("nth", nth).where(F.col("nth") <= take).withColumn("n", order).where(F.col("n") <= take).select("doc_id")
-        )
-        if asked.isEmpty():
-            return links
-        blocks = rows.select("grp", "block").distinct()
-        probes = rows.join(asked, "doc_id").drop("block").join(blocks, "grp")
-        both = rows.withColumn("asked", F.lit(False)).unionByName(probes.withColumn("asked", F.lit(True)))
-        more = both.repartition("block").sortWithinPartitions("block").mapInArrow(
-            _link_groups(n, percent, "block"), "a long, b long"
-        )
-        links, done, take = scratch.keep(links.union(more)), scratch.keep(done.union(asked)), take * 2
+    shared = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rest = held.join(F.broadcast(main), "grp").where("component != main")
+    rest = size_checked_join(rest, scratch.keep(shared.where("low != high").select("key")), "key", how="semi")
+    rest = scratch.keep(rest.select("doc_id").distinct())
+    return links if rest.isEmpty() else links.union(_look_up(rows, rest, n, percent, group_shingles))
 
 
 def ngram_components(
@@ -290,11 +309,9 @@ def ngram_components(
     heavy = scratch.keep(heavy)
 
     # Few groups are sent to the documents; with many, both are shuffled once by id.
-    members = size_checked_join(texts, groups.drop("size"), "doc_id", how="inner", salts=1)
-    light = members.join(F.broadcast(heavy), "grp", "left_anti")
-    links = scratch.keep(
-        light.repartition("grp").sortWithinPartitions("grp").mapInArrow(_link_groups(n, percent, "grp"), "a long, b long")
-    )
+    members = size_checked_join(texts, groups, "doc_id", how="inner", salts=1)
+    light = members.join(F.broadcast(heavy), "grp", "left_anti").select("doc_id", "text", "grp")
+    links = scratch.keep(_links(light, n, percent, "grp"))
     first = firsts.select(*prints, F.col("doc_id").alias("first_id"))
     tied = scratch.keep(usable.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if heavy.isEmpty() and tied.isEmpty():
@@ -305,9 +322,8 @@ def ngram_components(
         blocks = members.join(F.broadcast(heavy), "grp").withColumn("block", F.xxhash64("grp", dealt)).drop("total")
         # An id with several texts ties the components of those together.
         several = usable.select("doc_id", *prints).join(tied, "doc_id").join(first, prints)
-        links = links.union(_link_blocks(blocks, n, percent, scratch)).union(
-            several.where("doc_id != first_id").select("doc_id", "first_id")
-        )
+        across = _link_blocks(blocks, firsts.select("doc_id", "keys"), n, percent, group_shingles, scratch)
+        links = links.union(across).union(several.where("doc_id != first_id").select("doc_id", "first_id"))
         links = scratch.keep(links)
         parts = connected_components(links.select(F.col("a").alias("id")).union(links.select("b")).distinct(), links)
     first = first.join(parts, first["first_id"] == parts["id"], "left").select(
