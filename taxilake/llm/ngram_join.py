@@ -41,7 +41,7 @@ SMALL = 64
 #: Sizes are banded by this factor; sets of one band are cut alike.
 BAND = 1.5
 #: Shingles of one group that a task holds; larger groups are split.
-GROUP_SHINGLES = 4_000_000
+GROUP_SHINGLES = 2_000_000
 #: Sets of a split group that are looked up in all its blocks to tie their components together.
 LOOKUPS = 64
 
@@ -136,14 +136,23 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _numbered(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle's number among the distinct ones, and how often each occurs; ``np.unique`` needs twice the memory."""
+    order = np.argsort(grams)
+    new = np.ones(len(grams), bool)
+    new[1:] = np.diff(grams[order]) != 0
+    token = np.empty(len(grams), np.int32)
+    token[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return token, np.bincount(token)
+
+
 class SetIndex:
     """Index of a group's shingle sets; ``overlaps`` of one set with all, ``candidates`` of one set."""
 
     def __init__(self, grams: np.ndarray, bounds: np.ndarray, percent: int):
         self.sizes, self.percent, self.bounds = np.diff(bounds), percent, bounds
         owner = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
-        _, token, count = np.unique(grams, return_inverse=True, return_counts=True)
-        token = token.astype(np.int32)
+        token, count = _numbered(grams)
         # Rare shingles come first within each set, so lookups meet short lists.
         order = np.lexsort((token, count[token], owner))
         self.tokens = token[order]
@@ -216,7 +225,8 @@ def _link_groups(n: int, percent: int, column: str):
                     bounds.extend((cuts[1:] + bounds[-1]).tolist())
             ids = rows.column("doc_id").to_numpy()
             asked = rows.column("asked").to_numpy(zero_copy_only=False) if "asked" in rows.column_names else None
-            found = link_sets(ids, np.concatenate(grams), np.array(bounds), percent, asked)
+            grams = np.concatenate(grams)
+            found = link_sets(ids, grams, np.array(bounds), percent, asked)
             moved = found != ids
             yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(found[moved])], ["a", "b"])
 
