@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.conform import union_by_name
-from taxilake.plans import gold, quality, silver
+from taxilake.plans import fleet, gold, quality, silver, zone_history
 from taxilake.sources.catalog import Layout, ensure_schemas, overwrite_table, recover_table, scan_table
 from taxilake.sources.files import scan_csv, scan_trip_month
 
@@ -139,3 +139,27 @@ def publish_daily_zone_revenue(spark: SparkSession, layout: Layout, table: str =
     name = layout.gold_table(table)
     overwrite_table(spark, gold.daily_zone_revenue(trips), name)
     return scan_table(spark, name)
+
+
+def publish_zone_hourly_pickups(
+    spark: SparkSession, layout: Layout, month: str, table: str = "zone_hourly_pickups"
+) -> DataFrame:
+    """Gold pickups per zone and hour of a month, from the bronze feeds; the table is fully replaced."""
+    ensure_schemas(spark, layout, ("gold",))
+    trips = silver.zone_trips(
+        scan_table(spark, layout.bronze_table("green_tripdata")),
+        scan_table(spark, layout.bronze_table("yellow_tripdata")),
+    )
+    name = layout.gold_table(table)
+    overwrite_table(spark, fleet.zone_hourly_pickups(trips, month), name)
+    return scan_table(spark, name)
+
+
+def store_zone_history(
+    spark: SparkSession, layout: Layout, lookups: DataFrame, table: str = "dim_taxi_zone_history"
+) -> DataFrame:
+    """Silver dimension with every version of each zone, from the lookups of all months; fully replaced."""
+    ensure_schemas(spark, layout, ("silver",))
+    name = layout.silver_table(table)
+    overwrite_table(spark, zone_history.zone_dimension_history(lookups), name)
+    return scan_table(spark, name)

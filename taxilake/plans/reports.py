@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxilake.operators.conform import Target, conform, union_by_name
 from taxilake.operators.summary import preview
-from taxilake.plans import estimates, flows, gold, models, quality, silver
+from taxilake.plans import estimates, fleet, flows, gold, models, quality, silver, zone_history
 from taxilake.sources.files import RawTables
 
 LANDING_MONTH = "2024-01"
@@ -277,6 +277,22 @@ def daily_borough_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Older yellow layout -----------------------------------------------------------------------
 
 
+def trips_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak and mean number of trips under way in each hour of the landing month, per service."""
+    return fleet.trips_in_progress(_trips(_raw(spark, tables_dir)), LANDING_MONTH)
+
+
+def shareable_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per day and pickup zone that had another on the same route within 5 minutes."""
+    return fleet.shareable_trips(_zone_trips(_raw(spark, tables_dir)))
+
+
+def rezoning_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per pickup borough by the lookup of their month and by the latest one."""
+    raw = _raw(spark, tables_dir)
+    return zone_history.rezoning_impact(_zone_trips(raw), raw.zones_monthly())
+
+
 def legacy_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, tips and revenue per payment kind of the older layout (trimmed, upper case)."""
     return gold.legacy_payment_summary(silver.conform_yellow_legacy(_raw(spark, tables_dir).yellow_legacy()))

@@ -139,15 +139,18 @@ def zone_trips(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
     return all_trips(conform(green_raw, GREEN), conform(yellow_raw, YELLOW_WITH_ZONES))
 
 
-def zone_attributes(zones_raw: DataFrame) -> DataFrame:
+def zone_attributes(zones_raw: DataFrame, *by: str) -> DataFrame:
     """One row per zone id of the lookup: ``location_id, borough, zone, service_zone``.
 
+    With columns ``by``, one row per id and their values, which come first.
+
     Ids are the trimmed LocationID read as an integer; NULL or non-integer ids are ignored.
     For an id with several rows, the row with the smallest Zone (byte order, NULL last)
     wins, ties broken by Borough and then service_zone. This is a grouped ``min`` over a
     struct, so it aggregates map-side and needs no window.
     """
     keyed = zones_raw.select(
+        *by,
         trimmed_int(F.col("LocationID")).alias("location_id"),
         F.struct(
             F.col("Zone").isNull().alias("zn"),
@@ -158,8 +161,8 @@ def zone_attributes(zones_raw: DataFrame) -> DataFrame:
             F.col("service_zone").alias("service_zone"),
         ).alias("row"),
     ).where(F.col("location_id").isNotNull())
-    best = keyed.groupBy("location_id").agg(F.min("row").alias("row"))
-    return best.select("location_id", "row.borough", "row.zone", "row.service_zone")
+    best = keyed.groupBy(*by, "location_id").agg(F.min("row").alias("row"))
+    return best.select(*by, "location_id", "row.borough", "row.zone", "row.service_zone")
 
 
 def trips_enriched(green_raw: DataFrame, yellow_raw: DataFrame, zones_raw: DataFrame) -> DataFrame:

@@ -61,3 +61,7 @@ class RawTables:
 
     def zones(self) -> DataFrame:
         return self.table("taxi_zone_lookup")
+
+    def zones_monthly(self) -> DataFrame:
+        """The lookup files of several months, one below the other, with their ``landing_month``."""
+        return self.table("taxi_zone_lookup_monthly")

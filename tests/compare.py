@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("green_tripdata", "yellow_tripdata", "yellow_tripdata_legacy", "taxi_zone_lookup")
+RAW_TABLES = ("green_tripdata", "yellow_tripdata", "yellow_tripdata_legacy", "taxi_zone_lookup", "taxi_zone_lookup_monthly")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
