@@ -42,7 +42,7 @@ SMALL = 64
 BAND = 1.5
 #: Shingles of one group that a task holds; larger groups are split.
 GROUP_SHINGLES = 2_000_000
-#: Sets of a split group that are looked up in all its blocks to tie their components together.
+#: Sets of a split group that are compared with all its blocks to tie their components together.
 LOOKUPS = 64
 
 
@@ -262,8 +262,8 @@ def _link_blocks(
 ) -> DataFrame:
     """Links within groups that no single task should hold, as ``(a, b)``.
 
-    Each block is linked on its own. Then ``LOOKUPS`` sets of each group are looked up in all
-    its blocks, which ties the blocks' large components together. A link that is still
+    Each block is linked on its own, with ``LOOKUPS`` sets of its group as guests in all
+    blocks, which tie the blocks' large components together. A link that is still
     missing joins two components that share a key, and one of them is not the group's
     largest: the sets outside the largest that hold such a key are looked up as well.
     """
@@ -271,8 +271,10 @@ def _link_blocks(
     sets = rows.select("grp", "doc_id").distinct()
     nth = F.row_number().over(Window.partitionBy("grp").orderBy(F.xxhash64("doc_id"), "doc_id"))
     asked = sets.withColumn("nth", nth).where(F.col("nth") <= LOOKUPS).select("doc_id")
-    within = _links(rows.select("doc_id", "text", "block"), n, percent, "block")
-    links = scratch.keep(within.union(_look_up(rows, asked, n, percent, group_shingles)))
+    guests = size_checked_join(rows, asked, "doc_id", how="inner").withColumnRenamed("block", "home")
+    guests = guests.join(rows.select("grp", "block").distinct(), "grp").where("home != block")
+    columns = ["doc_id", "text", "block"]
+    links = scratch.keep(_links(rows.select(columns).union(guests.select(columns)), n, percent, "block"))
 
     parts = connected_components(sets.select(F.col("doc_id").alias("id")), links)
     parts = scratch.keep(sets.join(parts.withColumnRenamed("id", "doc_id"), "doc_id"))
