@@ -1,12 +1,14 @@
 """Toxicity by compression distance: which of two zstandard dictionaries shortens a text more.
 
 One dictionary is made from toxic text, one from ordinary text. Every word of a document, the
-window here, is compressed with both. A word that the toxic dictionary shortens by more than a
-calibrated share of its length counts as a hit, and the number of hits gives the score.
+window here, is compressed with both. The share of its length that the toxic dictionary saves is
+the word's gain. How much more often toxic texts show such a gain is its weight, and the sum of
+the weights gives the score.
 
 Zstandard's own trainer keeps what is frequent, which both classes share, so each dictionary
-is filled with the words that tell its class from the other. Letters are written as two-byte
-codes before compression, so that even short words outweigh the format's fixed cost.
+is filled with the words that tell its class from the other. Inflected and compound words are
+rare one by one, so beginnings of words count with all their endings. Letters are written as
+two-byte codes before compression, so that even short words outweigh the format's fixed cost.
 """
 
 from __future__ import annotations
@@ -29,11 +31,12 @@ from taxilake.llm.training import held_out, training_texts
 
 #: Labelled documents that the dictionaries and thresholds are made from, at most.
 TRAINING_DOCUMENTS = 4_000
-#: Words of each dictionary, at most, and how telling they are next to the most telling one.
-DICTIONARY_WORDS = 500
-TELLING = 0.25
-#: Hit counts from this on share one score.
-MOST_HITS = 4
+#: Chance, at most, that a dictionary holds any word that does not tell the classes apart.
+CHANCE = 0.01
+#: Letters of the shortest beginning that counts as a word of its own.
+STEM = 4
+#: Gains that part the levels which are weighed.
+LEVELS = np.arange(0.1, 0.6, 0.05)
 #: Words whose result a worker remembers.
 REMEMBERED = 400_000
 
@@ -43,9 +46,10 @@ _PARAMETERS = dict(min_match=7, strategy=zstandard.STRATEGY_FAST, write_content_
 
 
 def _contexts(texts: Iterable[str]) -> dict[str, int]:
-    """For each word, how many different words precede its first use in a text.
+    """For each word and beginning of a word, how many different words precede first uses in a text.
 
-    Copies of a text repeat the same context, so they count once.
+    Copies of a text repeat the same context, so they count once. A beginning has the sum of its
+    words, and the empty one that of all words.
     """
     found = defaultdict(set)
     for text in texts:
@@ -55,27 +59,54 @@ def _contexts(texts: Iterable[str]) -> dict[str, int]:
                 seen.add(word)
                 found[word].add(before)
             before = word
-    return {word: len(befores) for word, befores in found.items()}
+    counts = defaultdict(int)
+    for word, befores in found.items():
+        for end in (0, *range(min(STEM, len(word)), len(word) + 1)):
+            counts[word[:end]] += len(befores)
+    return dict(counts)
 
 
-def telling_words(own: dict[str, int], other: dict[str, int], own_texts: int, other_texts: int) -> list[str]:
-    """Words over-represented in ``own`` by likelihood ratio, the most telling one last."""
-    share, scored = own_texts / max(own_texts + other_texts, 1), []
+def telling_words(own: dict[str, int], other: dict[str, int]) -> list[str]:
+    """Words and beginnings significantly over-represented in ``own``, the most telling one last.
+
+    Each is tested by itself (likelihood ratio, corrected for the number of tests), and most of
+    its uses have to be in ``own``. Of words that begin alike the most telling beginning is kept.
+    """
+    words, others = own.get("", 0), other.get("", 0)
+    share, scored = words / max(words + others, 1), []
     for word, a in own.items():
         b = other.get(word, 0)
         expected = (a + b) * share
-        if a > expected:
+        if word and a > expected and a >= b:
             ratio = a * math.log(a / expected) + (b * math.log(b / (a + b - expected)) if b else 0)
-            scored.append((ratio, word))
-    scored.sort(reverse=True)
-    return [word for ratio, word in scored[:DICTIONARY_WORDS] if ratio >= TELLING * scored[0][0]][::-1]
+            scored.append((ratio, len(word), word))
+    tests, kept, begun = len(own.keys() | other.keys()), {}, set()
+    for ratio, _, word in sorted(scored, reverse=True):
+        if math.erfc(math.sqrt(ratio)) * tests >= CHANCE:
+            break
+        beginnings = [word[:end] for end in range(1, len(word) + 1)]
+        if word not in begun and not any(b in kept for b in beginnings):
+            kept[word] = ratio
+            begun.update(beginnings)
+    return list(kept)[::-1]
+
+
+def _entries(words: list[str]) -> bytes:
+    """The words one after another, each from a multiple of three bytes on.
+
+    The fast strategy indexes every third position of a dictionary, and matches start there.
+    """
+    entries = [f"  {word}".encode() for word in words]
+    return b"".join(entry + b" " * (-len(entry) % 3) for entry in entries) + b"    "
 
 
 class CompressionDistance:
     """Compares words' compressed lengths under a toxic and an ordinary dictionary."""
 
-    def __init__(self, toxic: list[str], ordinary: list[str], threshold: float = 1.0, scores: tuple[float, ...] = (0.0,)):
-        self.words, self.threshold, self.scores = (toxic, ordinary), threshold, scores
+    def __init__(self, toxic: list[str], ordinary: list[str]):
+        self.words = toxic, ordinary
+        #: Weight of each level of gain, the sum that parts the classes, and the score if all texts share one.
+        self.weights, self.cut, self.fixed = np.zeros(len(LEVELS) + 1), 0.0, None
         self._open()
 
     def _open(self) -> None:
@@ -84,7 +115,7 @@ class CompressionDistance:
             zstandard.ZstdCompressor(
                 compression_params=parameters,
                 dict_data=zstandard.ZstdCompressionDict(
-                    _CODES[np.frombuffer(("  " + "  ".join(words) + "  ").encode(), np.uint8)].tobytes(),
+                    _CODES[np.frombuffer(_entries(words), np.uint8)].tobytes(),
                     dict_type=zstandard.DICT_TYPE_RAWCONTENT,
                 ),
             )
@@ -93,18 +124,27 @@ class CompressionDistance:
         self._known: dict[int, float] = {}
 
     def __getstate__(self):
-        return self.words, self.threshold, self.scores
+        return self.words, self.weights, self.cut, self.fixed
 
     def __setstate__(self, state):
-        self.words, self.threshold, self.scores = state
+        self.words, self.weights, self.cut, self.fixed = state
         self._open()
 
-    def gain(self, word: bytes) -> float:
-        """Share of the word's length under the ordinary dictionary that the toxic one saves."""
-        window = _CODES[np.frombuffer(b"  " + word + b"  ", np.uint8)].tobytes()
-        toxic, ordinary = (len(c.compress(window)) for c in self._compressors)
+    def _saved(self, window: str) -> float:
+        coded = _CODES[np.frombuffer(window.encode(), np.uint8)].tobytes()
+        toxic, ordinary = (len(c.compress(coded)) for c in self._compressors)
         return 1 - toxic / ordinary
 
+    def gain(self, word: str) -> float:
+        """Share of the length under the ordinary dictionary that the toxic one saves.
+
+        A long ending would hide a telling beginning, so the beginning with the largest share counts.
+        """
+        whole = self._saved(f"  {word}  ")
+        if whole <= 0:
+            return whole
+        return max(whole, *(self._saved(f"  {word[:end]}") for end in range(min(STEM, len(word)), len(word) + 1)))
+
     def gains(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Gain of every word of the texts, and each text's first word."""
         data, offsets = flat(pc.utf8_lower(texts))
@@ -122,42 +162,42 @@ class CompressionDistance:
             value = known.get(key)
             if value is None:
                 at = where[i]
-                value = known[key] = self.gain(data[starts[at] : ends[at]].tobytes())
+                value = known[key] = self.gain(data[starts[at] : ends[at]].tobytes().decode())
             found[i] = value
         return found[back], np.searchsorted(starts, offsets)
 
-    def hits(self, texts: pa.Array) -> np.ndarray:
+    def levels(self, texts: pa.Array) -> np.ndarray:
+        """For each text, how many of its words have each level of gain."""
         gains, first = self.gains(texts)
-        over = np.concatenate([[0], np.cumsum(gains >= self.threshold)])
-        return np.minimum(np.diff(over[first]), MOST_HITS)
+        size = len(LEVELS) + 1
+        text = np.repeat(np.arange(len(texts)), np.diff(first))
+        return np.bincount(text * size + np.digitize(gains, LEVELS), minlength=len(texts) * size).reshape(-1, size)
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return np.array(self.scores)[np.minimum(self.hits(texts), len(self.scores) - 1)]
+        if self.fixed is not None:
+            return np.full(len(texts), self.fixed)
+        over = (self.levels(texts) * self.weights).sum(axis=1) - self.cut
+        return 0.5 + 0.5 * over / (1 + np.abs(over))
 
 
 def fit_distance(texts: list[str], toxic: np.ndarray) -> CompressionDistance:
-    """Fill both dictionaries from labelled texts and calibrate the threshold and the scores."""
+    """Fill both dictionaries from labelled texts, weigh the levels of gain and part the classes."""
     bad = _contexts(t for t, y in zip(texts, toxic) if y)
     fine = _contexts(t for t, y in zip(texts, toxic) if not y)
-    counts = int(toxic.sum()), int((~toxic).sum())
-    model = CompressionDistance(telling_words(bad, fine, *counts), telling_words(fine, bad, *counts[::-1]))
-    if not min(counts):
-        model.scores = (float(counts[0] > 0),)
+    model = CompressionDistance(telling_words(bad, fine), telling_words(fine, bad))
+    if toxic.all() or not toxic.any():
+        model.fixed = float(toxic.any())
         return model
-    parts = [model.gains(pa.array(texts[i : i + 200])) for i in range(0, len(texts), 200)]
-    gains = np.concatenate([g for g, _ in parts])
-    first = np.cumsum([0, *(n for _, f in parts for n in np.diff(f))])
-    best = (-1.0, 1.0)
-    for threshold in np.arange(0.2, 0.9, 0.02):
-        over = np.concatenate([[0], np.cumsum(gains >= threshold)])
-        # Judged as a rule of one hit and as a rule of two, since long texts have chance hits.
-        right = np.mean([((np.diff(over[first]) >= k) == toxic).mean() for k in (1, 2)])
-        best = max(best, (right, float(threshold)))
-    model.threshold = best[1]
-    over = np.concatenate([[0], np.cumsum(gains >= model.threshold)])
-    hits, rate = np.minimum(np.diff(over[first]), MOST_HITS), toxic.mean()
-    scores = [(toxic[hits == k].sum() + rate) / ((hits == k).sum() + 1) for k in range(MOST_HITS + 1)]
-    model.scores = tuple(float(s) for s in np.maximum.accumulate(scores))
+    levels = np.concatenate([model.levels(pa.array(texts[i : i + 200])) for i in range(0, len(texts), 200)])
+    shares = [(part + 0.5) / (part + 0.5).sum() for part in (levels[toxic].sum(axis=0), levels[~toxic].sum(axis=0))]
+    model.weights = np.log(shares[0] / shares[1])
+    # The cut with the fewest errors, halfway between two sums; a text that shows nothing stays below it.
+    sums = (levels * model.weights).sum(axis=1)
+    steps = np.unique(np.append(sums[sums > 0], 0.0))
+    cuts = np.append((steps[1:] + steps[:-1]) / 2, steps[-1] + 1)
+    missed = np.searchsorted(np.sort(sums[toxic]), cuts)
+    alarms = (~toxic).sum() - np.searchsorted(np.sort(sums[~toxic]), cuts)
+    model.cut = float(cuts[np.argmin(missed + alarms)])
     return model
 
 
@@ -170,7 +210,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
 def score_toxicity(documents: DataFrame, model: CompressionDistance) -> DataFrame:
     """All input columns with ``toxicity`` (0 to 1, higher is more toxic), from the whole text.
 
-    A null text counts as empty; a text without words has no hits and the lowest score.
+    A null text counts as empty; a text without words is never toxic, unless all labelled ones are.
     """
     rows = documents.drop("toxicity")
 

@@ -119,6 +119,25 @@ def test_held_out_quality_and_toxicity(spark, data_dir):
         assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_rare_inflected_insults_count_beside_frequent_ones():
+    """Made-up texts: one language has a few fixed insults, the other a stem with ever new endings."""
+    rng = random.Random(8)
+    part = lambda: "".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(3))
+    texts, toxic, second = [], [], []
+    for i in range(1500):
+        text = [part() for _ in range(60)]
+        toxic.append(i % 8 == 0)
+        second.append(i % 24 == 0)
+        if toxic[-1]:
+            text[20:50:10] = [f"zwuxel{part()}" if second[-1] else rng.choice(["vexhorn", "quagwit"]) for _ in range(3)]
+        texts.append(" ".join(text))
+    toxic, second, new = np.array(toxic), np.array(second), np.arange(1500) >= 1000
+    model = toxicity.fit_distance(texts[:1000], toxic[:1000])
+    found = model.score(pa.array(texts)) >= 0.5
+    assert found[new & second].mean() > 0.9 and found[new & toxic & ~second].mean() > 0.9
+    assert found[new & ~toxic].mean() < 0.02
+
+
 def test_odd_texts_get_scores(spark, data_dir):
     documents, labels = labelled(spark, data_dir)
     odd = spark.createDataFrame([(None, None), (1, ""), (1, "x"), (2, "\n \t"), (3, "a\n" * 50_000)], "doc_id long, text string")
