@@ -3,6 +3,9 @@
 Each tree splits the vectors again and again by random directions; vectors near a split go to
 both sides (spill). Vectors that meet in a leaf of any tree are compared exactly. A pair that
 meets in several leaves counts in the first only, so link counts add up without a list of pairs.
+
+Splits pass beside large groups of near copies or are left out, since each one through a group
+would part more of its pairs. Such a group shares a large leaf, which is compared in blocks.
 """
 
 from __future__ import annotations
@@ -29,6 +32,14 @@ LEAF = 512
 SPILL = 0.2
 #: Vectors that the splits are fitted on, at most; all vectors go through the trees.
 SAMPLE = 20_000
+#: Share of a node's pairs that are links, from which on its large groups are kept whole, and the
+#: share of these links that a split may part.
+DENSE = 0.01
+PARTED = 0.02
+#: Where a node is split, as shares of its vectors: the first place that parts few links.
+PLACES = (0.5, 0.35, 0.65, 0.2, 0.8, 0.1, 0.9)
+#: Vectors of a node whose pairs are looked at for that.
+PAIRED = 400
 #: Vectors that one task compares with each other; a larger leaf is compared in blocks.
 BLOCK = 4096
 
@@ -60,8 +71,26 @@ class Forest:
         return np.concatenate(rows), np.concatenate(leaves)
 
 
-def fit_forest(points: np.ndarray, total: int, trees: int = TREES, leaf: int = LEAF) -> Forest:
-    """Medians and margins from a sample; nodes that the sample does not reach split at zero."""
+def _split(points: np.ndarray, along: np.ndarray, cosine: float) -> tuple[float, float]:
+    """Threshold and margin of a node: at the median, or else beside its large groups.
+
+    Minus infinity, which sends all vectors one way, if every place parts many links.
+    """
+    some = along[:PAIRED]
+    linked = np.triu(points[:PAIRED] @ points[:PAIRED].T >= cosine, 1)
+    links = linked.sum()
+    dense = links >= DENSE * len(some) * (len(some) - 1) / 2
+    for place in PLACES:
+        threshold = np.quantile(along, place)
+        margin = np.quantile(np.abs(along - threshold), SPILL)
+        low, high = some < threshold - margin, some >= threshold + margin
+        if not dense or linked[np.ix_(low, high)].sum() + linked[np.ix_(high, low)].sum() <= PARTED * links:
+            return threshold, margin
+    return -np.inf, margin
+
+
+def fit_forest(points: np.ndarray, total: int, cosine: float, trees: int = TREES, leaf: int = LEAF) -> Forest:
+    """Thresholds and margins from a sample; nodes that the sample does not reach split at zero."""
     depth = max(0, math.ceil(math.log2(max(total, 1) / leaf)))
     cuts = []
     for tree in range(trees):
@@ -72,9 +101,8 @@ def fit_forest(points: np.ndarray, total: int, trees: int = TREES, leaf: int = L
             order = np.argsort(node, kind="stable")
             bounds = np.searchsorted(node[order], np.arange(2**level + 1))
             for k in np.flatnonzero(np.diff(bounds) >= 16):
-                own = along[order[bounds[k] : bounds[k + 1]]]
-                threshold[k] = np.median(own)
-                margin[k] = np.quantile(np.abs(own - threshold[k]), SPILL)
+                members = order[bounds[k] : bounds[k + 1]]
+                threshold[k], margin[k] = _split(points[members], along[members], cosine)
             levels.append((threshold, margin))
             node = node * 2 + (along >= threshold[node])
         cuts.append(levels)
@@ -163,7 +191,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, trees: int = TREES,
     named = distinct.where("vec_id is not null")
     sample = named.orderBy("print_a", "print_b").limit(SAMPLE).select("embedding").toArrow().column("embedding")
     sizes = by_length(sample) if len(sample) else [(None, np.ones((1, 1)))]
-    forest = fit_forest(_unit(max(sizes, key=lambda s: len(s[1]))[1]), named.count(), trees, leaf)
+    forest = fit_forest(_unit(max(sizes, key=lambda s: len(s[1]))[1]), named.count(), cosine, trees, leaf)
 
     fields = "vec_id long, copies long, embedding array<double>, leaf long"
     wide = named.select("vec_id", "copies", F.col("embedding").cast("array<double>").alias("embedding"))

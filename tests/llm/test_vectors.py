@@ -37,6 +37,17 @@ def test_forest_finds_the_links_of_brute_force(spark):
     assert forest.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_large_group_of_near_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(900, 16))
+    points[::3] = points[0] + rng.normal(scale=0.25, size=(300, 16))
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in forest.near_duplicates(frame, 0.9, leaf=16).collect()}
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    count = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert all(found[i] <= count[i] for i in range(900)) and sum(found.values()) >= 0.99 * count.sum()
+
+
 @pytest.mark.parametrize("shard", [topk.SHARD, 60])
 def test_top_products_match_brute_force(spark, monkeypatch, shard):
     monkeypatch.setattr(topk, "SHARD", shard)
