@@ -26,8 +26,6 @@ from taxilake.llm.training import held_out, training_texts
 
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_DOCUMENTS = 3_000
-#: Lines of a training document that the fit uses (scoring always uses all lines).
-TRAINING_LINES = 60
 
 _CLASSES = [
     np.isin(np.arange(256), list(range(65, 91))),
@@ -160,27 +158,27 @@ def _training_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             features, sizes, first = line_features(part.column("text"))
             rows = []
             for a, b, label in zip(first[:-1], first[1:], part.column("label").to_pylist()):
-                b = min(b, a + TRAINING_LINES)
                 if b > a:
-                    rows.append((features[a:b].ravel(), sizes[a:b], bool(label)))
+                    rows.append((features[a:b].tobytes(), sizes[a:b].astype(np.float64).tobytes(), bool(label)))
             yield pa.RecordBatch.from_pylist(
                 [{"features": x, "sizes": y, "good": z} for x, y, z in rows],
-                pa.schema([("features", pa.list_(pa.float64())), ("sizes", pa.list_(pa.float64())), ("good", pa.bool_())]),
+                pa.schema([("features", pa.binary()), ("sizes", pa.binary()), ("good", pa.bool_())]),
             )
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LineModel:
     """Fit on the ``quality`` labels (1: good) of up to ``limit`` documents outside the held-out fold."""
     texts = training_texts(documents, labels, "quality", limit)
-    rows = texts.mapInArrow(_training_lines, "features array<double>, sizes array<double>, good boolean").collect()
+    rows = texts.mapInArrow(_training_lines, "features binary, sizes binary, good boolean").collect()
     width = 3 * 11
     if not rows:
         return LineModel(np.zeros(width))
     rows.sort(key=lambda r: (r["good"], r["features"]))
+    sizes = [np.frombuffer(r["sizes"]) for r in rows]
     return fit_line_model(
-        np.concatenate([np.array(r["features"]).reshape(-1, width) for r in rows]),
-        np.concatenate([r["sizes"] for r in rows]),
-        np.cumsum([0, *(len(r["sizes"]) for r in rows)]),
+        np.concatenate([np.frombuffer(r["features"]).reshape(-1, width) for r in rows]),
+        np.concatenate(sizes),
+        np.cumsum([0, *map(len, sizes)]),
         np.array([r["good"] for r in rows]),
     )
 

@@ -119,6 +119,20 @@ def test_held_out_quality_and_toxicity(spark, data_dir):
         assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_junk_late_in_long_texts_is_learned(spark):
+    """Made-up texts of 100 lines; the bad ones end in 30 lines of junk."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(200):
+        lines = [words(rng, 8) for _ in range(100)]
+        if i % 2:
+            lines[70:] = [f"$$ {rng.randrange(10**6)} ## CLICK >> {rng.randrange(10**6)}" for _ in range(30)]
+        rows.append((i, "\n".join(lines), 1 - i % 2))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train_quality(frame.drop("quality"), frame.drop("text"))
+    assert np.mean([(r.quality_score >= 0.5) == r.quality for r in quality.score_quality(frame, model).collect()]) > 0.95
+
+
 def test_rare_inflected_insults_count_beside_frequent_ones():
     """Made-up texts: one language has a few fixed insults, the other a stem with ever new endings."""
     rng = random.Random(8)
