@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilake.llm import forest, language, mixing, ngram_join, packing, quality, topk, toxicity, warc
+from taxilake.llm import forest, language, mixing, ngram_join, packing, pieces, quality, topk, toxicity, warc
 from taxilake.llm.scratch import shared_folder
 
 
@@ -60,3 +60,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document."""
     return language.language_report(_table(spark, tables_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digests of every document's piece ids."""
+    return pieces.piece_report(_table(spark, tables_dir, "documents"))
