@@ -79,17 +79,20 @@ def stratified_trip_sample(
     fraction: float = 0.01,
     seed: int = 17,
     fractions: Mapping[str, float] | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Sample of each service's trips; a fixed seed repeats the sample on the same rows.
 
     A row is kept with probability ``fraction`` (or ``fractions[service]`` when per-service
     rates are given; services left out are dropped). The choice is a hash of the seed and the
-    row's values, so it does not depend on how files are split, and copies of a repeated row
-    are kept or dropped together. No shuffle is involved.
+    row's values, so it does not depend on how files are split, and no shuffle is involved.
+    Copies of a repeated row are drawn one by one if the column ``row_id``, which is dropped,
+    tells them apart; without it they are kept or left out together.
     """
     rate = F.lit(fraction)
     if fractions is not None:
         rate = F.lit(0.0)
         for service, share in fractions.items():
             rate = F.when(F.col("service_type") == service, share).otherwise(rate)
-    return trips.where(row_draw(trips, seed) < rate)
+    sample = trips.where(row_draw(trips, seed) < rate)
+    return sample if row_id is None else sample.drop(row_id)

@@ -559,22 +559,17 @@ def hourly_counts(trips: DataFrame, month: str) -> DataFrame:
 def hourly_demand_anomalies(trips: DataFrame, month: str, threshold: float = 3.0) -> DataFrame:
     """Pickup hours of the landing month whose trip count is far from the usual for that weekday and hour.
 
-    Every hour of the month appears for each service (0 when empty). The baseline for a
-    weekday and hour is the mean and population standard deviation of that month's hours
-    with the same weekday and hour; hours with ``|z| > threshold`` are returned.
+    Every hour of the month appears for each service (0 when empty). ``mean_trips`` is the
+    mean of the month's hours with the same weekday and hour of day. Its differences from
+    ``trips`` have one standard deviation per service, over all hours of the month; hours
+    more than ``threshold`` of them from their mean are returned.
     """
     filled = hourly_counts(trips, month)
     slot = Window.partitionBy("service_type", F.weekday("hour_start"), F.hour("hour_start"))
-    scored = filled.select(
-        "service_type",
-        "hour_start",
-        "trips",
-        F.avg("trips").over(slot).alias("mean_trips"),
-        F.stddev_pop("trips").over(slot).alias("sd"),
-    )
-    return scored.where(F.col("sd") > 0).select(
-        "service_type", "hour_start", "trips", "mean_trips", ((F.col("trips") - F.col("mean_trips")) / F.col("sd")).alias("z")
-    ).where(F.abs("z") > threshold)
+    usual = filled.withColumn("mean_trips", F.avg("trips").over(slot))
+    off = F.col("trips") - F.col("mean_trips")
+    scored = usual.withColumn("sd", F.stddev_pop(off).over(Window.partitionBy("service_type"))).where("sd > 0")
+    return scored.select("service_type", "hour_start", "trips", "mean_trips", (off / F.col("sd")).alias("z")).where(F.abs("z") > threshold)
 
 
 def hourly_demand_outliers(trips: DataFrame, month: str, threshold: float = 3.0) -> DataFrame:

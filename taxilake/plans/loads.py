@@ -8,14 +8,13 @@ same table as a single run.
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.conform import union_by_name
 from taxilake.plans import fleet, gold, quality, silver, zone_history
-from taxilake.sources.catalog import Layout, ensure_schemas, overwrite_table, recover_table, scan_table
+from taxilake.sources.catalog import Layout, ensure_schemas, overwrite_slice, overwrite_table, recover_table, scan_table
 from taxilake.sources.files import scan_csv, scan_trip_month
 
 _MONTH = re.compile(r"^\d{4}-\d{2}$")
@@ -40,38 +39,25 @@ def store_trips_by_date(spark: SparkSession, layout: Layout, table: str = "trips
 
 
 def month_slice(spark: SparkSession, layout: Layout, month: str) -> DataFrame:
-    """The combined silver trips of one landing month's files, tagged with ``source_month``."""
+    """The combined silver trips of one landing month's files."""
     green = silver.conform_green(scan_trip_month(spark, layout.landing, "green", month))
     yellow = silver.conform_yellow(scan_trip_month(spark, layout.landing, "yellow", month))
-    return silver.all_trips(green, yellow).withColumn("source_month", F.lit(month))
+    return silver.all_trips(green, yellow)
 
 
 def append_trip_month(spark: SparkSession, layout: Layout, month: str, table: str = "trips_monthly") -> DataFrame:
-    """Load one landing month into a table partitioned by ``source_month``, replacing only that slice.
+    """Load one landing month into a table with a slice for each ``source_month``, replacing only that slice.
 
     ``source_month`` is the landing month of the file, not the pickup month, so late
     pickups stay in the slice of the file that brought them. The first load creates the
-    table; later loads overwrite the month's partition with a static partition spec, so
-    other months are untouched and a reload never doubles rows.
+    table. Other months are untouched, a reload never doubles rows, and readers see the
+    month's old rows until its new ones are complete.
     """
     if not _MONTH.match(month):
         raise ValueError(f"month must be YYYY-MM, got {month!r}")
     ensure_schemas(spark, layout, ("silver",))
     name = layout.silver_table(table)
-    recover_table(spark, name)
-    rows = month_slice(spark, layout, month)
-    if not _table_exists(spark, name):
-        overwrite_table(spark, rows, name, partition_by=("source_month",))
-    else:
-        # An overwrite clears the slice before it writes, so the new rows are stored first: a
-        # file that cannot be read fails here and leaves the old slice as it was.
-        stored = f"{name}__staging_{uuid.uuid4().hex[:12]}"
-        rows.drop("source_month").write.saveAsTable(stored)
-        spark.sql(
-            "INSERT OVERWRITE TABLE IDENTIFIER(:t) PARTITION (source_month = :m) SELECT * FROM IDENTIFIER(:s)",
-            args={"t": name, "m": month, "s": stored},
-        )
-        spark.sql("DROP TABLE IDENTIFIER(:s)", args={"s": stored})
+    overwrite_slice(spark, month_slice(spark, layout, month), name, "source_month", month)
     return scan_table(spark, name).select(*silver.TRIP_COLUMNS, "source_month")
 
 

@@ -230,9 +230,9 @@ def zone_demand_forecast(zone_trips: DataFrame, month: str) -> DataFrame:
     """Forecast hourly pickups per zone for the day after the landing month.
 
     The forecast for a zone and hour is the mean count of that zone's pickups in the same
-    hour on the same weekday over the landing month, hours without pickups counting 0. The
-    mean divides by the number of such weekdays in the month (a calendar constant), so no
-    zone-by-hour grid is built; zones and hours without history forecast 0 and are omitted.
+    hour on the same weekday over the landing month, hours without pickups counting 0. Every
+    zone with a pickup in the month gets all 24 hours; the counts of a zone (24 at most) are
+    kept as a map, from which its hours are read.
     """
     start = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00"))
     end = start + F.expr("INTERVAL 1 MONTH")
@@ -240,12 +240,12 @@ def zone_demand_forecast(zone_trips: DataFrame, month: str) -> DataFrame:
     in_month = zone_trips.where(
         (F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end) & F.col("pickup_location_id").isNotNull()
     )
-    counts = in_month.groupBy(
-        F.col("pickup_location_id").alias("location_id"),
-        F.weekday("pickup_ts").alias("weekday"),
-        F.hour("pickup_ts").alias("hour"),
-    ).agg(F.count(F.lit(1)).alias("trips"))
-    target = counts.where(F.col("weekday") == F.weekday(target_day))
+    on_weekday = F.when(F.weekday("pickup_ts") == F.weekday(target_day), True)
+    counts = in_month.groupBy(F.col("pickup_location_id").alias("location_id"), F.hour("pickup_ts").alias("hour")).agg(
+        F.count(on_weekday).alias("trips")
+    )
+    zones = counts.groupBy("location_id").agg(F.map_from_entries(F.collect_list(F.struct("hour", "trips"))).alias("by_hour"))
+    target = zones.select("location_id", "by_hour", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     # Number of days in the month that fall on the target weekday (4 or 5).
     days_in_month = F.datediff(F.to_date(end), F.to_date(start))
     offset = F.pmod(F.weekday(target_day) - F.weekday(F.to_date(start)), F.lit(7))
@@ -253,5 +253,5 @@ def zone_demand_forecast(zone_trips: DataFrame, month: str) -> DataFrame:
     return target.select(
         "location_id",
         (F.to_timestamp_ntz(F.date_format(target_day, "yyyy-MM-dd")) + F.make_interval(hours=F.col("hour"))).alias("hour_start"),
-        (F.col("trips") / same_weekdays).alias("forecast_trips"),
+        (F.coalesce(F.try_element_at("by_hour", F.col("hour")), F.lit(0)) / same_weekdays).alias("forecast_trips"),
     )

@@ -9,6 +9,7 @@ exactly the rows the silver tables would hold.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxilake.operators.conform import Target, conform, union_by_name
 from taxilake.operators.summary import preview
@@ -439,8 +440,13 @@ def heavy_hitter_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stratified_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bernoulli sample of each service's trips; a fixed seed repeats the sample on the same input.
+
+    A row's place in its file tells copies of a repeated row apart.
     """
-    return estimates.stratified_trip_sample(_trips(_raw(spark, tables_dir)))
+    raw = _raw(spark, tables_dir)
+    place = Target("place", lambda df: F.struct(df["_metadata.file_name"], df["_metadata.row_index"]))
+    trips = union_by_name(conform(raw.green(), silver.GREEN, [place]), conform(raw.yellow(), silver.YELLOW, [place]))
+    return estimates.stratified_trip_sample(trips, row_id="place")
 
 
 # Graph and fitted models -----------------------------------------------------------------

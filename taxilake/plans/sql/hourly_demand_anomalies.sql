@@ -10,11 +10,12 @@ WITH hours AS (
 ), filled AS (
   SELECT h.service_type, h.hour_start, coalesce(c.trips, 0) AS trips
   FROM hours h LEFT JOIN counts c ON c.service_type = h.service_type AND c.hour_start = h.hour_start
-), scored AS (
-  SELECT *, avg(trips) OVER s AS mean_trips, stddev_pop(trips) OVER s AS sd
+), usual AS (
+  SELECT *, avg(trips) OVER (PARTITION BY service_type, isodow(hour_start), hour(hour_start)) AS mean_trips
   FROM filled
-  WINDOW s AS (PARTITION BY service_type, isodow(hour_start), hour(hour_start))
+), spread AS (
+  SELECT service_type, stddev_pop(trips - mean_trips) AS sd FROM usual GROUP BY service_type
 )
 SELECT service_type, hour_start, trips, mean_trips, (trips - mean_trips) / sd AS z
-FROM scored
+FROM usual JOIN spread USING (service_type)
 WHERE sd > 0 AND abs((trips - mean_trips) / sd) > 3

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,10 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.table(name)
 
 
+def _quoted(*parts: str) -> str:
+    return ".".join(f"`{part.replace('`', '``')}`" for part in parts)
+
+
 def _split(name: str) -> tuple[str, str, str]:
     parts = name.split(".")
     if len(parts) != 3:
@@ -66,33 +71,73 @@ def _split(name: str) -> tuple[str, str, str]:
     return parts[0], parts[1], parts[2]
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a table to another name in its schema, with its partitions if it has any."""
-    _, schema, table = _split(target)
-    partitioned = any(c.isPartition for c in spark.catalog.listColumns(source))
-    spark.sql("ALTER TABLE IDENTIFIER(:s) RENAME TO IDENTIFIER(:t)", args={"s": source, "t": f"{schema}.{table}"})
-    if partitioned:
-        # The rename moves the folders; re-register the partitions at their new locations.
-        spark.sql("ALTER TABLE IDENTIFIER(:t) RECOVER PARTITIONS", args={"t": target})
+def _data_schema(name: str) -> str:
+    """The schema whose tables hold the rows behind a published name."""
+    catalog, schema, _ = _split(name)
+    return _quoted(catalog, f"{schema}__data")
+
+
+def _is_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+
+
+def _view_text(spark: SparkSession, name: str) -> str:
+    """The query behind a published name; empty if there is none."""
+    if not _is_view(spark, name):
+        return ""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(*_split(name))}").where("col_name = 'View Text'").first()["data_type"]
+
+
+def _published(spark: SparkSession, name: str) -> dict[str, str]:
+    """The data tables behind a published name, by the value of their slice (``""``: the whole table)."""
+    text = _view_text(spark, name)
+    return {value or "": table for value, table in re.findall(r"SELECT \*(?:, '([^']*)' AS [^ ]+)? FROM [^ ]+\.`([^`]+)`", text)}
+
+
+def _publish(spark: SparkSession, name: str, tables: dict[str, str], column: str | None = None) -> None:
+    """Let ``name`` show the rows of ``tables``, in one step of the catalog."""
+    parts = [
+        f"SELECT *{f", '{value}' AS {_quoted(column)}" if column else ''} FROM {_data_schema(name)}.{_quoted(table)}"
+        for value, table in sorted(tables.items())
+    ]
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(*_split(name))} AS {' UNION ALL '.join(parts)}")
+
+
+def _store(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = (), version: str | None = None) -> str:
+    """Write rows to a data table of their own and return its name."""
+    catalog, schema, table = _split(name)
+    home = spark.sql(f"DESCRIBE SCHEMA {_quoted(catalog, schema)}").where("info_name = 'Location'").first()["info_value"]
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_data_schema(name)} LOCATION '{home.rstrip('/')}__data'")
+    stored = f"{table}__{version or uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(f"{_data_schema(name)}.{_quoted(stored)}")
+    return stored
 
 
 def recover_table(spark: SparkSession, name: str) -> None:
-    """Undo what a replacement of ``name`` left behind when it was stopped.
+    """Remove what a stopped replacement of ``name`` left behind.
 
-    If it stopped between taking the old table away and putting the new one in place, the
-    old table comes back. Staging tables of stopped replacements are dropped, so a table must
-    have one writer at a time. Call this before reading a table that is about to be replaced.
+    Data tables that no reader can see are dropped, so a table must have one writer at a
+    time. A plain table that was set aside comes back if nothing has taken its place. Call
+    this before reading a table that is about to be replaced.
     """
     catalog, schema, table = _split(name)
-    previous = f"{name}__previous"
-    if spark.catalog.tableExists(previous):
+    aside = f"{name}__replaced"
+    if spark.catalog.tableExists(aside):
         if spark.catalog.tableExists(name):
-            spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": previous})
+            spark.sql(f"DROP TABLE {_quoted(*_split(aside))}")
         else:
-            _rename(spark, previous, name)
-    for row in spark.sql("SHOW TABLES IN IDENTIFIER(:s)", args={"s": f"{catalog}.{schema}"}).collect():
-        if row["tableName"].startswith(f"{table}__staging_".lower()):
-            spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": f"{catalog}.{schema}.{row['tableName']}"})
+            spark.sql(f"ALTER TABLE {_quoted(*_split(aside))} RENAME TO {_quoted(schema, table)}")
+    if spark.catalog.tableExists(name) and not _is_view(spark, name) and any(c.isPartition for c in spark.catalog.listColumns(name)):
+        # A rename moves the folders of partitions; a stop may have left them unregistered.
+        spark.sql(f"ALTER TABLE {_quoted(*_split(name))} RECOVER PARTITIONS")
+    if spark.catalog.databaseExists(_data_schema(name)):
+        seen = set(re.findall(r"`([^`]+)`", _view_text(spark, name)))
+        for row in spark.sql(f"SHOW TABLES IN {_data_schema(name)}").collect():
+            if re.fullmatch(rf"{re.escape(table.lower())}__[0-9a-f]{{12}}", row["tableName"]) and row["tableName"] not in seen:
+                spark.sql(f"DROP TABLE {_data_schema(name)}.{_quoted(row['tableName'])}")
 
 
 def overwrite_table(
@@ -101,22 +146,66 @@ def overwrite_table(
     name: str,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Create or fully replace an unpartitioned (or ``partition_by``) managed table.
+    """Create or fully replace a stored table, partitioned by ``partition_by`` if given.
+
+    The rows go to a new data table in the schema ``<schema>__data``, and ``name`` is a view of
+    it. Replacing the view is the only step that readers notice, and no file is moved or
+    copied. So a failed write or a stop at any point leaves the old rows or the new ones, a plan
+    that reads the table itself can be written back to it, and the next call removes leftovers
+    (see :func:`recover_table`). Rerunning gives the same table. A plain table of that name,
+    made by other means, is replaced too.
+    """
+    recover_table(spark, name)
+    stored = _store(spark, df, name, partition_by)
+    if spark.catalog.tableExists(name) and not _is_view(spark, name):
+        _, schema, table = _split(name)
+        spark.sql(f"ALTER TABLE {_quoted(*_split(name))} RENAME TO {_quoted(schema, f'{table}__replaced')}")
+    _publish(spark, name, {"": stored})
+    recover_table(spark, name)
 
-    The rows are first written to a staging table with a name unique to this call. Only when
-    that write has succeeded is the old table set aside, the staging table renamed and the old
-    one dropped. A failed write leaves the previous table readable, a plan that reads the
-    target itself can be written back to it, and a stop at any point is made good by the next
-    call (see :func:`recover_table`). Rerunning gives the same table.
+
+def overwrite_slice(spark: SparkSession, df: DataFrame, name: str, column: str, value: str) -> None:
+    """Create or replace the rows of a stored table whose ``column`` is ``value``.
+
+    ``df`` holds the rows without that column, which comes last in the table. Each slice is a data
+    table of its own, and readers that filter on the column open only the slices they need. As
+    in :func:`overwrite_table`, the slice changes in a single step of the catalog.
     """
+    if not re.fullmatch(r"[\w.:-]+", value):
+        raise ValueError(f"a slice is named by letters, digits and . : - _, got {value!r}")
     recover_table(spark, name)
-    catalog, schema, table = _split(name)
-    staging = f"{catalog}.{schema}.{table}__staging_{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(staging)
-    if spark.catalog.tableExists(name):
-        _rename(spark, name, f"{name}__previous")
-    _rename(spark, staging, name)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": f"{name}__previous"})
+    slices = _published(spark, name)
+    if "" in slices or (not slices and spark.catalog.tableExists(name)):
+        raise ValueError(f"{name} is not stored in slices")
+    _publish(spark, name, slices | {value: _store(spark, df, name)}, column)
+    recover_table(spark, name)
+
+
+def overwrite_together(spark: SparkSession, tables: dict[str, Callable[[dict[str, DataFrame]], DataFrame]], version_name: str) -> None:
+    """Replace several stored tables so that readers always see versions that belong together.
+
+    ``tables`` maps each name to a function that makes its rows; it gets the new tables before it,
+    as they were stored. ``version_name`` becomes a view with the current version. Until all tables
+    are stored, each name shows its rows of the old version. While the switch is under way, a name
+    shows the old or the new rows depending on the current version, which changes in one step. A
+    table must keep its columns. Names of plain tables are refused.
+    """
+    if plain := [name for name in tables if spark.catalog.tableExists(name) and not _is_view(spark, name)]:
+        raise ValueError(f"plain tables cannot be replaced together: {', '.join(plain)}")
+    current = _quoted(*_split(version_name))
+    if not spark.catalog.tableExists(version_name):
+        spark.sql(f"CREATE VIEW {current} AS SELECT '' AS version")
+    old, new = spark.table(current).first()["version"], uuid.uuid4().hex[:12]
+    stored: dict[str, DataFrame] = {}
+    for name, rows in tables.items():
+        recover_table(spark, name)
+        stored[name] = spark.table(f"{_data_schema(name)}.{_quoted(_store(spark, rows(stored), name, version=new))}")
+    for name in tables:
+        part = lambda version: (
+            f"SELECT * FROM {_data_schema(name)}.{_quoted(f'{_split(name)[2]}__{version}')} WHERE (SELECT version FROM {current}) = '{version}'"
+        )
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(*_split(name))} AS {' UNION ALL '.join(map(part, filter(None, (old, new))))}")
+    spark.sql(f"CREATE OR REPLACE VIEW {current} AS SELECT '{new}' AS version")
+    for name in tables:
+        _publish(spark, name, {"": f"{_split(name)[2]}__{new}"})
+        recover_table(spark, name)

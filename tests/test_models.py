@@ -68,11 +68,12 @@ def test_zone_demand_forecast_matches_brute_force(spark, data_dir):
     ).fetchall()
     target = datetime.date(2024, 2, 1)
     same = [d for d in (datetime.date(2024, 1, i) for i in range(1, 32)) if d.weekday() == target.weekday()]
-    sums = defaultdict(int)
+    sums, zones = defaultdict(int), set()
     for zone, ts in pickups:
-        if zone is not None and datetime.datetime(2024, 1, 1) <= ts < datetime.datetime(2024, 2, 1) and ts.date() in same:
-            sums[(zone, ts.hour)] += 1
-    want = {(z, datetime.datetime(2024, 2, 1, h)): n / len(same) for (z, h), n in sums.items()}
+        if zone is not None and datetime.datetime(2024, 1, 1) <= ts < datetime.datetime(2024, 2, 1):
+            zones.add(zone)
+            sums[(zone, ts.hour)] += ts.date() in same
+    want = {(z, datetime.datetime(2024, 2, 1, h)): sums[(z, h)] / len(same) for z in zones for h in range(24)}
     got = {(r[0], r[1]): r[2] for r in reports.zone_demand_forecast(spark, tables).collect()}
     assert got.keys() == want.keys()
     for k in want:
