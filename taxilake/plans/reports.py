@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from taxilake.operators.conform import Target, conform, union_by_name
 from taxilake.operators.summary import preview
-from taxilake.plans import estimates, fleet, flows, gold, models, quality, silver, zone_history
+from taxilake.plans import deliveries, estimates, fleet, flows, gold, models, quality, silver, zone_history
 from taxilake.sources.files import RawTables
 
 LANDING_MONTH = "2024-01"
@@ -449,6 +449,12 @@ def stratified_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.stratified_trip_sample(trips, row_id="place")
 
 
+def trip_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Green records that the reissued file of the month adds, drops or repeats."""
+    raw = _raw(spark, tables_dir)
+    return deliveries.file_changes(raw.green(), raw.table("green_tripdata_reissued"), "lpep_pickup_datetime")
+
+
 # Graph and fitted models -----------------------------------------------------------------
 
 

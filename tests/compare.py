@@ -8,7 +8,10 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("green_tripdata", "yellow_tripdata", "yellow_tripdata_legacy", "taxi_zone_lookup", "taxi_zone_lookup_monthly")
+RAW_TABLES = (
+    "green_tripdata", "yellow_tripdata", "yellow_tripdata_legacy", "taxi_zone_lookup", "taxi_zone_lookup_monthly",
+    "green_tripdata_next", "yellow_tripdata_next", "green_tripdata_reissued",
+)
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
