@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.functions.columns import row_draw
@@ -18,6 +18,8 @@ from taxilake.functions.columns import row_draw
 QUANTILE_ACCURACY = 1000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Size of stored quantile sketches (rank error about 0.5%) and, as a power of two, of stored distinct sketches.
+STORED_K, STORED_LG_K = 800, 12
 
 
 def approx_distance_quantiles(trips: DataFrame) -> DataFrame:
@@ -96,3 +98,33 @@ def stratified_trip_sample(
             rate = F.when(F.col("service_type") == service, share).otherwise(rate)
     sample = trips.where(row_draw(trips, seed) < rate)
     return sample if row_id is None else sample.drop(row_id)
+
+
+def zone_day_summaries(zone_trips: DataFrame) -> DataFrame:
+    """Per day and pickup zone: trips, and sketches of the dropoff zones and of the totals.
+
+    The sketches have a bounded size whatever the number of trips. Those of any days or zones can be
+    merged, so :func:`summarize_range` answers questions about them without the trips.
+    """
+    return zone_trips.where(F.col("pickup_location_id").isNotNull()).groupBy("trip_date", "pickup_location_id").agg(
+        F.count("*").alias("trips"),
+        F.hll_sketch_agg("dropoff_location_id", STORED_LG_K).alias("dropoff_sketch"),
+        F.kll_sketch_agg_double("total_amount", STORED_K).alias("total_sketch"),
+    )
+
+
+def summarize_range(summaries: DataFrame, *by: str | Column) -> DataFrame:
+    """Answers from stored :func:`zone_day_summaries`, one row per group of ``by``.
+
+    ``trips`` is exact, ``dropoff_zones`` an estimated number of different zones, ``p50_total`` and
+    ``p95_total`` are totals that occurred, near the median and the 95th percentile.
+    """
+    merged = summaries.groupBy(*by).agg(
+        F.sum("trips").alias("trips"),
+        F.hll_sketch_estimate(F.hll_union_agg("dropoff_sketch")).alias("dropoff_zones"),
+        F.kll_merge_agg_double("total_sketch").alias("totals"),
+    )
+    # An empty sketch has no quantiles.
+    known = F.kll_sketch_get_n_double("totals") > 0
+    at = lambda rank: F.when(known, F.kll_sketch_get_quantile_double("totals", F.lit(rank)))
+    return merged.select("*", at(0.5).alias("p50_total"), at(0.95).alias("p95_total")).drop("totals")

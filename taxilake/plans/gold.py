@@ -607,3 +607,27 @@ def hourly_demand_outliers(trips: DataFrame, month: str, threshold: float = 3.0)
         )
         .where(F.abs("z") > threshold)
     )
+
+
+#: Reporting levels from the top down, each with the column that it adds to those above.
+LEVELS = {"total": None, "service": "service_type", "day": "trip_date", "borough": "pickup_borough", "zone": "pickup_location_id"}
+
+
+def trip_totals_by_level(zone_trips: DataFrame, zones: DataFrame, n_zones: int) -> DataFrame:
+    """Trips and revenue of every reporting level, from the grand total to a day's zones.
+
+    Columns below a row's ``level`` are NULL; a NULL at or above it is a group of its own, such as
+    the trips without a borough. Trips are summed per zone and day before boroughs are looked up,
+    and all levels come from that one pass over them.
+    """
+    daily = zone_trips.groupBy("service_type", "trip_date", "pickup_location_id").agg(
+        F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    names = zones.select(F.col("location_id").alias("pickup_location_id"), F.lower(strip(F.col("borough"))).alias("pickup_borough"))
+    daily = size_checked_join(daily, names, "pickup_location_id", "left", dim_rows=n_zones)
+    columns = [column for column in LEVELS.values() if column]
+    # Each column that is summed over sets one more of the lowest bits of the grouping id.
+    level = F.element_at(F.array(*map(F.lit, LEVELS)), F.lit(len(LEVELS)) - F.bit_count(F.grouping_id()))
+    return daily.rollup(*columns).agg(level.alias("level"), F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")).select(
+        "level", *columns, "trips", "revenue"
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.conform import union_by_name
-from taxilake.plans import fleet, gold, quality, silver, zone_history
+from taxilake.plans import estimates, fleet, gold, quality, silver, zone_history
 from taxilake.sources.catalog import Layout, ensure_schemas, overwrite_slice, overwrite_table, recover_table, scan_table
 from taxilake.sources.files import scan_csv, scan_trip_month
 
@@ -149,3 +149,21 @@ def store_zone_history(
     name = layout.silver_table(table)
     overwrite_table(spark, zone_history.zone_dimension_history(lookups), name)
     return scan_table(spark, name)
+
+
+def publish_zone_day_summaries(spark: SparkSession, layout: Layout, table: str = "zone_day_summaries") -> DataFrame:
+    """Gold summaries per day and pickup zone, from the bronze feeds; the table is fully replaced."""
+    ensure_schemas(spark, layout, ("gold",))
+    trips = silver.zone_trips(
+        scan_table(spark, layout.bronze_table("green_tripdata")),
+        scan_table(spark, layout.bronze_table("yellow_tripdata")),
+    )
+    name = layout.gold_table(table)
+    overwrite_table(spark, estimates.zone_day_summaries(trips), name)
+    return scan_table(spark, name)
+
+
+def weekly_zone_summaries(spark: SparkSession, layout: Layout, table: str = "zone_day_summaries") -> DataFrame:
+    """Trips, dropoff zones and usual totals per pickup zone and week (from Monday), from the stored summaries."""
+    week = F.date_trunc("week", F.col("trip_date").cast("timestamp_ntz")).cast("date").alias("week_start")
+    return estimates.summarize_range(scan_table(spark, layout.gold_table(table)), "pickup_location_id", week)

@@ -449,6 +449,12 @@ def stratified_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.stratified_trip_sample(trips, row_id="place")
 
 
+def trip_totals_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue at every reporting level, from the grand total to a day's zones."""
+    raw = _raw(spark, tables_dir)
+    return gold.trip_totals_by_level(_zone_trips(raw), *_zones(raw))
+
+
 def trip_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Green records that the reissued file of the month adds, drops or repeats."""
     raw = _raw(spark, tables_dir)

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from taxilake.functions.columns import minutes_between
 from taxilake.operators.conform import FeedSpec, union_all_by_name, union_by_name
 from taxilake.operators.summary import table_summary
 from taxilake.plans import gold, quality, silver
@@ -282,3 +283,43 @@ def late_trip_audit(
 
     run(stream.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint))
     return spark.read.schema(late_schema).parquet(late_path)
+
+
+def vendor_silences(
+    spark: SparkSession, sources: dict[str, tuple[str, StructType]], month: str, target: str, checkpoint: str, minutes: int = 60
+) -> DataFrame:
+    """Stretches of more than ``minutes`` (60 or more) without a pickup, per service and vendor, in a landing month.
+
+    Of each hour, only the first and the last pickup can border such a stretch. The stream keeps
+    them per service, vendor and day, and a batch replaces the days that it touched in ``target``.
+    A late trip thereby moves, splits or ends a silence that was reported before, and neither the
+    order of trips nor repeated ones matter. Replaying a batch after a restart writes the same
+    hours, so each silence is reported once. Trips without a vendor are left out.
+    """
+    if minutes < 60:
+        raise ValueError("silences shorter than an hour can lie within one")
+    start, end = gold.month_range(month)
+    hour = F.hour("pickup_ts")
+    trips = conformed_stream(spark, sources).where((F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end) & F.col("vendor_id").isNotNull())
+    in_hour = [F.when(hour == h, F.col("pickup_ts")) for h in range(24)]
+    daily = trips.groupBy("service_type", "vendor_id", "trip_date").agg(
+        F.array(*map(F.min, in_hour)).alias("first"), F.array(*map(F.max, in_hour)).alias("last")
+    )
+
+    def write_days(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.select("service_type", "vendor_id", "trip_date", F.inline(F.arrays_zip("first", "last"))).where("first IS NOT NULL")
+        # The folder carries its own copy of the vendor, as folder names are read back as numbers.
+        keys = ["service_type", "vendor", "trip_date"]
+        _replace_partitions(target, keys)(hours.withColumn("vendor", F.concat(F.lit("vendor-"), "vendor_id")), batch_id)
+
+    run(daily.writeStream.outputMode("update").foreachBatch(write_days).option("checkpointLocation", checkpoint))
+    columns = "vendor_id string, first timestamp_ntz, last timestamp_ntz, service_type string, vendor string, trip_date date"
+    in_order = Window.partitionBy("service_type", "vendor_id").orderBy("first")
+    gaps = _stored(spark, target, columns).withColumn("silent_from", F.lag("last").over(in_order))
+    return gaps.select(
+        "service_type",
+        "vendor_id",
+        "silent_from",
+        F.col("first").alias("silent_until"),
+        minutes_between(F.col("silent_from"), F.col("first")).alias("silent_minutes"),
+    ).where(F.col("silent_minutes") > minutes)

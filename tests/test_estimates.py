@@ -1,12 +1,16 @@
 """Approximate reports stay within their stated error bounds of the exact answers."""
 
+import datetime
 import math
 import os
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from taxilake.plans import reports
+from taxilake.plans import estimates, reports, silver
 from taxilake.plans.sql import load_sql
+from taxilake.sources.files import RawTables
 from tests.compare import duckdb_rows
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -100,3 +104,23 @@ def test_heavy_hitters_meet_the_thresholds(spark, data_dir, folder):
             assert z not in got
     for z, est in got.items():
         assert abs(est - counts[z]) <= 0.005 * n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_merged_summaries_answer_any_range(spark, data_dir, folder, scratch_dir):
+    raw = RawTables(spark, os.path.join(data_dir, folder))
+    trips = silver.zone_trips(raw.green(), raw.yellow())
+    estimates.zone_day_summaries(trips).write.parquet(f"{scratch_dir}/summaries")
+    stored = spark.read.parquet(f"{scratch_dir}/summaries")
+    first, last = datetime.date(2024, 1, 3), datetime.date(2024, 1, 17)
+    found = {r.pickup_location_id: r for r in estimates.summarize_range(stored.where(F.col("trip_date").between(first, last)), "pickup_location_id").collect()}
+    rows = defaultdict(list)
+    for r in trips.where(F.col("trip_date").between(first, last)).collect():
+        rows[r.pickup_location_id].append(r)
+    assert found.keys() == rows.keys()
+    for zone, own in rows.items():
+        zones, totals = len({r.dropoff_location_id for r in own}), sorted(r.total_amount for r in own)
+        assert found[zone].trips == len(own)
+        assert abs(found[zone].dropoff_zones - zones) <= max(1, 0.05 * zones)
+        assert rank_ok(totals, found[zone].p50_total, 0.5, 0.03)
+        assert rank_ok(totals, found[zone].p95_total, 0.95, 0.03)
