@@ -7,9 +7,10 @@ same table as a single run.
 
 from __future__ import annotations
 
+import math
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.conform import union_by_name
@@ -167,3 +168,35 @@ def weekly_zone_summaries(spark: SparkSession, layout: Layout, table: str = "zon
     """Trips, dropoff zones and usual totals per pickup zone and week (from Monday), from the stored summaries."""
     week = F.date_trunc("week", F.col("trip_date").cast("timestamp_ntz")).cast("date").alias("week_start")
     return estimates.summarize_range(scan_table(spark, layout.gold_table(table)), "pickup_location_id", week)
+
+
+def _edges(trips: DataFrame, value: Column, parts: int) -> list:
+    """Values that cut the trips into ``parts`` groups of about the same size; a frequent value may cut once only."""
+    found = trips.agg(F.percentile_approx(value, [i / parts for i in range(1, parts)], 10 * parts)).first()[0]
+    return sorted(set(found or []))
+
+
+def store_trips_by_zone_and_time(
+    spark: SparkSession, layout: Layout, table: str = "trips_by_zone_and_time", rows_per_file: int = 2_000_000, least_parts: int = 12
+) -> DataFrame:
+    """Store zone trips so that readers of one pickup zone, or of one hour, open few files.
+
+    Trips are cut into ranges of zones and ranges of time, of about equal size each, and every pair of
+    ranges becomes one file. Parquet keeps the smallest and largest value of each file, by which
+    readers skip the others: of n x n files, a zone or an hour needs about n. The table is fully
+    replaced. Returns it with ``data_file``, the name of each row's file.
+    """
+    ensure_schemas(spark, layout, ("silver",))
+    trips = silver.zone_trips(
+        scan_table(spark, layout.bronze_table("green_tripdata")),
+        scan_table(spark, layout.bronze_table("yellow_tripdata")),
+    )
+    parts = max(least_parts, math.ceil((trips.count() / rows_per_file) ** 0.5))
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("pickup_ts"))
+    zone = F.coalesce("pickup_location_id", F.lit(-1))
+    # The number of edges at or below a value is the number of its range.
+    place = lambda value, edges: F.size(F.filter(F.array(*map(F.lit, edges)).cast("array<long>"), lambda edge: edge <= value))
+    file = place(zone, _edges(trips, zone, parts)) * parts + place(seconds, _edges(trips, seconds, parts))
+    name = layout.silver_table(table)
+    overwrite_table(spark, trips.repartitionById(parts * parts, file).sortWithinPartitions("pickup_location_id", "pickup_ts"), name)
+    return scan_table(spark, name).withColumn("data_file", F.substring_index(F.input_file_name(), "/", -1))

@@ -8,12 +8,14 @@ exactly the rows the silver tables would hold.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.conform import Target, conform, union_by_name
 from taxilake.operators.summary import preview
-from taxilake.plans import deliveries, estimates, fleet, flows, gold, models, quality, silver, zone_history
+from taxilake.plans import deliveries, estimates, fleet, flows, gold, models, quality, shifts, silver, travel, zone_history
 from taxilake.sources.files import RawTables
 
 LANDING_MONTH = "2024-01"
@@ -455,6 +457,24 @@ def trip_totals_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.trip_totals_by_level(_zone_trips(raw), *_zones(raw))
 
 
+def legacy_turnarounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy dropoffs per hour, and how many had another pickup within 500 metres and 15 minutes."""
+    return travel.legacy_turnarounds(_raw(spark, tables_dir).yellow_legacy())
+
+
+def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median minutes between zones, and the fastest way by any chain of zones."""
+    return travel.zone_travel_times(_zone_trips(_raw(spark, tables_dir)))
+
+
+def zone_demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of dates in January and February on which a zone's daily pickups kept their level."""
+    raw = _raw(spark, tables_dir)
+    later = silver.zone_trips(raw.table("green_tripdata_next"), raw.table("yellow_tripdata_next"))
+    trips = silver.all_trips(_zone_trips(raw), later)
+    return shifts.zone_demand_shifts(trips, datetime.date(2024, 1, 1), datetime.date(2024, 2, 29))
+
+
 def trip_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Green records that the reissued file of the month adds, drops or repeats."""
     raw = _raw(spark, tables_dir)

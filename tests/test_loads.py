@@ -1,6 +1,14 @@
-"""Keyed merge of a zone lookup into a dimension."""
+"""Keyed merge of a zone lookup into a dimension, and trips stored for lookups by zone or time."""
 
+import os
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from taxilake.plans import loads, silver
 from taxilake.plans.loads import merge_zone_dimension
+from taxilake.sources.catalog import Layout, ensure_schemas, overwrite_table
+from taxilake.sources.files import RawTables
 
 LOOKUP = "LocationID string, Borough string, Zone string, service_zone string"
 DIM = "location_id int, borough string, zone string, service_zone string"
@@ -28,3 +36,27 @@ def test_merge_updates_inserts_and_keeps(spark):
     ]
     twice = merge_zone_dimension(merge_zone_dimension(current, lookup), lookup)
     assert sorted(twice.collect()) == got
+
+
+def test_a_zone_or_an_hour_opens_few_files(spark, data_dir, scratch_dir):
+    layout = Layout("unused", bronze="few_bronze", silver="few_silver", location=scratch_dir)
+    ensure_schemas(spark, layout, ("bronze", "silver"))
+    raw = RawTables(spark, os.path.join(data_dir, "sf0.1"))
+    overwrite_table(spark, raw.green(), layout.bronze_table("green_tripdata"))
+    overwrite_table(spark, raw.yellow(), layout.bronze_table("yellow_tripdata"))
+    stored = loads.store_trips_by_zone_and_time(spark, layout).persist()
+    expected = silver.zone_trips(raw.green(), raw.yellow())
+    assert stored.count() == expected.count()
+    assert stored.drop("data_file").exceptAll(expected).isEmpty()
+    hour = F.floor(F.timestamp_diff("SECOND", F.lit("2024-01-01").cast("timestamp_ntz"), F.col("pickup_ts")) / 3600)
+    for value, wanted in ((F.col("pickup_location_id"), None), (hour, range(744))):
+        trips = Counter(dict(map(tuple, stored.groupBy(value).count().collect())))
+        files = stored.groupBy("data_file").agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n")).collect()
+        inside = {(r.data_file, r[1]): r[2] for r in stored.groupBy("data_file", value).count().collect()}
+        for one in wanted or trips:
+            opened = [f for f in files if f.low <= one <= f.high]
+            others = sum(f.n - inside.get((f.data_file, one), 0) for f in opened)
+            assert others <= (sum(trips.values()) - trips[one]) / 4
+    stored.unpersist()
+    for schema in ("few_bronze", "few_silver", "few_bronze__data", "few_silver__data"):
+        spark.sql(f"DROP SCHEMA {schema} CASCADE")
