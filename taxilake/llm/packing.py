@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from taxilake.llm.arrays import SPACE, flat, ranges, slices, span_hashes
 from taxilake.llm.scratch import Scratch
@@ -76,9 +77,25 @@ class WordTokenizer:
         ranks = {bytes(byte[c] for c in token): id_ for token, id_ in vocabulary.items() if token not in added}
         self.encoding = tiktoken.Encoding("file", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.feed = ranks[b"\n"]
+        self.added, self.library = added, Tokenizer.from_file(path)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, and where each text's begin."""
+        """Ids of all texts end to end, and where each text's begin.
+
+        Texts that hold one of the file's added tokens, such as an end mark, go to ``tokenizers``.
+        """
+        marked = np.zeros(len(texts), bool)
+        for token in self.added:
+            marked |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        ids, bounds = self._encode_words(texts)
+        if not marked.any():
+            return ids, bounds
+        parts = np.split(ids, bounds[1:-1])
+        for row in np.flatnonzero(marked).tolist():
+            parts[row] = np.array(self.library.encode(texts[row].as_py(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat(texts)
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
@@ -116,13 +133,17 @@ class WordTokenizer:
 
 
 @cache
-def _tokenizer(path: str) -> WordTokenizer:
+def load_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _cut(path: str, size: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(path)
+        tokenizer = load_tokenizer(path)
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 flat_ids, bounds = tokenizer.encode(part.column("text"))
@@ -198,7 +219,7 @@ def pack_documents(
     as little-endian unsigned 32-bit integers, ``sequence_id`` and ``offset``. Each input row is
     packed, repeated ones too. Other columns are ignored.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer or default_tokenizer()
     scratch = Scratch(documents.sparkSession, "packing")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     fields = _PIECE + (", ids binary" if with_ids else "")

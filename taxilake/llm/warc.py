@@ -13,15 +13,19 @@ import gzip
 import hashlib
 import io
 import json
+import os
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilake.llm.scratch import Scratch
 from taxilake.operators.joins import size_checked_join
 
 #: Payload bytes of a shard, compressed bytes at which a file ends, and the smallest payload
@@ -32,7 +36,11 @@ SMALLEST_REVISIT = 100
 MANIFEST = "manifest.json"
 _DATE = "2000-01-01T00:00:00Z"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_STEPS = 4096
+
+
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder; Spark's names for S3 are accepted."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -57,7 +65,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
 
 def _write(folder: str, file_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         attempt = f"{root}/_temporary/{uuid.uuid4().hex}"
         store.create_dir(attempt)
         out, shard, number, done = None, None, 0, []
@@ -89,6 +97,51 @@ def _write(folder: str, file_bytes: int):
     return run
 
 
+def _order_key(page_id: Column, digest: Column) -> Column:
+    """Text that sorts like page id (nulls first), then digest."""
+    number = F.lpad(F.hex(page_id.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    return F.concat(F.coalesce(number, F.lit("0" * 16)), F.lower(digest))
+
+
+def _cut_shards(keys: DataFrame, shard_bytes: int) -> tuple[int, int, DataFrame]:
+    """Cut the sorted keys into shards of about equal bytes: their number, and a table to find them by.
+
+    Bytes are summed per beginning of the keys, and beginnings that hold more than a shard are
+    divided again by longer ones, so neither a gap in the ids nor a frequent id fills a shard. The
+    cuts follow from the pages alone. Only records of one id and payload stay together. The table
+    has, for each of at most 4,096 first beginnings (``step``, of the length returned), the shard
+    that it starts in and the keys at which further ones begin.
+    """
+    def sums(rows: DataFrame, prefix: Column) -> list:
+        return rows.groupBy(prefix.alias("prefix")).agg(F.sum("size").alias("size"), F.min("key").alias("low"), F.max("key").alias("high")).collect()
+
+    low, high = keys.agg(F.min("key"), F.max("key")).first()
+    length = len(os.path.commonprefix([low or "", high or ""])) + 3
+    parts, open_ = {}, sums(keys, F.substring("key", 1, length))
+    first = sorted(part["prefix"] for part in open_)
+    while open_:
+        large = {part["prefix"]: part for part in open_ if part["size"] > shard_bytes and part["low"] != part["high"]}
+        parts |= {part["prefix"]: part["size"] for part in open_ if part["prefix"] not in large}
+        if not large:
+            break
+        longer = [(k, len(k), len(os.path.commonprefix([part["low"], part["high"]])) + 2) for k, part in large.items()]
+        table = keys.sparkSession.createDataFrame(longer, "old string, size_old int, size_new int")
+        # Beginnings that are divided are no more than there are shards.
+        inside = keys.join(F.broadcast(table), F.expr("substring(key, 1, size_old) = old"))
+        open_ = sums(inside, F.expr("substring(key, 1, size_new)"))
+    shard, filled, bases, bounds = 0, 0, {}, defaultdict(list)
+    for prefix, size in sorted(parts.items()):
+        step = prefix[:length]
+        if filled and filled + size > shard_bytes:
+            shard, filled = shard + 1, 0
+            if step in bases:
+                bounds[step].append(prefix)
+        bases.setdefault(step, shard)
+        filled += size
+    rows = [(step, bases[step], bounds[step]) for step in first]
+    return shard + 1, length, keys.sparkSession.createDataFrame(rows, "step string, base int, bounds array<string>")
+
+
 def write_warc(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> list[dict]:
     """Write a record for each row of ``pages`` (page_id, url, html) into a new folder; returns the manifest.
 
@@ -98,7 +151,7 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, fi
     sorts first and is only referred to by nothing. ``folder`` must be reachable by the
     driver and all executors; a finished archive in it is an error. Other columns are ignored.
     """
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = _store(folder)
     store.create_dir(root)
     if store.get_file_info(f"{root}/{MANIFEST}").type != fs.FileType.NotFound:
         raise FileExistsError(f"{folder} holds a finished archive")
@@ -111,20 +164,14 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, fi
     rows = size_checked_join(rows, copied, "digest").withColumn(
         "refers_to", F.when((F.col("size") >= SMALLEST_REVISIT) & ~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     )
-    # Shards are runs of equal steps of the id range, cut by the exact bytes in each step.
-    low, high = pages.agg(F.min(F.col("page_id").cast("long")), F.max(F.col("page_id").cast("long"))).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // _STEPS))
-    step = F.coalesce(F.floor((F.col("page_id") - F.lit(low or 0)) / width).cast("int"), F.lit(0))
-    sizes = dict(rows.groupBy(step.alias("step")).agg(F.sum(F.col("size") + 500)).collect())
-    shards, filled = [0], 0
-    for k in range(_STEPS):
-        if filled and filled + sizes.get(k, 0) > shard_bytes:
-            shards[-1], filled = shards[-1] + 1, 0
-        filled += sizes.get(k, 0)
-        shards.append(shards[-1])
-    rows = rows.withColumn("shard", F.element_at(F.array(*map(F.lit, shards)), step + 1))
+    rows = rows.withColumn("key", _order_key(F.col("page_id"), F.col("digest")))
+    keys = Scratch(pages.sparkSession, "warc").keep(rows.select("key", (F.col("size") + 500).alias("size")))
+    shards, length, steps = _cut_shards(keys, shard_bytes)
+    # The steps are few, and all of them together hold a bound per shard.
+    rows = rows.withColumn("step", F.substring("key", 1, length)).join(F.broadcast(steps), "step")
+    rows = rows.withColumn("shard", F.col("base") + F.size(F.filter("bounds", lambda bound: bound <= F.col("key"))))
     rows = rows.select("shard", "page_id", "url", "html", "digest", "refers_to")
-    written = rows.repartition(shards[-1] + 1, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
+    written = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
     fields = "name string, written string, records long, bytes long, sha256 string"
     files = [r.asDict() for r in written.mapInArrow(_write(folder, file_bytes), fields).collect()]
     files.sort(key=lambda f: f["name"])
@@ -155,7 +202,7 @@ def _read(folder: str):
     page = lambda name: int(x) if (x := name.split(":")[2]) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         schema = pa.schema(
             [("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
             + [("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()), ("payload", pa.binary())]
@@ -185,7 +232,7 @@ def _read(folder: str):
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a finished archive; a revisit has its response's size and digest but no payload."""
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = _store(folder)
     with store.open_input_file(f"{root}/{MANIFEST}") as stream:
         names = [(file["name"],) for file in json.loads(stream.read())]
     files = spark.createDataFrame(names, "name string").repartition(max(1, len(names)))

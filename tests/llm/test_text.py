@@ -78,12 +78,11 @@ def test_packed_pieces_restore_every_text(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(1)
-    texts = [None, "", "  two  spaces\n\n end ", "don't  we'll 's", "a　\n b 12ab é", "<|endoftext|>", words(rng, 3000)]
+    texts = [None, "", "  two  spaces\n\n end ", "don't  we'll 's", "a　\n b 12ab é", "<|endoftext|>", "a <|endoftext|> b", words(rng, 3000)]
     texts += [words(rng, rng.randrange(1, 400)) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("length", F.lit("own"))
     rows = packing.pack_documents(docs).collect()
     plain, whole = Tokenizer.from_file(path), {}
-    plain.encode_special_tokens = True
     places = {}
     for row in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         ids = np.frombuffer(row.ids, "<u4")

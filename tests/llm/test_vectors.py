@@ -81,3 +81,15 @@ def test_archive_round_trip(spark, scratch_dir):
     with pytest.raises(FileExistsError):
         warc.write_warc(frame, f"{scratch_dir}/one")
     assert warc.write_warc(frame.limit(0), f"{scratch_dir}/none") == [] and warc.read_warc(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_far_off_null_and_frequent_ids_do_not_fill_one_shard(spark, scratch_dir):
+    html = F.concat(F.lit("<p>"), F.sha2(F.col("n").cast("string"), 256), F.lit("</p>"))
+    pages = spark.range(3000).withColumnRenamed("id", "n").select(
+        F.when(F.col("n") == 0, F.lit(10**15)).when(F.col("n") % 3 == 1, F.lit(7)).when(F.col("n") % 3 == 2, F.col("n")).alias("page_id"),
+        F.lit("http://example.org").alias("url"), html.alias("html"), F.lit("own").alias("shard"),
+    )
+    files = warc.write_warc(pages, f"{scratch_dir}/skewed", shard_bytes=60_000)
+    assert sum(f["records"] for f in files) == 3000
+    assert len(files) > 25 and max(f["records"] for f in files) <= 110
+    assert warc.read_warc(spark, f"{scratch_dir}/skewed").select("page_id", "payload_digest").distinct().count() == 3000
