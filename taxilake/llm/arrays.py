@@ -6,6 +6,7 @@ a task does not depend on how long its documents are (beyond the longest single
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +21,23 @@ _BYTES = np.random.default_rng(20240131).integers(1, 2**63, 256, dtype=np.uint64
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: The C library's own way to shrink the heap, where it has one.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; workers live on after their tasks, beside those of other steps."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose ``column`` holds about ``size`` bytes (one row at least)."""
+    """Cut a batch into runs of rows whose ``column`` holds about ``size`` bytes (one row at least).
+
+    What the caller freed meanwhile is released after the last one.
+    """
     if not batch.num_rows:
         return
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -35,6 +48,7 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         stop = max(start + 1, int(np.searchsorted(ends, base + size, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+    release_memory()
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

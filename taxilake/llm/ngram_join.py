@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilake.llm.arrays import LOWER, flat, gram_hashes, mix, ranges, slices, span_hashes, word_bounds
+from taxilake.llm.arrays import LOWER, flat, gram_hashes, mix, ranges, release_memory, slices, span_hashes, word_bounds
 from taxilake.llm.scratch import Scratch
 from taxilake.llm.streams import sorted_groups
 from taxilake.operators.graph import connected_components
@@ -68,6 +68,8 @@ def _segments(band: int, percent: int) -> int:
     k = 8
     while max(missed(k, low), missed(k, high)) > math.log(MISS) and k < low:
         k += max(1, k // 16)
+    if max(missed(k, low), missed(k, high)) > math.log(MISS):
+        raise ValueError(f"sets that are only {percent} % alike could be missed; ask for a higher similarity")
     return k
 
 
@@ -229,6 +231,9 @@ def _link_groups(n: int, percent: int, column: str):
             found = link_sets(ids, grams, np.array(bounds), percent, asked)
             moved = found != ids
             yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(found[moved])], ["a", "b"])
+            if len(grams) > 200_000:
+                del rows, grams
+                release_memory()
 
     return run
 
@@ -267,7 +272,6 @@ def _link_blocks(
     missing joins two components that share a key, and one of them is not the group's
     largest: the sets outside the largest that hold such a key are looked up as well.
     """
-    rows = scratch.keep(rows)
     sets = rows.select("grp", "doc_id").distinct()
     nth = F.row_number().over(Window.partitionBy("grp").orderBy(F.xxhash64("doc_id"), "doc_id"))
     asked = sets.withColumn("nth", nth).where(F.col("nth") <= LOOKUPS).select("doc_id")
@@ -300,8 +304,9 @@ def ngram_components(
     linked with nothing. Returns one row per input row: ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest id reachable by links. Rows with one id count as one
     document with the links of each; a row with a null id is linked with nothing and has a
-    null component. Other columns are ignored.
+    null component. Other columns are ignored. A similarity too low to find all links is refused.
     """
+    _segments(0, percent)
     scratch = Scratch(documents.sparkSession, "ngram-join")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = scratch.keep(
@@ -332,11 +337,13 @@ def ngram_components(
     else:
         dealt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("total") / group_shingles))
         blocks = members.join(F.broadcast(heavy), "grp").withColumn("block", F.xxhash64("grp", dealt)).drop("total")
+        blocks = scratch.keep(blocks)
         # An id with several texts ties the components of those together.
         several = usable.select("doc_id", *prints).join(tied, "doc_id").join(first, prints)
         across = _link_blocks(blocks, firsts.select("doc_id", "keys"), n, percent, group_shingles, scratch)
         links = links.union(across).union(several.where("doc_id != first_id").select("doc_id", "first_id"))
         links = scratch.keep(links)
+        scratch.drop(blocks)
         parts = connected_components(links.select(F.col("a").alias("id")).union(links.select("b")).distinct(), links)
     first = first.join(parts, first["first_id"] == parts["id"], "left").select(
         *prints, F.coalesce("component", "first_id").alias("component_id")

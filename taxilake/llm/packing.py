@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from taxilake.llm.arrays import SPACE, flat, ranges, slices, span_hashes
+from taxilake.llm.arrays import SPACE, flat, ranges, release_memory, slices, span_hashes
 from taxilake.llm.scratch import Scratch
 from taxilake.llm.streams import sorted_groups
 
 #: Pieces that one task packs together.
 SHARD_PIECES = 20_000
 #: Text bytes that are tokenised at once.
-SLICE = 2_000_000
+SLICE = 1_000_000
 #: The id that ends a document.
 END = 0
 #: White space beyond ASCII; a text that holds any is tokenised as one run.
@@ -77,7 +77,7 @@ class WordTokenizer:
         ranks = {bytes(byte[c] for c in token): id_ for token, id_ in vocabulary.items() if token not in added}
         self.encoding = tiktoken.Encoding("file", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.feed = ranks[b"\n"]
-        self.added, self.library = added, Tokenizer.from_file(path)
+        self.added, self.path = added, path
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's begin.
@@ -90,9 +90,10 @@ class WordTokenizer:
         ids, bounds = self._encode_words(texts)
         if not marked.any():
             return ids, bounds
-        parts = np.split(ids, bounds[1:-1])
+        # Few texts hold a mark, so the library's tokenizer is not kept in memory.
+        library, parts = Tokenizer.from_file(self.path), np.split(ids, bounds[1:-1])
         for row in np.flatnonzero(marked).tolist():
-            parts[row] = np.array(self.library.encode(texts[row].as_py(), add_special_tokens=False).ids, np.uint32)
+            parts[row] = np.array(library.encode(texts[row].as_py(), add_special_tokens=False).ids, np.uint32)
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -199,10 +200,14 @@ def _pack(capacity: Capacity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in sorted_groups(batches, "shard"):
             order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")]
-            rows = rows.sort_by(order).drop_columns("shard")
-            number, offset = best_fit(rows.column("length").to_numpy(), capacity)
-            rows = rows.append_column("sequence_id", pa.array(number + (int(shard) << 32)))
+            # Pieces are placed in this order, but the rows with their ids stay where they are.
+            order = pc.sort_indices(rows.select([name for name, _ in order]), order).to_numpy()
+            number, offset = np.empty(len(rows), np.int64), np.empty(len(rows), np.int64)
+            number[order], offset[order] = best_fit(rows.column("length").to_numpy()[order], capacity)
+            rows = rows.drop_columns("shard").append_column("sequence_id", pa.array(number + (int(shard) << 32)))
             yield from rows.append_column("offset", pa.array(offset)).to_batches()
+            del rows
+            release_memory()
 
     return run
 

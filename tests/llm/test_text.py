@@ -73,6 +73,12 @@ def test_ngram_components_with_repeated_and_null_ids(spark):
     assert ngram_join.ngram_components(docs.limit(0)).count() == 0
 
 
+def test_similarities_that_could_miss_links_are_refused(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="missed"):
+        ngram_join.ngram_components(docs, percent=50)
+
+
 def test_packed_pieces_restore_every_text(spark):
     from tokenizers import Tokenizer
 
@@ -183,7 +189,7 @@ def test_raking_meets_all_marginals():
 
 def test_mixing_keeps_the_asked_shares(spark):
     docs = spark.range(6000).select(
-        F.col("id").alias("doc_id"), F.lit("some text here").alias("text"), F.lit(None).cast("string").alias("topic"),
+        F.col("id").alias("doc_id"), F.lit("some text here").alias("text"), F.lit(4).alias("tokens"), F.lit(None).cast("string").alias("topic"),
         F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("source"), F.lit("en").alias("lang"),
     )
     kept = mixing.mix_documents(docs, {"source": {"a": 0.5, "b": 0.5}}, keep=0.4)
