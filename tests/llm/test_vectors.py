@@ -52,6 +52,7 @@ def test_large_group_of_near_copies_keeps_its_links(spark):
 def test_top_products_match_brute_force(spark, monkeypatch, shard):
     monkeypatch.setattr(topk, "SHARD", shard)
     monkeypatch.setattr(topk, "QUERIES", 8)
+    monkeypatch.setattr(topk, "BALL", 10)
     points = np.round(np.random.default_rng(2).normal(size=(300, 5)), 1).astype(np.float32)
     points[50:80] = points[0]
     frame = spark.createDataFrame(odd_rows(points), "vec_id long, embedding array<float>").withColumn("score", F.lit(0))
