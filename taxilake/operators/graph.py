@@ -116,6 +116,17 @@ def pagerank(
     return ranks.select("id", "rank")
 
 
+def _beside_lowest(edges: DataFrame, lowest: DataFrame, node: str, size: int) -> DataFrame:
+    """``edges`` with the value ``m`` that ``lowest`` holds for their ``node``; ``n`` is its number of edges.
+
+    A node with over a thousandth of the graph's ``size`` edges would pull them all into one
+    task. There are at most two thousand such nodes, so they are sent to the edges instead.
+    """
+    hot = F.col("n") * 1000 > size
+    few, rest = F.broadcast(lowest.where(hot).drop("n")), lowest.where(~hot).drop("n")
+    return edges.join(few, node).unionByName(edges.join(few, node, "left_anti").join(rest, node))
+
+
 def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200) -> DataFrame:
     """Label every node with the smallest id reachable from it through undirected ``links``.
 
@@ -141,14 +152,12 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200
     for _ in range(max_iter):
         # Large star: each node's larger neighbours attach to the minimum of its closed neighbourhood.
         both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = canonical(both.where(F.col("v") > F.col("u")).join(low, "u").select("v", "m"), "v", "m")
+        low = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).select("u", F.least("u", "m").alias("m"), "n")
+        large = canonical(_beside_lowest(both.where(F.col("v") > F.col("u")), low, "u", size), "v", "m")
         # Small star: each node and its smaller neighbours attach to the minimum of them.
-        lowest = large.groupBy(F.col("v").alias("hi")).agg(F.min("u").alias("m"))
-        members = large.select(F.col("v").alias("hi"), F.col("u").alias("x")).union(
-            large.select(F.col("v").alias("hi"), F.col("v").alias("x"))
-        )
-        nxt = stash(canonical(members.join(lowest, "hi").select("x", "m"), "x", "m"))
+        lowest = large.groupBy("v").agg(F.min("u").alias("m"), F.count("*").alias("n"))
+        members = _beside_lowest(large, lowest, "v", size).select("u", "m").union(lowest.select("v", "m"))
+        nxt = stash(canonical(members, "u", "m"))
         nxt_size = nxt.count()
         unchanged = nxt_size == size and nxt.join(edges, ["u", "v"], "left_anti").limit(1).count() == 0
         edges, size = nxt, nxt_size
