@@ -153,18 +153,26 @@ class SetIndex:
 
     def __init__(self, grams: np.ndarray, bounds: np.ndarray, percent: int):
         self.sizes, self.percent, self.bounds = np.diff(bounds), percent, bounds
-        owner = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         token, count = _numbered(grams)
-        # Rare shingles come first within each set, so lookups meet short lists.
-        order = np.lexsort((token, count[token], owner))
-        self.tokens = token[order]
-        position = np.arange(len(order)) - np.repeat(bounds[:-1], self.sizes)
+        # Rare shingles have the lowest numbers and so come first within each set: lookups meet short lists.
+        rank = np.empty(len(count), np.int64)
+        rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+        # Pairs of numbers are packed into one, which sorts in place.
+        held = np.repeat(np.arange(len(self.sizes), dtype=np.int64) << 32, self.sizes)
+        held |= rank[token]
+        del token, rank
+        held.sort()
+        self.tokens = held.astype(np.int32)
         self.prefix = self.sizes - -(-self.sizes * percent // 100) + 1
-        late = position >= self.prefix[owner]
-        listed = np.lexsort((owner, late, self.tokens))
-        self.holders = owner[listed]
+        late = np.arange(len(held)) >= np.repeat(bounds[:-1] + self.prefix, self.sizes)
+        held >>= 32
+        held |= self.tokens.astype(np.int64) << 32
+        held |= late.astype(np.int64) << 31
+        held.sort()
+        self.holders = (held & 0x7FFFFFFF).astype(np.int32)
+        held >>= 31
         # List of token t: from at[2t] the sets that hold it early, from at[2t + 1] the others.
-        self.at = np.searchsorted((self.tokens * np.int32(2) + late)[listed], np.arange(2 * len(count) + 1))
+        self.at = np.searchsorted(held, np.arange(2 * len(count) + 1))
 
     def _holders(self, parts: np.ndarray, span: int) -> np.ndarray:
         starts = self.at[parts]
