@@ -153,7 +153,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200
         # Large star: each node's larger neighbours attach to the minimum of its closed neighbourhood.
         both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).select("u", F.least("u", "m").alias("m"), "n")
-        large = canonical(_beside_lowest(both.where(F.col("v") > F.col("u")), low, "u", size), "v", "m")
+        # It is stored, since the next step reads it several times and plans would multiply.
+        large = stash(canonical(_beside_lowest(both.where(F.col("v") > F.col("u")), low, "u", size), "v", "m"))
         # Small star: each node and its smaller neighbours attach to the minimum of them.
         lowest = large.groupBy("v").agg(F.min("u").alias("m"), F.count("*").alias("n"))
         members = _beside_lowest(large, lowest, "v", size).select("u", "m").union(lowest.select("v", "m"))
