@@ -5,7 +5,9 @@ Two steps find the links between documents without comparing all pairs:
 1. *Candidate groups.* Each distinct shingle set is cut by hash value into segments, and each
    segment's content is a key. Sets as similar as asked for share a segment with a chance of
    failure below ``MISS`` (the order of a hash clash); sets that merely share a passage do not.
-   Sets that share keys form a group, found by connected components.
+   Sets that share keys form a group, found by connected components. A group above
+   ``GROUP_SHINGLES`` is mostly tied by passages that many short texts share. It is divided by
+   the rarest shingles of its sets, of which linked sets share at least one (see ``_divide``).
 2. *Links within a group.* The group's shingles are indexed. Each index list is cut by the
    shingle's position in the set that holds it, and a lookup skips the part whose positions
    leave too few shingles to reach the threshold. After one set's overlaps with all others are
@@ -13,8 +15,8 @@ Two steps find the links between documents without comparing all pairs:
    which the two differ. Sets are looked up until all that are left are in one component, so
    a group of thousands of near copies needs a few lookups, not all pairs.
 
-Exact copies are reduced to one row before either step. Groups above ``GROUP_SHINGLES`` are
-split into blocks that are linked by lookups across them (see ``_link_blocks``).
+Exact copies are reduced to one row before either step. Groups that are still above
+``GROUP_SHINGLES`` are split into blocks that are linked by lookups across them (see ``_link_blocks``).
 """
 
 from __future__ import annotations
@@ -138,6 +140,46 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _list_shingles(n: int):
+    """A row per shingle, with the size and a number of the set that holds it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                grams, bounds = shingle_sets(part.column("text"), n)
+                sizes, sums = np.diff(bounds), np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams)])
+                ids = part.column("doc_id").to_numpy()
+                sets = mix((sums[bounds[1:]] - sums[bounds[:-1]]) ^ mix(ids.view(np.uint64)))
+                columns = [np.repeat(x, sizes) for x in (ids, sets.view(np.int64), sizes)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(grams.view(np.int64))], ["doc_id", "held_by", "size", "key"])
+
+    return run
+
+
+def _divide(rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """Keys of sets by their rarest shingles, as ``(doc_id, key)``; linked sets share at least one.
+
+    With the shingles of all sets in one order, two linked sets share one among the first
+    ``size - ceil(size * percent / 100) + 1`` of each. In order of frequency these are a text's own, so a
+    passage that many texts share is a key only where it makes up most of the text.
+    """
+    listed = rows.select("doc_id", "text").distinct().mapInArrow(_list_shingles(n), "doc_id long, held_by long, size long, key long")
+    several = listed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    held = listed.join(several, "key")
+    # Shingles of a single set come first in the order and are no keys.
+    found = held.withColumn("several", F.count("*").over(Window.partitionBy("held_by")))
+    found = found.where(F.col("several") >= F.ceil(F.col("size") * percent / 100))
+    found = found.withColumn("nth", F.row_number().over(Window.partitionBy("held_by").orderBy("sets", "key")))
+    return found.where(F.col("nth") <= F.col("several") + 1 - F.ceil(F.col("size") * percent / 100)).select("doc_id", "key")
+
+
+def _grouped(shared: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Groups of the ids that are tied by ``(a, b)``: ``doc_id, grp, size``."""
+    ends = shared.select(F.col("a").alias("id")).union(shared.select("b")).distinct()
+    groups = connected_components(ends, shared).select(F.col("id").alias("doc_id"), F.col("component").alias("grp"))
+    return groups.join(sizes, "doc_id")
+
+
 def _numbered(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each shingle's number among the distinct ones, and how often each occurs; ``np.unique`` needs twice the memory."""
     order = np.argsort(grams)
@@ -279,6 +321,7 @@ def _link_blocks(
     blocks, which tie the blocks' large components together. A link that is still
     missing joins two components that share a key, and one of them is not the group's
     largest: the sets outside the largest that hold such a key are looked up as well.
+    ``keys`` has the groups' keys as ``(doc_id, key)``.
     """
     sets = rows.select("grp", "doc_id").distinct()
     nth = F.row_number().over(Window.partitionBy("grp").orderBy(F.xxhash64("doc_id"), "doc_id"))
@@ -292,9 +335,7 @@ def _link_blocks(
     parts = scratch.keep(sets.join(parts.withColumnRenamed("id", "doc_id"), "doc_id"))
     sizes = parts.groupBy("grp", "component").count()
     main = sizes.groupBy("grp").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    held = size_checked_join(keys, parts, "doc_id", how="inner").select(
-        "doc_id", "grp", "component", F.explode("keys").alias("key")
-    )
+    held = size_checked_join(keys, parts, "doc_id", how="inner").select("doc_id", "grp", "component", "key")
     shared = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rest = held.join(F.broadcast(main), "grp").where("component != main")
     rest = size_checked_join(rest, scratch.keep(shared.where("low != high").select("key")), "key", how="semi")
@@ -327,11 +368,18 @@ def ngram_components(
     held = firsts.select("doc_id", "keys").mapInArrow(_combine, "key long, doc_id long")
     lowest = held.withColumn("low", F.min("doc_id").over(Window.partitionBy("key")))
     shared = scratch.keep(lowest.where("doc_id != low").select(F.col("doc_id").alias("a"), F.col("low").alias("b")).distinct())
-    ends = shared.select(F.col("a").alias("id")).union(shared.select("b")).distinct()
-    groups = connected_components(ends, shared).select(F.col("id").alias("doc_id"), F.col("component").alias("grp"))
-    groups = scratch.keep(groups.join(firsts.groupBy("doc_id").agg(F.sum("n_shingles").alias("size")), "doc_id"))
-    heavy = groups.groupBy("grp").agg(F.sum("size").alias("total")).where(F.col("total") > group_shingles)
-    heavy = scratch.keep(heavy)
+    sizes = firsts.groupBy("doc_id").agg(F.sum("n_shingles").alias("size"))
+    groups = scratch.keep(_grouped(shared, sizes))
+    above = lambda groups: groups.groupBy("grp").agg(F.sum("size").alias("total")).where(F.col("total") > group_shingles)
+    heavy, keys = scratch.keep(above(groups)), None
+    if not heavy.isEmpty():
+        large = groups.join(F.broadcast(heavy), "grp", "left_semi").select("doc_id")
+        keys = scratch.keep(_divide(size_checked_join(texts, large, "doc_id", how="inner", salts=1), n, percent))
+        lowest = keys.join(keys.groupBy("key").agg(F.min("doc_id").alias("low")), "key").where("doc_id != low")
+        shared = scratch.keep(lowest.select(F.col("doc_id").alias("a"), F.col("low").alias("b")).distinct())
+        groups = groups.join(F.broadcast(heavy), "grp", "left_anti").select("doc_id", "grp", "size")
+        groups = scratch.keep(groups.union(_grouped(shared, sizes).select("doc_id", "grp", "size")))
+        heavy = scratch.keep(above(groups))
 
     # Few groups are sent to the documents; with many, both are shuffled once by id.
     members = size_checked_join(texts, groups, "doc_id", how="inner", salts=1)
@@ -339,19 +387,21 @@ def ngram_components(
     links = scratch.keep(_links(light, n, percent, "grp"))
     first = firsts.select(*prints, F.col("doc_id").alias("first_id"))
     tied = scratch.keep(usable.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if heavy.isEmpty() and tied.isEmpty():
+    split = not heavy.isEmpty()
+    if not split and tied.isEmpty():
         # Each link leads from a set to the smallest id of its component.
         parts = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     else:
-        dealt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("total") / group_shingles))
-        blocks = members.join(F.broadcast(heavy), "grp").withColumn("block", F.xxhash64("grp", dealt)).drop("total")
-        blocks = scratch.keep(blocks)
+        if split:
+            dealt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("total") / group_shingles))
+            blocks = members.join(F.broadcast(heavy), "grp").withColumn("block", F.xxhash64("grp", dealt)).drop("total")
+            blocks = scratch.keep(blocks)
+            links = links.union(_link_blocks(blocks, keys, n, percent, group_shingles, scratch))
         # An id with several texts ties the components of those together.
         several = usable.select("doc_id", *prints).join(tied, "doc_id").join(first, prints)
-        across = _link_blocks(blocks, firsts.select("doc_id", "keys"), n, percent, group_shingles, scratch)
-        links = links.union(across).union(several.where("doc_id != first_id").select("doc_id", "first_id"))
-        links = scratch.keep(links)
-        scratch.drop(blocks)
+        links = scratch.keep(links.union(several.where("doc_id != first_id").select("doc_id", "first_id")))
+        if split:
+            scratch.drop(blocks)
         parts = connected_components(links.select(F.col("a").alias("id")).union(links.select("b")).distinct(), links)
     first = first.join(parts, first["first_id"] == parts["id"], "left").select(
         *prints, F.coalesce("component", "first_id").alias("component_id")

@@ -62,6 +62,17 @@ def test_ngram_components_match_brute_force(spark, near_texts, group_shingles):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = words(rng, 25)
+    texts = [f"{words(rng, 20)} {passage}" for _ in range(150)]
+    texts += [f"{text} end" for text in texts[:3]]
+    monkeypatch.setattr(ngram_join, "_link_blocks", lambda *rows: pytest.fail("a shared passage makes one group of all texts"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = ngram_join.ngram_components(docs, 4, 85, group_shingles=900).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i if i < 150 else i - 150 for i in range(153)}
+
+
 def test_ngram_components_with_repeated_and_null_ids(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(5, text), (5, text), (5, "x y z"), (2, "x y z"), (None, text), (9, text)], "doc_id long, text string")
