@@ -165,7 +165,7 @@ def _divide(rows: DataFrame, n: int, percent: int) -> DataFrame:
     """
     listed = rows.select("doc_id", "text").distinct().mapInArrow(_list_shingles(n), "doc_id long, held_by long, size long, key long")
     several = listed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
-    held = listed.join(several, "key")
+    held = listed.join(several.hint("merge"), "key")
     # Shingles of a single set come first in the order and are no keys.
     found = held.withColumn("several", F.count("*").over(Window.partitionBy("held_by")))
     found = found.where(F.col("several") >= F.ceil(F.col("size") * percent / 100))
@@ -177,7 +177,7 @@ def _grouped(shared: DataFrame, sizes: DataFrame) -> DataFrame:
     """Groups of the ids that are tied by ``(a, b)``: ``doc_id, grp, size``."""
     ends = shared.select(F.col("a").alias("id")).union(shared.select("b")).distinct()
     groups = connected_components(ends, shared).select(F.col("id").alias("doc_id"), F.col("component").alias("grp"))
-    return groups.join(sizes, "doc_id")
+    return groups.join(sizes.hint("merge"), "doc_id")
 
 
 def _numbered(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -375,7 +375,7 @@ def ngram_components(
     if not heavy.isEmpty():
         large = groups.join(F.broadcast(heavy), "grp", "left_semi").select("doc_id")
         keys = scratch.keep(_divide(size_checked_join(texts, large, "doc_id", how="inner", salts=1), n, percent))
-        lowest = keys.join(keys.groupBy("key").agg(F.min("doc_id").alias("low")), "key").where("doc_id != low")
+        lowest = keys.join(keys.groupBy("key").agg(F.min("doc_id").alias("low")).hint("merge"), "key").where("doc_id != low")
         shared = scratch.keep(lowest.select(F.col("doc_id").alias("a"), F.col("low").alias("b")).distinct())
         groups = groups.join(F.broadcast(heavy), "grp", "left_anti").select("doc_id", "grp", "size")
         groups = scratch.keep(groups.union(_grouped(shared, sizes).select("doc_id", "grp", "size")))
@@ -403,10 +403,10 @@ def ngram_components(
         if split:
             scratch.drop(blocks)
         parts = connected_components(links.select(F.col("a").alias("id")).union(links.select("b")).distinct(), links)
-    first = first.join(parts, first["first_id"] == parts["id"], "left").select(
+    first = first.join(parts.hint("merge"), first["first_id"] == parts["id"], "left").select(
         *prints, F.coalesce("component", "first_id").alias("component_id")
     )
-    return described.drop("keys").join(first, prints, "left").select(
+    return described.drop("keys").join(first.hint("merge"), prints, "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),

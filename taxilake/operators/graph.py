@@ -126,6 +126,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200
     them. Each round moves a number of edges linear in the graph, needs O(log^2 n) rounds in
     the worst case (not the diameter), and ends with one star per component rooted at its
     smallest id. Nodes without links are their own component. Returns ``(id, component)``.
+
+    All joins are merge joins: a table with a row per node may look small enough to broadcast
+    when it is compressed, and each round would build it anew in the driver's memory.
     """
     stash = Stash(nodes.sparkSession)
 
@@ -142,15 +145,15 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200
         # Large star: each node's larger neighbours attach to the minimum of its closed neighbourhood.
         both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = canonical(both.where(F.col("v") > F.col("u")).join(low, "u").select("v", "m"), "v", "m")
+        large = canonical(both.where(F.col("v") > F.col("u")).join(low.hint("merge"), "u").select("v", "m"), "v", "m")
         # Small star: each node and its smaller neighbours attach to the minimum of them.
         lowest = large.groupBy(F.col("v").alias("hi")).agg(F.min("u").alias("m"))
         members = large.select(F.col("v").alias("hi"), F.col("u").alias("x")).union(
             large.select(F.col("v").alias("hi"), F.col("v").alias("x"))
         )
-        nxt = stash(canonical(members.join(lowest, "hi").select("x", "m"), "x", "m"))
+        nxt = stash(canonical(members.join(lowest.hint("merge"), "hi").select("x", "m"), "x", "m"))
         nxt_size = nxt.count()
-        unchanged = nxt_size == size and nxt.join(edges, ["u", "v"], "left_anti").limit(1).count() == 0
+        unchanged = nxt_size == size and nxt.join(edges.hint("merge"), ["u", "v"], "left_anti").limit(1).count() == 0
         edges, size = nxt, nxt_size
         if unchanged:
             break
@@ -161,6 +164,6 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 200
     return (
         nodes.select("id")
         .distinct()
-        .join(roots, "id", "left")
+        .join(roots.hint("merge"), "id", "left")
         .select("id", F.coalesce("component", F.col("id")).alias("component"))
     )

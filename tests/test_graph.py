@@ -123,3 +123,11 @@ def test_components_on_a_long_path_and_a_random_graph(spark):
         spark.createDataFrame([(v,) for v in nodes], "id int"), spark.createDataFrame(links, "a int, b int")
     )
     assert {r["id"]: r["component"] for r in got.collect()} == brute_components(nodes, links)
+
+
+def test_components_are_joined_without_the_driver(spark):
+    """However small a graph looks, no table of its nodes is gathered in the driver to be broadcast."""
+    links = spark.createDataFrame([(1, 2), (2, 3), (5, 4)], "a long, b long")
+    found = connected_components(spark.range(1, 7), links)
+    assert {r.id: r.component for r in found.collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
