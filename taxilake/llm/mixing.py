@@ -7,7 +7,8 @@ cell is to give, over what it has, is the chance with which each of its document
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,42 +18,110 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from taxilake.llm import packing
 from taxilake.llm.arrays import slices
-from taxilake.llm.language import BUCKETS, Centroids, fit_centroids, gram_counts
+from taxilake.llm.language import BUCKETS, gram_counts
 from taxilake.llm.scratch import Scratch
 
 #: Cells that the fit accepts. They are the combinations of category values and do not grow
 #: with the documents; a column with more values than this is not a category.
 MOST_CELLS = 1_000_000
-#: Documents that topics are fitted on, and topics.
-TOPIC_DOCUMENTS = 2_000
+#: Topics, the numbers that describe a text while they are fitted, and rounds of the fit at most.
 TOPICS = 8
+AXES = 64
+ROUNDS = 20
 DIMENSIONS = ("source", "lang", "topic")
 _ROWS = 256
 
 
-def fit_topics(documents: DataFrame, topics: int = TOPICS, limit: int = TOPIC_DOCUMENTS) -> Centroids:
-    """Cluster up to ``limit`` texts, chosen by a hash, by their character n-grams.
+# Each bucket of the n-gram vectors gets a random direction, which nearly keeps the angles between texts.
+_AXES = np.random.default_rng(20240207).choice(np.array([-1, 1], np.float32), (BUCKETS, AXES))
 
-    Texts of any length take part, but for null and empty ones. Only the hashes of all texts are
-    compared; the chosen texts are then fetched, one of each, whatever their number of copies.
+
+def _places(texts: pa.Array) -> np.ndarray:
+    """A row of ``AXES`` whole numbers per text: the direction of its character n-gram vector."""
+    parts = [np.zeros((0, AXES), np.int16)]
+    for at in range(0, len(texts), _ROWS):
+        x = np.log1p(gram_counts(texts.slice(at, _ROWS)))
+        x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+        parts.append(np.clip(np.rint(x @ _AXES * 1024), -32767, 32767).astype(np.int16))
+    return np.concatenate(parts)
+
+
+@dataclass
+class Topics:
+    """The mean place of all texts, and each topic's direction from there."""
+
+    mean: np.ndarray
+    points: np.ndarray
+
+    def nearest(self, places: np.ndarray) -> np.ndarray:
+        return ((places - self.mean) @ self.points.T).argmax(axis=1)
+
+
+def _sums(places: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``measure`` over all places. Each task returns one small array of whole numbers, so the order does not matter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            if batch.num_rows:
+                rows = np.frombuffer(b"".join(batch.column("place").to_pylist()), np.int16).reshape(-1, AXES)
+                total = total + measure(rows.astype(np.float64))
+        if not np.isscalar(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.int64).tobytes()])], ["sums"])
+
+    found = [np.frombuffer(bytes(r["sums"]), np.int64) for r in places.select("place").mapInArrow(run, "sums binary").toLocalIterator()]
+    return sum(found, np.zeros(1, np.int64))
+
+
+def fit_topics(documents: DataFrame, topics: int = TOPICS) -> Topics:
+    """Cluster all texts by their character n-grams, with k-means.
+
+    Null and empty texts take no part; repeated rows count once. The first centres lie on both sides of
+    the mean along the axes in which the texts differ most. Texts are read once; the rounds
+    read a short row for each, stored meanwhile.
     """
-    named = documents.where("octet_length(text) > 0").select(F.xxhash64("doc_id", "text").alias("at"), "text")
-    chosen = named.select("at").distinct().orderBy("at").limit(limit)
-    texts = named.join(F.broadcast(chosen), "at").groupBy("at").agg(F.first("text").alias("text"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                for at in range(0, part.num_rows, _ROWS):
-                    found = np.minimum(gram_counts(part.column("text").slice(at, _ROWS)), 65535).astype(np.uint16)
-                    yield pa.RecordBatch.from_arrays([pa.array([f.tobytes() for f in found])], ["counts"])
+                found = [row.tobytes() for row in _places(part.column("text"))]
+                yield pa.RecordBatch.from_arrays([part.column("at"), pa.array(found, pa.binary())], ["at", "place"])
 
-    rows = sorted(bytes(r["counts"]) for r in texts.mapInArrow(count, "counts binary").collect())
-    counts = np.frombuffer(b"".join(rows), np.uint16).reshape(-1, BUCKETS).astype(np.float32)
-    return fit_centroids(counts, np.zeros(len(counts), int), topics)
+    named = documents.where("octet_length(text) > 0").select(F.xxhash64("doc_id", "text").alias("at"), "text")
+    places = named.mapInArrow(place, "at long, place binary").dropDuplicates(["at"])
+    places = Scratch(documents.sparkSession, "topics").keep(places)
+
+    def moments(rows: np.ndarray) -> np.ndarray:
+        rows = np.column_stack([np.ones(len(rows)), rows])
+        return (rows.T @ rows).ravel()
+
+    found = _sums(places, moments)
+    if len(found) == 1:
+        return Topics(np.zeros(AXES), np.zeros((1, AXES)))
+    found = found.reshape(AXES + 1, AXES + 1) / found[0]
+    mean = found[0, 1:]
+    _, axes = np.linalg.eigh(found[1:, 1:] - np.outer(mean, mean))
+    axes = axes.T[::-1][: -(-topics // 2)]
+    axes *= np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])[:, None]
+    model = Topics(mean, np.stack([axes, -axes], axis=1).reshape(-1, AXES)[:topics])
+
+    for _ in range(ROUNDS):
+
+        def members(rows: np.ndarray, model: Topics = model) -> np.ndarray:
+            chosen = np.eye(len(model.points))[model.nearest(rows)]
+            return (chosen.T @ np.column_stack([np.ones(len(rows)), rows])).ravel()
+
+        sums = _sums(places, members).reshape(-1, AXES + 1)
+        moved = sums[:, 1:] / np.maximum(sums[:, :1], 1) - mean
+        length = np.linalg.norm(moved, axis=1, keepdims=True)
+        points = np.where((sums[:, :1] > 0) & (length > 1e-9), moved / np.maximum(length, 1e-9), model.points)
+        if np.allclose(points, model.points, rtol=0, atol=1e-3):
+            break
+        model = Topics(mean, points)
+    return model
 
 
-def describe_texts(documents: DataFrame, model: Centroids, tokenizer: str | None = None) -> DataFrame:
+def describe_texts(documents: DataFrame, model: Topics, tokenizer: str | None = None) -> DataFrame:
     """All input columns with ``topic``, the number of the nearest cluster, and ``tokens``.
 
     ``tokens`` is the length of the text in ids and its end mark. A null text is described like an
@@ -64,12 +133,9 @@ def describe_texts(documents: DataFrame, model: Centroids, tokenizer: str | None
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = part.column("text")
-                best = [
-                    (model.vectors(gram_counts(texts.slice(at, _ROWS))) @ model.points.T).argmax(axis=1)
-                    for at in range(0, part.num_rows, _ROWS)
-                ]
+                best = model.nearest(_places(texts))
                 _, bounds = packing.load_tokenizer(path).encode(texts)
-                added = [pa.array(np.concatenate(best).astype(np.int32)), pa.array(np.diff(bounds) + 1, pa.int64())]
+                added = [pa.array(best.astype(np.int32)), pa.array(np.diff(bounds) + 1, pa.int64())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "topic", "tokens"])
 
     return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("topic", IntegerType()), StructField("tokens", LongType())]))

@@ -48,6 +48,13 @@ def test_pipeline_packs_what_is_kept(spark, tables):
     assert pieces and {p.doc_id for p in pieces} < ids
 
 
+def test_topics_come_from_all_texts(spark):
+    """One text more changes the mean that the topics are fitted around, whichever text it is."""
+    texts = spark.range(2400).selectExpr("id as doc_id", "translate(md5(string(id)), '0123456789', 'ghijklmnop') as text")
+    fitted = [corpus_pipeline.mixing.fit_topics(texts.where(f"doc_id != {left}"), topics=2) for left in (-1, 7, 1500, 2399)]
+    assert len({model.mean.tobytes() for model in fitted}) == 4
+
+
 def test_topics_of_short_texts_differ(spark):
     draw = random.Random(3)
     topics = [["ship", "sail", "harbour", "tide"], ["bread", "flour", "oven", "yeast"]]
