@@ -53,7 +53,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sample half of the tokens so that small sources, languages and topics weigh more.
 
-    A missing source or language is a category of its own. Repeated rows share their fate.
+    Topics are fitted on all documents that are left. A missing source or language is a category of its own. Repeated rows share their fate.
     """
     model = mixing.fit_topics(docs)
     # Texts are described twice, which takes less than a copy of them all on disk.
