@@ -7,6 +7,7 @@ of the centroid with the highest cosine wins; a text too far from all centroids
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -87,11 +88,17 @@ def _length(counts: np.ndarray) -> np.ndarray:
 
 
 def fit_centroids(counts: np.ndarray, labels: np.ndarray, per_language: int = CENTROIDS) -> Centroids:
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    """Fit on one row of bucket counts per text; only the vectors of one language are held at a time."""
+    blocks = [slice(at, at + _ROWS) for at in range(0, len(counts), _ROWS)]
+    texts = sum(((counts[rows] > 0).sum(axis=0) for rows in blocks), np.zeros(BUCKETS, np.int64))
+    idf = np.log((1 + len(counts)) / (1 + texts)).astype(np.float32) + 1
     model = Centroids(idf, np.zeros((1, BUCKETS), np.float32), [UNKNOWN], np.zeros(20))
-    vectors, points, names = model.vectors(counts), [], []
+    points, names = [], []
     for name in sorted(set(labels)):
-        own = vectors[labels == name]
+        chosen = np.flatnonzero(labels == name)
+        own = np.empty((len(chosen), BUCKETS), np.float32)
+        for at in range(0, len(chosen), _ROWS):
+            own[at : at + _ROWS] = model.vectors(counts[chosen[at : at + _ROWS]].astype(np.float32))
         # Start from texts that are far from each other.
         centres = own[:1]
         while len(centres) < min(per_language, len(own)):
@@ -102,10 +109,13 @@ def fit_centroids(counts: np.ndarray, labels: np.ndarray, per_language: int = CE
             centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
         points.append(centres)
         names += [str(name)] * len(centres)
+        del own
     if points:
         model.points, model.languages = np.concatenate(points).astype(np.float32), names
-        top, length = (vectors @ model.points.T).max(axis=1), _length(counts)
-        lowest = np.array([top[length == k].min() if (length == k).any() else np.inf for k in range(20)])
+        lowest = np.full(20, np.inf)
+        for rows in blocks:
+            part = counts[rows].astype(np.float32)
+            np.minimum.at(lowest, _length(part), (model.vectors(part) @ model.points.T).max(axis=1))
         # Shorter texts are farther away: a length without training texts takes the next longer one's, at most.
         model.nearest = np.minimum.accumulate(np.where(np.isinf(lowest), 1, lowest)[::-1])[::-1] * (np.cumsum(~np.isinf(lowest)) > 0)
     return model
@@ -122,11 +132,15 @@ def train_language(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Cen
                 for at in range(0, part.num_rows, _ROWS):
                     rows = part.slice(at, _ROWS)
                     found = np.minimum(gram_counts(rows.column("text")), 65535).astype(np.uint16)
-                    yield pa.RecordBatch.from_arrays([pa.array([f.tobytes() for f in found]), rows.column("label")], ["counts", "label"])
-
-    rows = sorted(texts.mapInArrow(count, "counts binary, label string").collect())
-    counts = np.frombuffer(b"".join(bytes(r["counts"]) for r in rows), np.uint16).reshape(-1, BUCKETS)
-    return fit_centroids(counts.astype(np.float32), np.array([r["label"] for r in rows]))
+                    # Most buckets of a text are empty, so its counts travel in a fraction of their size.
+                    yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(f, 1) for f in found]), rows.column("label")], ["counts", "label"])
+
+    rows = texts.mapInArrow(count, "counts binary, label string").collect()
+    rows.sort(key=lambda r: (zlib.decompress(r["counts"]), r["label"]))
+    counts = np.empty((len(rows), BUCKETS), np.uint16)
+    for own, row in zip(counts, rows):
+        own[:] = np.frombuffer(zlib.decompress(row["counts"]), np.uint16)
+    return fit_centroids(counts, np.array([r["label"] for r in rows]))
 
 
 def detect_language(documents: DataFrame, model: Centroids) -> DataFrame:

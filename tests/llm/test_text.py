@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -188,6 +189,16 @@ def test_held_out_languages(spark, data_dir):
     assert [(r.lang_pred, r.lang_near) for r in found[:2]] == [("und", False)] * 2 and found[2].lang_pred != "und"
 
 
+def test_language_fit_holds_one_language_at_a_time():
+    counts = np.random.default_rng(6).poisson(0.1, (4000, language.BUCKETS)).astype(np.uint16)
+    tracemalloc.start()
+    model = language.fit_centroids(counts, np.repeat(["de", "en", "es", "fr"], 1000))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert model.languages[::3] == ["de", "en", "es", "fr"]
+    assert most < counts.size * 4  # the vectors of all texts
+
+
 def test_raking_meets_all_marginals():
     rng = np.random.default_rng(4)
     tokens, cells = rng.uniform(50, 100, 24), [np.arange(24) // 12, np.arange(24) // 4 % 3, np.arange(24) % 4]
