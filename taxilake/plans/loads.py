@@ -25,17 +25,24 @@ def _table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def store_trips_by_date(spark: SparkSession, layout: Layout, table: str = "trips_by_date") -> DataFrame:
+def store_trips_by_date(
+    spark: SparkSession, layout: Layout, table: str = "trips_by_date", rows_per_file: int = 1_000_000
+) -> DataFrame:
     """Store silver ``trips_all`` as a table partitioned by ``trip_date`` and count rows per partition.
 
-    Rows are range-partitioned on (trip_date, pickup_ts) before the write, so each task
-    writes one or two date folders and a busy day is split across several tasks instead of
-    one task per day (or one file per day and task). Rewriting fully replaces the table.
+    A day's rows go to one task, or are cut by time of day if there are more than
+    ``rows_per_file``. Days are dealt out by a hash: late pickups make thousands of days with a
+    few rows each, and opening a file for each takes longer than writing the rows, so
+    neighbouring days must not meet in one task. Rewriting fully replaces the table.
     """
     ensure_schemas(spark, layout, ("silver",))
     trips = scan_table(spark, layout.silver_table("trips_all"))
     name = layout.silver_table(table)
-    overwrite_table(spark, trips.repartitionByRange("trip_date", "pickup_ts"), name, partition_by=("trip_date",))
+    days = trips.groupBy("trip_date").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    second = F.hour("pickup_ts") * 3600 + F.minute("pickup_ts") * 60 + F.second("pickup_ts")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = trips.join(F.broadcast(days), "trip_date", "left").repartition(tasks, "trip_date", F.floor(second * F.col("_files") / 86400))
+    overwrite_table(spark, dealt.select(trips.columns), name, partition_by=("trip_date",))
     return scan_table(spark, name).groupBy("trip_date").agg(F.count(F.lit(1)).alias("rows"))
 
 

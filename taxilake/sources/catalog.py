@@ -109,10 +109,13 @@ def _store(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence
     home = spark.sql(f"DESCRIBE SCHEMA {_quoted(catalog, schema)}").where("info_name = 'Location'").first()["info_value"]
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_data_schema(name)} LOCATION '{home.rstrip('/')}__data'")
     stored = f"{table}__{version or uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
+    stored_name = f"{_data_schema(name)}.{_quoted(stored)}"
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"{_data_schema(name)}.{_quoted(stored)}")
+        # Rows that join an empty table register their partitions; for a table made with its rows, all folders are listed.
+        df.limit(0).write.mode("errorifexists").partitionBy(*partition_by).saveAsTable(stored_name)
+        df.select(*map(_quoted, spark.table(stored_name).columns)).write.insertInto(stored_name)
+    else:
+        df.write.mode("errorifexists").saveAsTable(stored_name)
     return stored
 
 

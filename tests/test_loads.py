@@ -38,6 +38,23 @@ def test_merge_updates_inserts_and_keeps(spark):
     assert sorted(twice.collect()) == got
 
 
+def test_quiet_days_are_written_by_all_tasks(spark, scratch_dir):
+    layout = Layout("unused", silver="quiet_silver", location=scratch_dir)
+    ensure_schemas(spark, layout, ("silver",))
+    # Trips made up for the test: 200 days with one trip each, then a day with 20,000, and one without a time.
+    seconds = F.when(F.col("id") < 200, F.col("id") * 86400).otherwise(200 * 86400 + F.col("id") * 4)
+    trips = spark.range(20_200).select(F.when(F.col("id") > 0, F.timestamp_seconds(seconds)).cast("timestamp_ntz").alias("pickup_ts"), "id")
+    trips = trips.select("id", F.to_date("pickup_ts").alias("trip_date"), "pickup_ts")
+    overwrite_table(spark, trips, layout.silver_table("trips_all"))
+    days = {r.trip_date: r.rows for r in loads.store_trips_by_date(spark, layout, rows_per_file=5_000).collect()}
+    assert len(days) == 201 and max(days.values()) == 20_000 and days[None] == 1
+    stored = spark.table(layout.silver_table("trips_by_date"))
+    assert stored.select(trips.columns).exceptAll(trips).isEmpty()
+    files = stored.select("trip_date", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")).distinct().collect()
+    assert max(Counter(r.task for r in files).values()) < 100
+    assert max(Counter(r.trip_date for r in files).values()) > 1
+
+
 def test_a_zone_or_an_hour_opens_few_files(spark, data_dir, scratch_dir):
     layout = Layout("unused", bronze="few_bronze", silver="few_silver", location=scratch_dir)
     ensure_schemas(spark, layout, ("bronze", "silver"))
