@@ -32,34 +32,41 @@ def zone_hourly_pickups(zone_trips: DataFrame, month: str) -> DataFrame:
 def trips_in_progress(trips: DataFrame, month: str) -> DataFrame:
     """Most and mean number of trips under way in each hour of the month, per service.
 
-    Repeated rows are one trip; trips that don't end after they start are left out. Each trip
-    is cut at full hours, so the running count is taken within one hour at a time, over one
-    row per instant at which it changes.
+    Repeated rows are one trip; trips that don't end after they start are left out. However long
+    it lasts, a trip is two changes of the count. The count runs within one minute at a time, from
+    0, so a busy hour is shared by many tasks. The trips already under way when a minute begins
+    are added afterwards, to one row per minute.
     """
-    (start, end), hour = month_range(month), F.expr("INTERVAL 1 HOUR")
-    trips = trips.distinct().where((F.col("dropoff_ts") > F.col("pickup_ts")) & (F.col("dropoff_ts") > start) & (F.col("pickup_ts") < end))
-    first = F.greatest(_hour_start(F.col("pickup_ts")), start)
-    last = F.least(_hour_start(F.col("dropoff_ts") - F.expr("INTERVAL 0.000001 SECOND")), end - hour)
-    cut = trips.withColumn("hour_start", F.explode(F.sequence(first, last, hour)))
-    since, until = F.greatest("pickup_ts", "hour_start"), F.least(F.col("dropoff_ts"), F.col("hour_start") + hour)
-    change = lambda at, by, hours: F.struct(at.alias("at"), F.lit(by).alias("by"), hours.alias("hours"))
-    changes = cut.select(
-        "service_type",
-        "hour_start",
-        F.inline(F.array(change(since, 1, hours_between(since, until)), change(until, -1, F.lit(0.0)))),
+    (start, end), minute = month_range(month), F.expr("INTERVAL 1 MINUTE")
+    trips = trips.distinct().where(
+        (F.col("dropoff_ts") > F.col("pickup_ts")) & (F.col("dropoff_ts") > start) & (F.col("pickup_ts") < end) & F.col("service_type").isin(*SERVICES)
+    )
+    change = lambda at, by: F.struct(at.alias("at"), F.lit(by).alias("by"))
+    changes = trips.select("service_type", F.inline(F.array(change(F.greatest("pickup_ts", start), 1), change(F.col("dropoff_ts"), -1))))
+    # A change by 0 at the start of every minute keeps minutes without any other.
+    minutes = trips.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, SERVICES))).alias("service_type"))
+    minutes = minutes.select("service_type", F.explode(F.sequence(start, end - minute, minute)).alias("at"), F.lit(0).alias("by"))
+    changes = changes.where(F.col("at") < end).union(minutes)
+    changes = changes.withColumn("minute", _hour_start(F.col("at")) + F.make_interval(mins=F.minute("at")))
+    running = F.sum("by").over(Window.partitionBy("service_type", "minute").orderBy("at"))
+    next_minute = F.col("minute") + minute
+    by_minute = changes.withColumn("under_way", running).groupBy("service_type", "minute").agg(
+        F.sum("by").alias("by"),
+        F.max("under_way").alias("peak"),
+        F.sum(F.col("by") * hours_between(F.col("at"), next_minute)).alias("hours"),
     )
-    changes = changes.groupBy("service_type", "hour_start", "at").agg(F.sum("by").alias("by"), F.sum("hours").alias("hours"))
-    running = F.sum("by").over(Window.partitionBy("service_type", "hour_start").orderBy("at"))
-    found = changes.withColumn("under_way", running).groupBy("service_type", "hour_start")
-    found = found.agg(F.max("under_way").alias("peak"), F.sum("hours").alias("mean"))
-    hours = trips.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, SERVICES))).alias("service_type"))
-    hours = hours.withColumn("hour_start", F.explode(F.sequence(start, end - hour, hour)))
-    return hours.join(found, ["service_type", "hour_start"], "left").select(
+    earlier = Window.partitionBy("service_type").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("by").over(earlier), F.lit(0))
+    found = by_minute.select(
         "service_type",
-        "hour_start",
-        F.coalesce("peak", F.lit(0)).cast("bigint").alias("peak_trips"),
-        F.coalesce("mean", F.lit(0.0)).alias("mean_trips"),
+        _hour_start(F.col("minute")).alias("hour_start"),
+        (before + F.col("peak")).alias("peak"),
+        (before * hours_between(F.col("minute"), next_minute) + F.col("hours")).alias("hours"),
     )
+    found = found.groupBy("service_type", "hour_start").agg(F.max("peak").alias("peak_trips"), F.sum("hours").alias("hours"))
+    # Sums of fractions may miss 0 by a rounding error.
+    mean = F.when(F.col("peak_trips") > 0, F.col("hours")).otherwise(0.0)
+    return found.select("service_type", "hour_start", "peak_trips", mean.alias("mean_trips"))
 
 
 def shareable_trips(zone_trips: DataFrame) -> DataFrame:
