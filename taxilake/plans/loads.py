@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,10 +178,14 @@ def weekly_zone_summaries(spark: SparkSession, layout: Layout, table: str = "zon
     return estimates.summarize_range(scan_table(spark, layout.gold_table(table)), "pickup_location_id", week)
 
 
-def _edges(trips: DataFrame, value: Column, parts: int) -> list:
-    """Values that cut the trips into ``parts`` groups of about the same size; a frequent value may cut once only."""
-    found = trips.agg(F.percentile_approx(value, [i / parts for i in range(1, parts)], 10 * parts)).first()[0]
-    return sorted(set(found or []))
+def _count_and_edges(trips: DataFrame, values: Sequence[Column], parts: int) -> tuple[int, list[list]]:
+    """The number of trips and, for each of ``values``, what cuts them into ``parts`` groups of about the same size.
+
+    A frequent value may cut once only. The trips are read once for all of it.
+    """
+    shares = [i / parts for i in range(1, parts)]
+    count, *found = trips.agg(F.count(F.lit(1)), *(F.percentile_approx(value, shares, 10 * parts) for value in values)).first()
+    return count, [sorted(set(edges or [])) for edges in found]
 
 
 def store_trips_by_zone_and_time(
@@ -198,12 +203,15 @@ def store_trips_by_zone_and_time(
         scan_table(spark, layout.bronze_table("green_tripdata")),
         scan_table(spark, layout.bronze_table("yellow_tripdata")),
     )
-    parts = max(least_parts, math.ceil((trips.count() / rows_per_file) ** 0.5))
     seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("pickup_ts"))
     zone = F.coalesce("pickup_location_id", F.lit(-1))
+    count, edges = _count_and_edges(trips, (zone, seconds), least_parts)
+    parts = max(least_parts, math.ceil((count / rows_per_file) ** 0.5))
+    if parts > least_parts:
+        _, edges = _count_and_edges(trips, (zone, seconds), parts)
     # The number of edges at or below a value is the number of its range.
     place = lambda value, edges: F.size(F.filter(F.array(*map(F.lit, edges)).cast("array<long>"), lambda edge: edge <= value))
-    file = place(zone, _edges(trips, zone, parts)) * parts + place(seconds, _edges(trips, seconds, parts))
+    file = place(zone, edges[0]) * parts + place(seconds, edges[1])
     name = layout.silver_table(table)
     overwrite_table(spark, trips.repartitionById(parts * parts, file).sortWithinPartitions("pickup_location_id", "pickup_ts"), name)
     return scan_table(spark, name).withColumn("data_file", F.substring_index(F.input_file_name(), "/", -1))

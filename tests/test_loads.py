@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from taxilake.plans import loads, silver
@@ -77,3 +78,29 @@ def test_a_zone_or_an_hour_opens_few_files(spark, data_dir, scratch_dir):
     stored.unpersist()
     for schema in ("few_bronze", "few_silver", "few_bronze__data", "few_silver__data"):
         spark.sql(f"DROP SCHEMA {schema} CASCADE")
+
+
+@pytest.mark.parametrize(("rows_per_file", "reads"), [(2_000_000, 1), (25, 2)])
+def test_trips_are_read_once_to_find_the_ranges(spark, scratch_dir, monkeypatch, rows_per_file, reads):
+    tag = f"ranges_{reads}"
+    layout = Layout("unused", bronze=f"{tag}_bronze", silver=f"{tag}_silver", location=scratch_dir)
+    ensure_schemas(spark, layout, ("bronze", "silver"))
+    # Trips made up for the test; some have no zone, every second one comes twice.
+    trip = "timestamp_seconds(1704067200 + (id - id % 4) * 60)::timestamp_ntz"
+    raw = spark.range(4_000).selectExpr(
+        "'1' AS VendorID", f"{trip} AS lpep_pickup_datetime", f"{trip} AS lpep_dropoff_datetime", f"{trip} AS tpep_pickup_datetime",
+        f"{trip} AS tpep_dropoff_datetime", "nullif((id - id % 4) % 50, 0) AS PULocationID", "7 AS DOLocationID", "1 AS passenger_count",
+        "1.5D AS trip_distance", "id % 2 AS fare_amount", "1 AS tip_amount", "9 AS total_amount", "1 AS payment_type",
+    )
+    overwrite_table(spark, raw, layout.bronze_table("green_tripdata"))
+    overwrite_table(spark, raw.limit(0), layout.bronze_table("yellow_tripdata"))
+    seen = []
+    for action in ("count", "first"):
+        kept = getattr(type(raw), action)
+        monkeypatch.setattr(type(raw), action, lambda df, kept=kept: (seen.extend([df] if df.inputFiles() else []), kept(df))[1])
+    stored = loads.store_trips_by_zone_and_time(spark, layout, rows_per_file=rows_per_file)
+    monkeypatch.undo()
+    assert len(seen) == reads
+    expected = silver.zone_trips(raw, raw.limit(0))
+    assert stored.count() == 4_000
+    assert stored.drop("data_file").exceptAll(expected).isEmpty()
